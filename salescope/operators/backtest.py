@@ -1,0 +1,142 @@
+"""Backtests of boosted trees on feature tables, one Spark group per (series, fold).
+
+Spark assigns folds, expands each series' feature rows into its folds, fans the (series, fold)
+groups out to tasks with ``applyInPandas`` and scores the predictions with ordinary aggregates. A
+group holds one series' monthly rows for one fold, so its size is bounded by the number of months
+and does not grow with the order-line table. Fits are deterministic, so a task lost with its
+executor recomputes the same predictions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+
+from salescope.operators import metrics
+from salescope.operators.booster import BoosterParams, boost
+from salescope.operators.folds import expanding_folds
+from salescope.session import ship_package
+
+# Hyperparameters of the reference boosted-tree backtest: absolute error, 3,500 trees, rate 0.03,
+# depth 19, seed 42.
+REFERENCE_GBT = BoosterParams(loss="absolute", n_estimators=3500, learning_rate=0.03, max_depth=19, seed=42)
+# The early-stopping experiment: squared error, rate 0.05, at most 12 leaves, up to 2,000 rounds,
+# patience 50, seed 42; leaves need 20 rows and there is no L2 penalty, as in that library's defaults.
+EARLY_STOPPING_GBT = BoosterParams(
+    loss="squared",
+    n_estimators=2000,
+    learning_rate=0.05,
+    max_depth=0,
+    max_leaves=12,
+    min_child_rows=20,
+    reg_lambda=0.0,
+    seed=42,
+    early_stopping_rounds=50,
+)
+
+
+def _params_from(pdf: pd.DataFrame, base: BoosterParams) -> BoosterParams:
+    """Per-group hyperparameters when the group carries configuration columns."""
+    if "cfg_loss" not in pdf.columns:
+        return base
+    row = pdf.iloc[0]
+    return BoosterParams(
+        loss=str(row["cfg_loss"]),
+        n_estimators=int(row["cfg_n_estimators"]),
+        learning_rate=float(row["cfg_learning_rate"]),
+        max_depth=int(row["cfg_max_depth"]),
+        seed=int(row["cfg_random_state"]),
+    )
+
+
+def fit_predict(
+    folded: DataFrame,
+    group_cols: Sequence[str],
+    id_cols: Sequence[str],
+    feature_cols: Sequence[str],
+    label: str,
+    params: BoosterParams,
+    curve: bool = False,
+) -> DataFrame:
+    """Fit one model per group on its 'train' rows and predict its 'test' rows.
+
+    Returns ``group_cols`` + ``id_cols`` + (actual, prediction, best_round) for test rows, or with
+    ``curve`` the per-round evaluation loss as (group_cols, iteration, loss).
+    """
+    ship_package(folded.sparkSession)
+    group_cols, id_cols, feature_cols = list(group_cols), list(id_cols), list(feature_cols)
+    cfg_cols = [c for c in folded.columns if c.startswith("cfg_")]
+    cols = list(dict.fromkeys([*group_cols, *id_cols, *cfg_cols, "role", label, *feature_cols]))
+    data = folded.select(*cols)
+    fields = {f.name: f for f in data.schema.fields}
+    key_fields = [fields[c] for c in group_cols]
+    if curve:
+        schema = StructType([*key_fields, StructField("iteration", IntegerType()), StructField("loss", DoubleType())])
+    else:
+        schema = StructType(
+            [
+                *key_fields,
+                *[fields[c] for c in id_cols if c not in group_cols],
+                StructField("actual", DoubleType()),
+                StructField("prediction", DoubleType()),
+                StructField("best_round", IntegerType()),
+            ]
+        )
+    out_ids = [c for c in id_cols if c not in group_cols]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        p = _params_from(pdf, params)
+        train = pdf[pdf["role"] == "train"]
+        test = pdf[pdf["role"] == "test"]
+        X = train[feature_cols].to_numpy(dtype=float)
+        y = train[label].to_numpy(dtype=float)
+        Xt = test[feature_cols].to_numpy(dtype=float)
+        yt = test[label].to_numpy(dtype=float)
+        res = boost(X, y, Xt, yt, p)
+        keys = {c: pdf[c].iloc[0] for c in group_cols}
+        if curve:
+            out = pd.DataFrame({"iteration": np.arange(1, len(res.curve) + 1, dtype="int32"), "loss": res.curve})
+        else:
+            out = test[out_ids].reset_index(drop=True).copy()
+            out["actual"] = yt
+            out["prediction"] = res.eval_pred
+            out["best_round"] = np.int32(res.best_round)
+        for c, v in keys.items():
+            out[c] = v
+        return out[[f.name for f in schema.fields]]
+
+    return data.groupBy(*group_cols).applyInPandas(run, schema)
+
+
+def fold_scores(preds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """mae, mape (percent, non-zero actuals) and rmse per group from (actual, prediction)."""
+    s = metrics.score_columns("actual", "prediction")
+    return preds.groupBy(*keys).agg(*s[1:])
+
+
+def backtest(
+    features: DataFrame,
+    keys: Sequence[str],
+    feature_cols: Sequence[str],
+    label: str = "sales",
+    order: str = "order_date",
+    k: int = 6,
+    params: BoosterParams = REFERENCE_GBT,
+    only_folds: Sequence[int] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Expanding-window backtest per series.
+
+    Returns (predictions, fold table): predictions per test row and the folds with n_train/n_test.
+    """
+    keys = list(keys)
+    folded = expanding_folds(features, keys, order, k)
+    if only_folds:
+        folded = folded.where(F.col("fold").isin(list(only_folds)))
+    folds = folded.select(*keys, "fold", "n_train", "n_test").distinct()
+    preds = fit_predict(folded, [*keys, "fold"], [order], feature_cols, label, params)
+    return preds, folds

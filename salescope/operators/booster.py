@@ -1,0 +1,285 @@
+"""A small gradient-boosted regression tree fitter for one short series, run inside Spark tasks.
+
+Spark hands each (series, fold) group to this code through ``applyInPandas``; a group holds one
+series' monthly rows, so it is small however large the order-line table is. The fitter supports
+
+- absolute-error loss: trees are grown on the sign of the residual and each leaf is then set to the
+  median residual of its rows (scaled by the learning rate), starting from the median label;
+- squared-error loss: Newton leaves -G / (H + lambda), starting from the mean label;
+- depth-wise growth up to ``max_depth`` or best-first growth up to ``max_leaves``;
+- an evaluation set scored after every round, with optional early stopping.
+
+Splits use the second-order gain GL^2/(HL+l) + GR^2/(HR+l) - G^2/(H+l) on feature bins. Each
+feature gets one bin per distinct training value (exact splits) unless it has more than
+``max_bins`` values, in which case quantile bins are used. With sign gradients a tree depends
+only on the sign pattern, so tree structures are cached by that pattern.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+GAIN_EPS = 1e-6
+
+
+@dataclass
+class BoosterParams:
+    loss: str = "absolute"
+    n_estimators: int = 100
+    learning_rate: float = 0.1
+    max_depth: int = 6
+    max_leaves: int | None = None
+    min_child_rows: int = 1
+    reg_lambda: float = 1.0
+    max_bins: int = 256
+    seed: int = 0
+    early_stopping_rounds: int | None = None
+
+
+@dataclass
+class BoostResult:
+    eval_pred: np.ndarray
+    curve: list[float] = field(default_factory=list)
+    best_round: int = 0
+    n_rounds: int = 0
+
+
+def _bin(train: np.ndarray, other: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray, int]:
+    n, f = train.shape
+    bt = np.zeros((n, f), dtype=np.int64)
+    bo = np.zeros((other.shape[0], f), dtype=np.int64)
+    width = 1
+    for j in range(f):
+        u = np.unique(train[:, j])
+        if len(u) > max_bins:
+            u = np.unique(np.quantile(train[:, j], np.linspace(0.0, 1.0, max_bins)))
+        cuts = (u[:-1] + u[1:]) / 2.0
+        bt[:, j] = np.searchsorted(cuts, train[:, j], side="right")
+        bo[:, j] = np.searchsorted(cuts, other[:, j], side="right")
+        width = max(width, len(u))
+    return bt, bo, width
+
+
+class _Grower:
+    """Builds one tree's leaf assignment for training and evaluation rows from gradients."""
+
+    def __init__(self, bins_tr: np.ndarray, bins_ev: np.ndarray, width: int, p: BoosterParams):
+        self.bt, self.be, self.B = bins_tr, bins_ev, width
+        self.n, self.F = bins_tr.shape
+        self.p = p
+        self.flat_base = (np.arange(self.F) * self.B)[None, :] + self.bt
+        self.bins_T = np.ascontiguousarray(bins_tr.T)
+        self.sorted_rows = np.argsort(self.bins_T, axis=1, kind="stable")
+
+    def _hist(self, rows: np.ndarray, node: np.ndarray, K: int, g: np.ndarray):
+        size = K * self.F * self.B
+        idx = (node[:, None] * (self.F * self.B) + self.flat_base[rows]).ravel()
+        G = np.bincount(idx, weights=np.repeat(g[rows], self.F), minlength=size).reshape(K, self.F, self.B)
+        H = np.bincount(idx, minlength=size).reshape(K, self.F, self.B).astype(float)
+        return G, H
+
+    def _best(self, G: np.ndarray, H: np.ndarray):
+        lam, mc = self.p.reg_lambda, self.p.min_child_rows
+        GL, HL = np.cumsum(G, axis=2), np.cumsum(H, axis=2)
+        Gt, Ht = GL[:, :1, -1:], HL[:, :1, -1:]
+        GR, HR = Gt - GL, Ht - HL
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = GL**2 / (HL + lam) + GR**2 / (HR + lam) - Gt**2 / (Ht + lam)
+        gain = np.where((HL >= mc) & (HR >= mc), gain, -np.inf)
+        K = G.shape[0]
+        flat = gain.reshape(K, -1)
+        arg = np.argmax(flat, axis=1)
+        best = flat[np.arange(K), arg]
+        return best, arg // self.B, arg % self.B
+
+    def depthwise(self, g: np.ndarray):
+        """Level-by-level growth on row orders kept sorted by feature value within each node.
+
+        Every level scans each feature once over all rows still in open nodes (prefix sums of the
+        gradients per node segment), so a level costs O(features x rows) whatever the node count.
+        """
+        p, F, n = self.p, self.F, self.n
+        lam, mc = p.reg_lambda, p.min_child_rows
+        m = self.be.shape[0]
+        leaf_tr, leaf_ev = np.full(n, -1), np.full(m, -1)
+        node_ev = np.zeros(m, dtype=np.int64)
+        S = self.sorted_rows
+        seg_start, seg_count = np.array([0]), np.array([n])
+        frows = np.arange(F)[:, None]
+        n_leaves = 0
+        for depth in range(p.max_depth + 1):
+            K, na = len(seg_count), S.shape[1]
+            node_pos = np.repeat(np.arange(K), seg_count)
+            start_pos = seg_start[node_pos]
+            split = np.zeros(K, dtype=bool)
+            bf = np.zeros(K, dtype=np.int64)
+            cut = np.zeros(K, dtype=np.int64)
+            if depth < p.max_depth and na > 1:
+                cz = np.zeros((F, na + 1))
+                np.cumsum(g[S], axis=1, out=cz[:, 1:])
+                GL = cz[:, 1:] - cz[:, start_pos]
+                HL = (np.arange(na) - start_pos + 1).astype(float)
+                Gt = (cz[0, seg_start + seg_count] - cz[0, seg_start])[node_pos]
+                Ht = seg_count[node_pos].astype(float)
+                GR, HR = Gt - GL, Ht - HL
+                gain = GL * GL / (HL + lam) + GR * GR / (HR + lam) - Gt * Gt / (Ht + lam)
+                BS = self.bins_T[frows, S]
+                ok = np.zeros((F, na), dtype=bool)
+                ok[:, :-1] = BS[:, :-1] != BS[:, 1:]
+                ok &= (HL >= mc) & (HR >= mc)
+                flat = np.where(ok, gain, -np.inf).T.ravel()
+                starts = seg_start * F
+                best = np.maximum.reduceat(flat, starts)
+                marks = np.where(flat == np.repeat(best, seg_count * F), np.arange(na * F), na * F)
+                first = np.minimum.reduceat(marks, starts)
+                split = best > GAIN_EPS
+                bi, bf = first // F, first % F
+                bi, bf = np.where(split, bi, 0), np.where(split, bf, 0)
+                cut = BS[bf, bi]
+            stop = ~split
+            leaf_map = np.full(K, -1)
+            leaf_map[stop] = n_leaves + np.arange(int(stop.sum()))
+            n_leaves += int(stop.sum())
+            rows = S[0]
+            fin = stop[node_pos]
+            leaf_tr[rows[fin]] = leaf_map[node_pos[fin]]
+            live = np.nonzero(node_ev >= 0)[0]
+            ke = node_ev[live]
+            efin = stop[ke]
+            leaf_ev[live[efin]] = leaf_map[ke[efin]]
+            node_ev[live[efin]] = -1
+            if not split.any():
+                break
+            rank = np.cumsum(split) - 1
+            go, kg = live[~efin], ke[~efin]
+            node_ev[go] = 2 * rank[kg] + (self.be[go, bf[kg]] > cut[kg])
+            # stable partition of every feature order into left and right children
+            keep = ~fin
+            S2 = S[:, keep]
+            parent = rank[node_pos[keep]]
+            go_left = np.zeros(n, dtype=bool)
+            r0 = S2[0]
+            go_left[r0] = self.bt[r0, bf[node_pos[keep]]] <= cut[node_pos[keep]]
+            isL = go_left[S2]
+            R = int(split.sum())
+            nL = np.bincount(parent[isL[0]], minlength=R)
+            nP = np.bincount(parent, minlength=R)
+            counts = np.empty(2 * R, dtype=np.int64)
+            counts[0::2], counts[1::2] = nL, nP - nL
+            cstart = np.concatenate(([0], np.cumsum(counts)[:-1]))
+            pstart = cstart[2 * parent]
+            na2 = S2.shape[1]
+            cl = np.zeros((F, na2 + 1), dtype=np.int64)
+            np.cumsum(isL, axis=1, out=cl[:, 1:])
+            left_before = cl[:, :-1] - cl[:, pstart]
+            right_before = (np.arange(na2) - pstart) - left_before
+            newpos = np.where(isL, pstart + left_before, cstart[2 * parent + 1] + right_before)
+            S = np.empty_like(S2)
+            S[frows, newpos] = S2
+            seg_start, seg_count = cstart, counts
+        return leaf_tr, leaf_ev, n_leaves
+
+    def leafwise(self, g: np.ndarray):
+        """Best-first growth: split the leaf with the largest gain until ``max_leaves``."""
+        n, m = self.n, self.be.shape[0]
+        leaf_tr, leaf_ev = np.zeros(n, dtype=np.int64), np.zeros(m, dtype=np.int64)
+        depth = {0: 0}
+        cand = {}
+
+        def evaluate(leaf: int):
+            rows = np.nonzero(leaf_tr == leaf)[0]
+            G, H = self._hist(rows, np.zeros(len(rows), dtype=np.int64), 1, g)
+            best, feat, cut = self._best(G, H)
+            cand[leaf] = (best[0], feat[0], cut[0])
+
+        evaluate(0)
+        n_leaves = 1
+        max_leaves = self.p.max_leaves or 2**31
+        while n_leaves < max_leaves and cand:
+            leaf = max(cand, key=lambda k: cand[k][0])
+            gain, feat, cut = cand.pop(leaf)
+            if not gain > GAIN_EPS:
+                break
+            if self.p.max_depth and depth[leaf] >= self.p.max_depth:
+                continue
+            new = n_leaves
+            n_leaves += 1
+            for assign, bins in ((leaf_tr, self.bt), (leaf_ev, self.be)):
+                sel = (assign == leaf) & (bins[:, feat] > cut)
+                assign[sel] = new
+            depth[new] = depth[leaf] = depth[leaf] + 1
+            evaluate(leaf)
+            evaluate(new)
+        return leaf_tr, leaf_ev, n_leaves
+
+
+def _leaf_medians(resid: np.ndarray, leaf: np.ndarray, n_leaves: int) -> np.ndarray:
+    order = np.lexsort((resid, leaf))
+    r, lf = resid[order], leaf[order]
+    counts = np.bincount(lf, minlength=n_leaves)
+    starts = np.concatenate(([0], np.cumsum(counts)[:-1]))
+    out = np.zeros(n_leaves)
+    has = counts > 0
+    lo = starts[has] + (counts[has] - 1) // 2
+    hi = starts[has] + counts[has] // 2
+    out[has] = (r[lo] + r[hi]) / 2.0
+    return out
+
+
+def boost(
+    X: np.ndarray, y: np.ndarray, X_eval: np.ndarray, y_eval: np.ndarray | None, p: BoosterParams
+) -> BoostResult:
+    """Fit on (X, y) and return predictions for ``X_eval`` (and the per-round evaluation curve).
+
+    The curve holds MAE on the evaluation rows for absolute loss and RMSE for squared loss. With
+    ``early_stopping_rounds`` the fit stops once the curve has not improved for that many rounds and
+    predicts with the best round's trees.
+    """
+    X = np.asarray(X, dtype=float)
+    y = np.asarray(y, dtype=float)
+    X_eval = np.asarray(X_eval, dtype=float).reshape(-1, X.shape[1])
+    absolute = p.loss == "absolute"
+    base = float(np.median(y)) if absolute else float(np.mean(y))
+    f_tr = np.full(len(y), base)
+    f_ev = np.full(len(X_eval), base)
+    bins_tr, bins_ev, width = _bin(X, X_eval, p.max_bins)
+    grower = _Grower(bins_tr, bins_ev, width, p)
+    grow = grower.leafwise if p.max_leaves else grower.depthwise
+    cache: dict[bytes, tuple] = {}
+    curve: list[float] = []
+    best_round, best_score, best_pred = 0, np.inf, f_ev.copy()
+    rounds = 0
+    for it in range(1, p.n_estimators + 1):
+        resid = y - f_tr
+        if absolute:
+            g = -np.sign(resid)
+            key = g.astype(np.int8).tobytes()
+            tree = cache.get(key)
+            if tree is None:
+                tree = grow(g)
+                if len(cache) < 4096:
+                    cache[key] = tree
+            leaf_tr, leaf_ev, n_leaves = tree
+            values = _leaf_medians(resid, leaf_tr, n_leaves)
+        else:
+            g = f_tr - y
+            leaf_tr, leaf_ev, n_leaves = grow(g)
+            G = np.bincount(leaf_tr, weights=g, minlength=n_leaves)
+            H = np.bincount(leaf_tr, minlength=n_leaves)
+            values = -G / (H + p.reg_lambda)
+        f_tr = f_tr + p.learning_rate * values[leaf_tr]
+        f_ev = f_ev + p.learning_rate * values[leaf_ev]
+        rounds = it
+        if y_eval is not None and len(y_eval):
+            err = f_ev - np.asarray(y_eval, dtype=float)
+            score = float(np.mean(np.abs(err))) if absolute else float(np.sqrt(np.mean(err * err)))
+            curve.append(score)
+            if score < best_score:
+                best_round, best_score, best_pred = it, score, f_ev.copy()
+            if p.early_stopping_rounds and it - best_round >= p.early_stopping_rounds:
+                break
+    if p.early_stopping_rounds and y_eval is not None and len(y_eval):
+        return BoostResult(best_pred, curve, best_round, rounds)
+    return BoostResult(f_ev, curve, rounds, rounds)
