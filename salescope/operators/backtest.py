@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from salescope.operators import metrics
 from salescope.operators.booster import BoosterParams, boost
@@ -40,6 +40,18 @@ EARLY_STOPPING_GBT = BoosterParams(
 )
 
 
+def spread_groups(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Lay fit groups out over enough partitions that every core gets work.
+
+    Each group is expensive and the rows are few, so adaptive execution would otherwise coalesce the
+    whole shuffle into one task and run the fits one after another. A range partitioning with an
+    explicit count is kept as is, gives low-cardinality keys (folds) one partition each, and already
+    satisfies the grouping, so no further shuffle is added.
+    """
+    parts = max(8, 2 * df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartitionByRange(parts, *group_cols)
+
+
 def _params_from(pdf: pd.DataFrame, base: BoosterParams) -> BoosterParams:
     """Per-group hyperparameters when the group carries configuration columns."""
     if "cfg_loss" not in pdf.columns:
@@ -110,7 +122,7 @@ def fit_predict(
             out[c] = v
         return out[[f.name for f in schema.fields]]
 
-    return data.groupBy(*group_cols).applyInPandas(run, schema)
+    return spread_groups(data, group_cols).groupBy(*group_cols).applyInPandas(run, schema)
 
 
 def fold_scores(preds: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -140,3 +152,42 @@ def backtest(
     folds = folded.select(*keys, "fold", "n_train", "n_test").distinct()
     preds = fit_predict(folded, [*keys, "fold"], [order], feature_cols, label, params)
     return preds, folds
+
+
+def sarima_predict(
+    folded: DataFrame, group_cols: Sequence[str], id_cols: Sequence[str], exog_cols: Sequence[str], label: str
+) -> DataFrame:
+    """Seasonal ARIMA (1,2,1)(2,1,0,12) with regressors per group: fit on 'train' rows, forecast the
+    'test' rows from their regressors. Returns test rows with actual, prediction and a status."""
+    from salescope.operators.sarima import fit_forecast
+
+    ship_package(folded.sparkSession)
+    group_cols, id_cols, exog_cols = list(group_cols), list(id_cols), list(exog_cols)
+    data = folded.select(*dict.fromkeys([*group_cols, *id_cols, "pos", "role", label, *exog_cols]))
+    fields = {f.name: f for f in data.schema.fields}
+    out_ids = [c for c in id_cols if c not in group_cols]
+    schema = StructType(
+        [
+            *[fields[c] for c in group_cols],
+            *[fields[c] for c in out_ids],
+            StructField("actual", DoubleType()),
+            StructField("prediction", DoubleType()),
+            StructField("status", StringType()),
+        ]
+    )
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos")
+        train, test = pdf[pdf["role"] == "train"], pdf[pdf["role"] == "test"]
+        status, pred = fit_forecast(
+            train[label].to_numpy(dtype=float), train[exog_cols].to_numpy(dtype=float), test[exog_cols].to_numpy(dtype=float)
+        )
+        out = test[out_ids].reset_index(drop=True).copy()
+        out["actual"] = test[label].to_numpy(dtype=float)
+        out["prediction"] = pred if pred is not None else np.nan
+        out["status"] = status
+        for c in group_cols:
+            out[c] = pdf[c].iloc[0]
+        return out[[f.name for f in schema.fields]]
+
+    return spread_groups(data, group_cols).groupBy(*group_cols).applyInPandas(run, schema)

@@ -1,0 +1,163 @@
+"""Regression with seasonal ARIMA errors for one short series, fitted inside a Spark task.
+
+Model: y_t = x_t b + u_t where (1 - phi B)(1 - P1 B^s - P2 B^2s) (1-B)^d (1-B^s)^D u_t = (1 + theta B) e_t,
+here with (p, d, q) = (1, 2, 1), (P, D, Q, s) = (2, 1, 0, 12). Differencing y and x turns it into a
+regression of w = diff(y) on z = diff(x) with ARMA errors. Parameters are estimated by conditional
+sum of squares (pre-sample values zero) with Levenberg-Marquardt steps from a least-squares start;
+no stationarity or invertibility constraint is imposed. This is not the exact state-space
+likelihood, so estimates differ from a Kalman-filter fit on short series.
+
+Forecasts run the ARMA recursion forward with future shocks zero, add the differenced regressors of
+the forecast months and undo the differencing with the known history and earlier forecasts.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+
+@dataclass
+class SarimaOrder:
+    p: int = 1
+    d: int = 2
+    q: int = 1
+    P: int = 2
+    D: int = 1
+    s: int = 12
+
+
+def diff_poly(d: int, D: int, s: int) -> np.ndarray:
+    """Coefficients c of (1-B)^d (1-B^s)^D as a polynomial in B (c[0] = 1)."""
+    poly = np.array([1.0])
+    for _ in range(d):
+        poly = np.convolve(poly, [1.0, -1.0])
+    seasonal = np.zeros(s + 1)
+    seasonal[0], seasonal[s] = 1.0, -1.0
+    for _ in range(D):
+        poly = np.convolve(poly, seasonal)
+    return poly
+
+
+def _apply(poly: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """sum_k poly[k] x[t-k] for t >= len(poly) - 1 (rows of x are time)."""
+    k = len(poly) - 1
+    out = np.zeros((len(x) - k,) + x.shape[1:])
+    for j, c in enumerate(poly):
+        if c:
+            out += c * x[k - j : len(x) - j]
+    return out
+
+
+def _ar_poly(phi: np.ndarray, Phi: np.ndarray, s: int) -> np.ndarray:
+    a = np.concatenate(([1.0], -phi))
+    seas = np.zeros(s * len(Phi) + 1)
+    seas[0] = 1.0
+    for i, c in enumerate(Phi):
+        seas[s * (i + 1)] = -c
+    return np.convolve(a, seas)
+
+
+def _residuals(theta_vec: np.ndarray, w: np.ndarray, z: np.ndarray, o: SarimaOrder) -> np.ndarray:
+    nb = z.shape[1]
+    b = theta_vec[:nb]
+    phi = theta_vec[nb : nb + o.p]
+    ma = theta_vec[nb + o.p : nb + o.p + o.q]
+    Phi = theta_vec[nb + o.p + o.q :]
+    v = w - z @ b
+    a = _ar_poly(phi, Phi, o.s)
+    filt = np.convolve(v, a)[: len(v)]
+    e = np.zeros(len(v))
+    for t in range(len(v)):
+        acc = filt[t]
+        for j, m in enumerate(ma, start=1):
+            if t - j >= 0:
+                acc -= m * e[t - j]
+        e[t] = acc
+    return e
+
+
+def fit_forecast(
+    y: np.ndarray, X: np.ndarray, X_future: np.ndarray, order: SarimaOrder = SarimaOrder(), max_iter: int = 100
+) -> tuple[str, np.ndarray | None]:
+    """Fit on (y, X) and forecast len(X_future) steps. Returns (status, forecasts or None)."""
+    y = np.asarray(y, dtype=float)
+    X = np.asarray(X, dtype=float).reshape(len(y), -1)
+    X_future = np.asarray(X_future, dtype=float).reshape(-1, X.shape[1])
+    poly = diff_poly(order.d, order.D, order.s)
+    k = len(poly) - 1
+    if len(y) <= k:
+        return "too_short_to_difference", None
+    w = _apply(poly, y)
+    Xall = np.vstack([X, X_future])
+    Zall = _apply(poly, Xall)
+    scale = np.abs(Zall).max(axis=0)
+    keep = scale > 1e-9 * max(1.0, float(np.abs(Xall).max()))
+    Zall = Zall[:, keep] / scale[keep]
+    z, z_future = Zall[: len(w)], Zall[len(w) :]
+    n_arma = order.p + order.q + order.P
+    n_params = z.shape[1] + n_arma
+    if len(w) <= n_params:
+        return "underdetermined", None
+    beta0 = np.linalg.lstsq(z, w, rcond=None)[0] if z.shape[1] else np.zeros(0)
+    params = np.concatenate([beta0, np.zeros(n_arma)])
+    lam = 1e-3
+    e = _residuals(params, w, z, order)
+    sse = float(e @ e)
+    for _ in range(max_iter):
+        J = np.empty((len(e), len(params)))
+        for i in range(len(params)):
+            step = 1e-6 * max(1.0, abs(params[i]))
+            shifted = params.copy()
+            shifted[i] += step
+            J[:, i] = (_residuals(shifted, w, z, order) - e) / step
+        JTJ, JTe = J.T @ J, J.T @ e
+        improved = False
+        for _ in range(20):
+            try:
+                delta = np.linalg.solve(JTJ + lam * np.diag(np.diag(JTJ) + 1e-12), -JTe)
+            except np.linalg.LinAlgError:
+                lam *= 10
+                continue
+            cand = params + delta
+            ce = _residuals(cand, w, z, order)
+            csse = float(ce @ ce)
+            if np.isfinite(csse) and csse < sse:
+                params, e, sse = cand, ce, csse
+                lam = max(lam / 10, 1e-12)
+                improved = True
+                break
+            lam *= 10
+        if not improved or np.max(np.abs(delta)) < 1e-10:
+            break
+    if not np.all(np.isfinite(params)):
+        return "fit_failed", None
+    nb = z.shape[1]
+    b = params[:nb]
+    phi = params[nb : nb + order.p]
+    ma = params[nb + order.p : nb + order.p + order.q]
+    Phi = params[nb + order.p + order.q :]
+    a = _ar_poly(phi, Phi, order.s)
+    v = list(w - z @ b)
+    shocks = list(e)
+    hist = list(y)
+    out = []
+    for h in range(len(X_future)):
+        t = len(v)
+        vt = 0.0
+        for j in range(1, len(a)):
+            if t - j >= 0:
+                vt -= a[j] * v[t - j]
+        for j, m in enumerate(ma, start=1):
+            if t - j >= 0 and t - j < len(shocks):
+                vt += m * shocks[t - j]
+        v.append(vt)
+        wt = float(z_future[h] @ b) + vt
+        yt = wt - sum(poly[j] * hist[len(hist) - j] for j in range(1, len(poly)))
+        hist.append(yt)
+        out.append(yt)
+    pred = np.array(out)
+    if not np.all(np.isfinite(pred)):
+        return "fit_failed", None
+    return "ok", pred
