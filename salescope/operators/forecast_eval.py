@@ -30,9 +30,16 @@ def monthly_actuals(lines: DataFrame) -> DataFrame:
     return per_state.unionByName(total).select("state", "month_end", F.col("_s").cast("double").alias("actual"))
 
 
+FORECAST_COLUMNS = ["forecast_id", "run_id", "model", "state", "period", "horizon", "predicted_sales", "made_at"]
+
+
 def distinct_forecasts(forecasts: DataFrame) -> DataFrame:
-    """One row per forecast_id (copies share every column)."""
-    return forecasts.dropDuplicates(["forecast_id"])
+    """One row per forecast_id.
+
+    Rows sharing a forecast_id are full copies, so a hash ``distinct`` over the needed columns
+    removes them with a map-side partial aggregate (no sort), shuffling only those columns.
+    """
+    return forecasts.select(*FORECAST_COLUMNS).distinct()
 
 
 def forecast_errors(forecasts: DataFrame, lines: DataFrame) -> DataFrame:
