@@ -1,0 +1,26 @@
+import numpy as np
+
+from salescope.operators.sarima import diff_poly, fit_forecast
+
+
+def test_difference_polynomial():
+    c = diff_poly(2, 1, 12)
+    assert list(c[:3]) == [1.0, -2.0, 1.0] and list(c[12:15]) == [-1.0, 2.0, -1.0]
+
+
+def test_noise_free_regression_is_forecast_exactly():
+    rng = np.random.default_rng(5)
+    n, h = 60, 8
+    t = np.arange(n + h)
+    X = rng.normal(size=(n + h, 2)).cumsum(axis=0)
+    y = 3.0 * X[:, 0] - 2.0 * X[:, 1] + 0.5 * t + 10 * np.sin(2 * np.pi * t / 12)
+    status, pred = fit_forecast(y[:n], X[:n], X[n:])
+    assert status == "ok"
+    assert np.allclose(pred, y[n:], rtol=1e-4, atol=1e-3)
+
+
+def test_short_training_is_reported_not_raised():
+    status, pred = fit_forecast(np.arange(10.0), np.ones((10, 3)), np.ones((2, 3)))
+    assert status == "too_short_to_difference" and pred is None
+    status, pred = fit_forecast(np.arange(20.0), np.random.default_rng(0).normal(size=(20, 6)), np.ones((2, 6)))
+    assert status == "underdetermined" and pred is None
