@@ -14,8 +14,9 @@ from tests.oracle import assert_matches
     [
         (fc.time_series_folds, fc.TIME_SERIES_FOLDS_SQL, ["fold", "order_date"]),
         (fc.lag1_backtest_scores, fc.LAG1_BACKTEST_SCORES_SQL, ["fold"]),
+        (fc.baseline_predictor_scores, fc.BASELINE_PREDICTOR_SCORES_SQL, ["fold", "predictor"]),
     ],
-    ids=["time_series_folds", "lag1_backtest_scores"],
+    ids=["time_series_folds", "lag1_backtest_scores", "baseline_predictor_scores"],
 )
 def test_fold_jobs_match_reference_sql(spark, sf_small, job, sql, key):
     assert assert_matches(job(spark, sf_small), sf_small, sql, key=key) > 0

@@ -136,3 +136,16 @@ def test_ingest_and_quarantine_partition_the_lines(spark, sf_small):
     body = [r for r in total if r["line"].decode("latin-1").strip() and r["line"].decode("latin-1") != HEADER]
     assert len(keys_a) + len(keys_q) == len(body)
     assert [f.name for f in accepted.schema.fields][:3] == ["file_name", "line_no", "row_id"]
+
+
+def test_read_order_lines_csv_file(spark, tmp_path):
+    from salescope.sources.files import read_order_lines_csv
+
+    # a made-up export file in ISO-8859-1 with quoting and missing tokens
+    body = b"\n".join([HEADER.encode(), ODD_LINES[2], ODD_LINES[3]]) + b"\n"
+    (tmp_path / "export.csv").write_bytes(body)
+    rows = read_order_lines_csv(spark, str(tmp_path)).orderBy("order_id").collect()
+    assert len(rows) == 2
+    assert rows[0].product_name == 'Chair, "Big" café' and rows[0].row_id == 1 and rows[0].sales == 10.5
+    assert rows[1].row_id is None and rows[1].order_date is None and rows[1].sub_category is None
+    assert rows[1].sales is None and rows[1].profit == 100.0
