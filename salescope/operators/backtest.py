@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from salescope.operators import metrics
-from salescope.operators.booster import BoosterParams, boost
+from salescope.operators.booster import BoosterParams, boost, boost_many
 from salescope.operators.folds import expanding_folds
 from salescope.session import ship_package
 
@@ -74,11 +74,15 @@ def fit_predict(
     label: str,
     params: BoosterParams,
     curve: bool = False,
+    batch_cols: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Fit one model per group on its 'train' rows and predict its 'test' rows.
+    """Fit one model per group of ``group_cols`` on its 'train' rows and predict its 'test' rows.
 
-    Returns ``group_cols`` + ``id_cols`` + (actual, prediction, best_round) for test rows, or with
-    ``curve`` the per-round evaluation loss as (group_cols, iteration, loss).
+    With ``batch_cols`` the groups are bucketed by a hash of those columns and each bucket's models
+    are fitted together in one pass (identical results, shared per-level work); use it when there
+    are many more groups than cores. Returns ``group_cols`` + ``id_cols`` + (actual, prediction,
+    best_round) for test rows, or with ``curve`` the per-round evaluation loss as
+    (group_cols, iteration, loss).
     """
     ship_package(folded.sparkSession)
     group_cols, id_cols, feature_cols = list(group_cols), list(id_cols), list(feature_cols)
@@ -100,28 +104,56 @@ def fit_predict(
             ]
         )
     out_ids = [c for c in id_cols if c not in group_cols]
+    batched = bool(batch_cols) and not params.max_leaves and not params.early_stopping_rounds
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        p = _params_from(pdf, params)
-        train = pdf[pdf["role"] == "train"]
-        test = pdf[pdf["role"] == "test"]
-        X = train[feature_cols].to_numpy(dtype=float)
-        y = train[label].to_numpy(dtype=float)
-        Xt = test[feature_cols].to_numpy(dtype=float)
-        yt = test[label].to_numpy(dtype=float)
-        res = boost(X, y, Xt, yt, p)
-        keys = {c: pdf[c].iloc[0] for c in group_cols}
+    def emit(task_rows: pd.DataFrame, test: pd.DataFrame, res) -> pd.DataFrame:
         if curve:
             out = pd.DataFrame({"iteration": np.arange(1, len(res.curve) + 1, dtype="int32"), "loss": res.curve})
         else:
             out = test[out_ids].reset_index(drop=True).copy()
-            out["actual"] = yt
+            out["actual"] = test[label].to_numpy(dtype=float)
             out["prediction"] = res.eval_pred
             out["best_round"] = np.int32(res.best_round)
-        for c, v in keys.items():
-            out[c] = v
+        for c in group_cols:
+            out[c] = task_rows[c].iloc[0]
         return out[[f.name for f in schema.fields]]
 
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        task = pdf.groupby(group_cols, sort=False, dropna=False).ngroup().to_numpy()
+        is_train = (pdf["role"] == "train").to_numpy()
+        p = _params_from(pdf, params)
+        parts = []
+        if batched and len(np.unique(task)) > 1:
+            results = boost_many(
+                pdf.loc[is_train, feature_cols].to_numpy(dtype=float),
+                pdf.loc[is_train, label].to_numpy(dtype=float),
+                task[is_train],
+                pdf.loc[~is_train, feature_cols].to_numpy(dtype=float),
+                pdf.loc[~is_train, label].to_numpy(dtype=float),
+                task[~is_train],
+                p,
+            )
+            for t, res in enumerate(results):
+                rows = pdf[task == t]
+                parts.append(emit(rows, rows[rows["role"] == "test"], res))
+        else:
+            for t in np.unique(task):
+                rows = pdf[task == t]
+                train, test = rows[rows["role"] == "train"], rows[rows["role"] == "test"]
+                res = boost(
+                    train[feature_cols].to_numpy(dtype=float),
+                    train[label].to_numpy(dtype=float),
+                    test[feature_cols].to_numpy(dtype=float),
+                    test[label].to_numpy(dtype=float),
+                    _params_from(rows, params),
+                )
+                parts.append(emit(rows, test, res))
+        return pd.concat(parts, ignore_index=True)
+
+    if batch_cols:
+        buckets = max(8, 2 * folded.sparkSession.sparkContext.defaultParallelism)
+        data = data.withColumn("_batch", F.pmod(F.xxhash64(*batch_cols), F.lit(buckets)))
+        return spread_groups(data, ["_batch"]).groupBy("_batch").applyInPandas(run, schema)
     return spread_groups(data, group_cols).groupBy(*group_cols).applyInPandas(run, schema)
 
 
@@ -140,6 +172,7 @@ def backtest(
     k: int = 6,
     params: BoosterParams = REFERENCE_GBT,
     only_folds: Sequence[int] | None = None,
+    batch_cols: Sequence[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Expanding-window backtest per series.
 
@@ -150,7 +183,7 @@ def backtest(
     if only_folds:
         folded = folded.where(F.col("fold").isin(list(only_folds)))
     folds = folded.select(*keys, "fold", "n_train", "n_test").distinct()
-    preds = fit_predict(folded, [*keys, "fold"], [order], feature_cols, label, params)
+    preds = fit_predict(folded, [*keys, "fold"], [order], feature_cols, label, params, batch_cols=batch_cols)
     return preds, folds
 
 

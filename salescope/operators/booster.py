@@ -65,13 +65,34 @@ def _bin(train: np.ndarray, other: np.ndarray, max_bins: int) -> tuple[np.ndarra
 class _Grower:
     """Builds one tree's leaf assignment for training and evaluation rows from gradients."""
 
-    def __init__(self, bins_tr: np.ndarray, bins_ev: np.ndarray, width: int, p: BoosterParams):
+    def __init__(
+        self,
+        bins_tr: np.ndarray,
+        bins_ev: np.ndarray,
+        width: int,
+        p: BoosterParams,
+        task_tr: np.ndarray | None = None,
+        task_ev: np.ndarray | None = None,
+        X_tr: np.ndarray | None = None,
+        X_ev: np.ndarray | None = None,
+    ):
         self.bt, self.be, self.B = bins_tr, bins_ev, width
+        # raw values: depth-wise splits sit midway between the node's two neighbouring training values
+        self.Xt_T = np.ascontiguousarray((bins_tr if X_tr is None else X_tr).T.astype(float))
+        self.Xe = (bins_ev if X_ev is None else X_ev).astype(float)
         self.n, self.F = bins_tr.shape
         self.p = p
         self.flat_base = (np.arange(self.F) * self.B)[None, :] + self.bt
         self.bins_T = np.ascontiguousarray(bins_tr.T)
-        self.sorted_rows = np.argsort(self.bins_T, axis=1, kind="stable")
+        # independent fits (tasks) start as separate root segments of the same arrays
+        self.task_tr = np.zeros(self.n, dtype=np.int64) if task_tr is None else task_tr
+        self.task_ev = np.zeros(len(bins_ev), dtype=np.int64) if task_ev is None else task_ev
+        counts = np.bincount(self.task_tr)
+        self.root_count = counts
+        self.root_start = np.concatenate(([0], np.cumsum(counts)[:-1]))
+        order = np.argsort(self.bins_T, axis=1, kind="stable")
+        by_task = np.argsort(self.task_tr[order], axis=1, kind="stable")
+        self.sorted_rows = np.take_along_axis(order, by_task, axis=1)
 
     def _hist(self, rows: np.ndarray, node: np.ndarray, K: int, g: np.ndarray):
         size = K * self.F * self.B
@@ -104,9 +125,9 @@ class _Grower:
         lam, mc = p.reg_lambda, p.min_child_rows
         m = self.be.shape[0]
         leaf_tr, leaf_ev = np.full(n, -1), np.full(m, -1)
-        node_ev = np.zeros(m, dtype=np.int64)
+        node_ev = self.task_ev.copy()
         S = self.sorted_rows
-        seg_start, seg_count = np.array([0]), np.array([n])
+        seg_start, seg_count = self.root_start, self.root_count
         frows = np.arange(F)[:, None]
         n_leaves = 0
         for depth in range(p.max_depth + 1):
@@ -116,6 +137,7 @@ class _Grower:
             split = np.zeros(K, dtype=bool)
             bf = np.zeros(K, dtype=np.int64)
             cut = np.zeros(K, dtype=np.int64)
+            thr = np.zeros(K)
             if depth < p.max_depth and na > 1:
                 cz = np.zeros((F, na + 1))
                 np.cumsum(g[S], axis=1, out=cz[:, 1:])
@@ -138,6 +160,8 @@ class _Grower:
                 bi, bf = first // F, first % F
                 bi, bf = np.where(split, bi, 0), np.where(split, bf, 0)
                 cut = BS[bf, bi]
+                nxt = np.minimum(bi + 1, na - 1)
+                thr = (self.Xt_T[bf, S[bf, bi]] + self.Xt_T[bf, S[bf, nxt]]) / 2.0
             stop = ~split
             leaf_map = np.full(K, -1)
             leaf_map[stop] = n_leaves + np.arange(int(stop.sum()))
@@ -154,7 +178,7 @@ class _Grower:
                 break
             rank = np.cumsum(split) - 1
             go, kg = live[~efin], ke[~efin]
-            node_ev[go] = 2 * rank[kg] + (self.be[go, bf[kg]] > cut[kg])
+            node_ev[go] = 2 * rank[kg] + (self.Xe[go, bf[kg]] > thr[kg])
             # stable partition of every feature order into left and right children
             keep = ~fin
             S2 = S[:, keep]
@@ -245,7 +269,7 @@ def boost(
     f_tr = np.full(len(y), base)
     f_ev = np.full(len(X_eval), base)
     bins_tr, bins_ev, width = _bin(X, X_eval, p.max_bins)
-    grower = _Grower(bins_tr, bins_ev, width, p)
+    grower = _Grower(bins_tr, bins_ev, width, p, X_tr=X, X_ev=X_eval)
     grow = grower.leafwise if p.max_leaves else grower.depthwise
     cache: dict[bytes, tuple] = {}
     curve: list[float] = []
@@ -283,3 +307,63 @@ def boost(
     if p.early_stopping_rounds and y_eval is not None and len(y_eval):
         return BoostResult(best_pred, curve, best_round, rounds)
     return BoostResult(f_ev, curve, rounds, rounds)
+
+
+def boost_many(
+    X: np.ndarray,
+    y: np.ndarray,
+    task: np.ndarray,
+    X_eval: np.ndarray,
+    y_eval: np.ndarray,
+    task_eval: np.ndarray,
+    p: BoosterParams,
+) -> list[BoostResult]:
+    """Fit one independent depth-wise model per task (tasks 0..T-1) in the same pass.
+
+    Each boosting round grows one tree per task: the tasks are separate root segments that never
+    share a node, so every model equals a separate fit on its own rows, while the per-level array
+    work is shared. Early stopping and best-first growth are not supported here.
+    """
+    X = np.asarray(X, dtype=float)
+    y = np.asarray(y, dtype=float)
+    task = np.asarray(task, dtype=np.int64)
+    X_eval = np.asarray(X_eval, dtype=float).reshape(-1, X.shape[1])
+    y_eval = np.asarray(y_eval, dtype=float)
+    task_eval = np.asarray(task_eval, dtype=np.int64)
+    T = int(task.max()) + 1
+    absolute = p.loss == "absolute"
+    base = np.array([np.median(y[task == t]) if absolute else np.mean(y[task == t]) for t in range(T)])
+    f_tr, f_ev = base[task].copy(), base[task_eval].copy()
+    bins_tr, bins_ev, width = _bin(X, X_eval, p.max_bins)
+    grower = _Grower(bins_tr, bins_ev, width, p, task, task_eval, X_tr=X, X_ev=X_eval)
+    n_eval = np.bincount(task_eval, minlength=T).astype(float)
+    curves = np.zeros((T, p.n_estimators))
+    cache: dict[bytes, tuple] = {}
+    for it in range(p.n_estimators):
+        resid = y - f_tr
+        if absolute:
+            g = -np.sign(resid)
+            key = g.astype(np.int8).tobytes()
+            tree = cache.get(key)
+            if tree is None:
+                tree = grower.depthwise(g)
+                if len(cache) < 4096:
+                    cache[key] = tree
+            leaf_tr, leaf_ev, n_leaves = tree
+            values = _leaf_medians(resid, leaf_tr, n_leaves)
+        else:
+            g = f_tr - y
+            leaf_tr, leaf_ev, n_leaves = grower.depthwise(g)
+            G = np.bincount(leaf_tr, weights=g, minlength=n_leaves)
+            H = np.bincount(leaf_tr, minlength=n_leaves)
+            values = -G / (H + p.reg_lambda)
+        f_tr = f_tr + p.learning_rate * values[leaf_tr]
+        f_ev = f_ev + p.learning_rate * values[leaf_ev]
+        err = f_ev - y_eval
+        if absolute:
+            curves[:, it] = np.bincount(task_eval, weights=np.abs(err), minlength=T) / np.maximum(n_eval, 1)
+        else:
+            curves[:, it] = np.sqrt(np.bincount(task_eval, weights=err * err, minlength=T) / np.maximum(n_eval, 1))
+    return [
+        BoostResult(f_ev[task_eval == t], curves[t].tolist(), p.n_estimators, p.n_estimators) for t in range(T)
+    ]

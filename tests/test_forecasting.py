@@ -78,3 +78,20 @@ def test_feature_table_csv_roundtrip(spark, sf_small):
 
     back = fc.feature_table_csv_roundtrip(spark, sf_small)
     assert assert_matches(back, sf_small, FEATURE_TABLE_SQL, rel=1e-12, key=["order_date"]) > 0
+
+
+def test_batched_fits_equal_separate_fits():
+    from salescope.operators.booster import boost_many
+
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(50, 5))
+    y = 100 + 30 * X[:, 0] + rng.normal(size=50)
+    p = BoosterParams("absolute", 200, 0.1, 8)
+    Xs, ys, ts, Xe, ye, te, singles = [], [], [], [], [], [], []
+    for t, n in enumerate((20, 30, 40)):
+        singles.append(boost(X[:n], y[:n], X[n : n + 5], y[n : n + 5], p).eval_pred)
+        Xs.append(X[:n]), ys.append(y[:n]), ts.append(np.full(n, t))
+        Xe.append(X[n : n + 5]), ye.append(y[n : n + 5]), te.append(np.full(5, t))
+    many = boost_many(np.vstack(Xs), np.concatenate(ys), np.concatenate(ts), np.vstack(Xe), np.concatenate(ye), np.concatenate(te), p)
+    for a, b in zip(singles, many):
+        assert np.array_equal(a, b.eval_pred)
