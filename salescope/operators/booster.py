@@ -90,7 +90,8 @@ class _Grower:
         counts = np.bincount(self.task_tr)
         self.root_count = counts
         self.root_start = np.concatenate(([0], np.cumsum(counts)[:-1]))
-        order = np.argsort(self.bins_T, axis=1, kind="stable")
+        # sorting by raw value also sorts by bin, and keeps a split's neighbours the bin extremes
+        order = np.argsort(self.Xt_T, axis=1, kind="stable")
         by_task = np.argsort(self.task_tr[order], axis=1, kind="stable")
         self.sorted_rows = np.take_along_axis(order, by_task, axis=1)
 

@@ -19,6 +19,16 @@ from salescope.session import bounded_broadcast
 KDE_POINTS = 200
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cores when the input has fewer partitions than cores.
+
+    Used before CPU-heavy per-row expansions; a large input already has many partitions and is
+    left as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _num(c: str) -> Column:
     v = F.col(c).cast("double")
     return F.when(~F.isnan(v), v)
@@ -78,11 +88,12 @@ def grouped_histogram(df: DataFrame, value: str, groupings: Sequence[str]) -> Da
         return spark.createDataFrame([], "grouping string, group_value string, bin int, bin_lo double, bin_hi double, n bigint")
     step = (hi - lo) / b
     x = _num(value)
-    labelled = df.select(
-        x.alias("_x"),
-        F.explode(F.array(*[F.struct(F.lit(g).alias("grouping"), F.col(g).cast("string").alias("group_value")) for g in groupings])).alias("_g"),
-    ).where(F.col("_x").isNotNull() & F.col("_g.group_value").isNotNull())
-    counts = labelled.groupBy(F.col("_g.grouping").alias("grouping"), F.col("_g.group_value").alias("group_value"), bin_index(F.col("_x"), lo, hi, b).alias("bin")).agg(
+    binned = df.where(x.isNotNull()).select(bin_index(x, lo, hi, b).alias("bin"), *[F.col(g).cast("string").alias(g) for g in groupings])
+    labelled = binned.select(
+        "bin",
+        F.explode(F.array(*[F.struct(F.lit(g).alias("grouping"), F.col(g).alias("group_value")) for g in groupings])).alias("_g"),
+    ).where(F.col("_g.group_value").isNotNull())
+    counts = labelled.groupBy(F.col("_g.grouping").alias("grouping"), F.col("_g.group_value").alias("group_value"), "bin").agg(
         F.count(F.lit(1)).alias("n")
     )
     present = counts.select("grouping", "group_value").distinct()
@@ -112,7 +123,7 @@ def grouped_kde(df: DataFrame, value: str, group: str, scale_width: float, point
         F.count("_x").alias("_n"), F.stddev_samp("_x").alias("_s"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi")
     ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
     per = per.withColumn("_bw", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    joined = vals.join(bounded_broadcast(per), group)
+    joined = spread_rows(vals).join(bounded_broadcast(per), group)
     grid_x = F.col("_lo") + F.col("_j").cast("double") * (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
     u = (F.col("_gx") - F.col("_x")) / F.col("_bw")
     kernel = F.exp(F.lit(-0.5) * u * u) / F.lit(math.sqrt(2.0 * math.pi))
@@ -141,12 +152,14 @@ def pair_grid(df: DataFrame, columns: Sequence[str], hue: str, bins: int = 10) -
             binned[c] = F.lit(None).cast("int")
         else:
             binned[c] = F.when(_num(c).isNotNull(), bin_index(_num(c), lo, hi, bins if hi > lo else 1))
+    # each column's bin is computed once per row, then shared by the pairs that use it
+    rows = df.where(F.col(hue).isNotNull()).select(F.col(hue), *[binned[c].alias(f"_bin_{c}") for c in cols])
     pairs = [
-        F.struct(F.lit(a).alias("x_col"), F.lit(b).alias("y_col"), binned[a].alias("x_bin"), binned[b].alias("y_bin"))
+        F.struct(F.lit(a).alias("x_col"), F.lit(b).alias("y_col"), F.col(f"_bin_{a}").alias("x_bin"), F.col(f"_bin_{b}").alias("y_bin"))
         for i, a in enumerate(cols)
         for b in cols[i + 1 :]
     ]
-    exploded = df.where(F.col(hue).isNotNull()).select(F.col(hue), F.explode(F.array(*pairs)).alias("_p"))
+    exploded = rows.select(F.col(hue), F.explode(F.array(*pairs)).alias("_p"))
     return (
         exploded.where(F.col("_p.x_bin").isNotNull() & F.col("_p.y_bin").isNotNull())
         .groupBy(F.col("_p.x_col").alias("x_col"), F.col("_p.y_col").alias("y_col"), F.col(hue), F.col("_p.x_bin").alias("x_bin"), F.col("_p.y_bin").alias("y_bin"))
