@@ -1,0 +1,136 @@
+"""Seasonal ARIMA order search for many monthly series in one job.
+
+For each series the differencing orders are chosen first (d <= 2, D <= 1, the pair whose
+differenced series has the smallest variance, a minimum-variance rule standing in for unit-root
+tests), then every candidate (p, q, P, Q) of a bounded grid is fitted by conditional sum of squares
+and scored by AIC and BIC of the Gaussian conditional likelihood. Candidates are compared only
+within the series' chosen (d, D) and sample. Spark runs one group per series through
+``applyInPandas`` (a series is bounded by its number of months) and picks the lowest-AIC candidate
+per series with ``min_by``.
+"""
+
+from __future__ import annotations
+
+import itertools
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+
+from salescope.operators.sarima import SarimaOrder, _apply, css_fit, diff_poly
+from salescope.session import ship_package, spread_groups
+
+MAX_D, MAX_SEASONAL_D = 2, 1
+# Candidate non-seasonal (p, q) and seasonal (P, Q) orders.
+ORDER_GRID = [(p, q, P, Q) for p, q, P, Q in itertools.product(range(3), range(3), range(2), range(2))]
+
+CANDIDATE_FIELDS = [
+    StructField("p", IntegerType()),
+    StructField("d", IntegerType()),
+    StructField("q", IntegerType()),
+    StructField("seasonal_p", IntegerType()),
+    StructField("seasonal_d", IntegerType()),
+    StructField("seasonal_q", IntegerType()),
+    StructField("season_length", IntegerType()),
+    StructField("n_obs", LongType()),
+    StructField("sigma2", DoubleType()),
+    StructField("log_likelihood", DoubleType()),
+    StructField("aic", DoubleType()),
+    StructField("bic", DoubleType()),
+    StructField("coefficients", ArrayType(DoubleType())),
+    StructField("status", StringType()),
+]
+
+
+def choose_differencing(y: np.ndarray, s: int = 12) -> tuple[int, int]:
+    """(d, D) giving the smallest variance of the differenced series, among those leaving 2s points."""
+    best, best_var = (0, 0), np.inf
+    for D in range(MAX_SEASONAL_D + 1):
+        for d in range(MAX_D + 1):
+            poly = diff_poly(d, D, s)
+            if len(y) - (len(poly) - 1) < 2 * s:
+                continue
+            v = float(np.var(_apply(poly, y), ddof=1))
+            if v < best_var - 1e-12 * max(1.0, best_var if np.isfinite(best_var) else 1.0):
+                best, best_var = (d, D), v
+    return best
+
+
+def fit_candidates(y: np.ndarray, s: int = 12, grid=ORDER_GRID) -> list[dict]:
+    """Every grid candidate fitted on the series' chosen differencing."""
+    y = np.asarray(y, dtype=float)
+    d, D = choose_differencing(y, s)
+    w = _apply(diff_poly(d, D, s), y)
+    n = len(w)
+    # a mean (drift after one difference) is estimated when the series is differenced at most once
+    z = np.ones((n, 1)) if d + D <= 1 else np.zeros((n, 0))
+    rows = []
+    for p, q, P, Q in grid:
+        order = SarimaOrder(p=p, d=d, q=q, P=P, D=D, s=s, Q=Q)
+        k = z.shape[1] + p + q + P + Q + 1
+        base = {"p": p, "d": d, "q": q, "seasonal_p": P, "seasonal_d": D, "seasonal_q": Q, "season_length": s, "n_obs": n}
+        if n <= k + 1:
+            rows.append({**base, "status": "underdetermined"})
+            continue
+        params, e = css_fit(w, z, order, max_iter=50)
+        sse = float(e @ e)
+        if not (np.isfinite(sse) and sse > 0 and np.all(np.isfinite(params))):
+            rows.append({**base, "status": "fit_failed"})
+            continue
+        sigma2 = sse / n
+        ll = -0.5 * n * (math.log(2 * math.pi * sigma2) + 1)
+        rows.append(
+            {
+                **base,
+                "sigma2": sigma2,
+                "log_likelihood": ll,
+                "aic": -2 * ll + 2 * k,
+                "bic": -2 * ll + k * math.log(n),
+                "coefficients": [float(c) for c in params],
+                "status": "ok",
+            }
+        )
+    return rows
+
+
+def search_orders(series: DataFrame, keys: Sequence[str], period: str, value: str, s: int = 12) -> DataFrame:
+    """Every candidate fit per series: (keys, p, d, q, seasonal_p, seasonal_d, seasonal_q,
+    season_length, n_obs, sigma2, log_likelihood, aic, bic, coefficients, status)."""
+    keys = list(keys)
+    ship_package(series.sparkSession)
+    data = series.select(*keys, period, F.col(value).cast("double").alias(value))
+    if not keys:
+        data = data.withColumn("_series", F.lit(0))
+    group = keys or ["_series"]
+    key_fields = [f for f in data.schema.fields if f.name in group]
+    schema = StructType([*key_fields, *CANDIDATE_FIELDS])
+    names = [f.name for f in schema.fields]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(period)
+        out = pd.DataFrame(fit_candidates(pdf[value].to_numpy(dtype=float), s))
+        for c in group:
+            out[c] = pdf[c].iloc[0]
+        for c in names:
+            if c not in out.columns:
+                out[c] = None
+        return out[names]
+
+    out = spread_groups(data, group).groupBy(*group).applyInPandas(run, schema)
+    return out.drop("_series") if not keys else out
+
+
+def best_orders(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lowest-AIC fitted candidate of each series (ties: fewer parameters, then grid order)."""
+    keys = list(keys)
+    ok = candidates.where(F.col("status") == "ok")
+    cols = [f.name for f in CANDIDATE_FIELDS]
+    size = F.col("p") + F.col("q") + F.col("seasonal_p") + F.col("seasonal_q")
+    rank = F.struct(F.col("aic"), size, F.col("p"), F.col("q"), F.col("seasonal_p"), F.col("seasonal_q"))
+    if not keys:
+        return ok.agg(F.min_by(F.struct(*cols), rank).alias("_b")).select("_b.*")
+    return ok.groupBy(*keys).agg(F.min_by(F.struct(*cols), rank).alias("_b")).select(*keys, "_b.*")

@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 from salescope.operators import metrics
 from salescope.operators.booster import BoosterParams, boost, boost_many
 from salescope.operators.folds import expanding_folds
-from salescope.session import ship_package
+from salescope.session import ship_package, spread_groups
 
 # Hyperparameters of the reference boosted-tree backtest: absolute error, 3,500 trees, rate 0.03,
 # depth 19, seed 42.
@@ -40,18 +40,6 @@ EARLY_STOPPING_GBT = BoosterParams(
 )
 
 
-def spread_groups(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Lay fit groups out over enough partitions that every core gets work.
-
-    Each group is expensive and the rows are few, so adaptive execution would otherwise coalesce the
-    whole shuffle into one task and run the fits one after another. A range partitioning with an
-    explicit count is kept as is, gives low-cardinality keys (folds) one partition each, and already
-    satisfies the grouping, so no further shuffle is added.
-    """
-    parts = max(8, 2 * df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartitionByRange(parts, *group_cols)
-
-
 def _params_from(pdf: pd.DataFrame, base: BoosterParams) -> BoosterParams:
     """Per-group hyperparameters when the group carries configuration columns."""
     if "cfg_loss" not in pdf.columns:

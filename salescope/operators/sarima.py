@@ -26,6 +26,7 @@ class SarimaOrder:
     P: int = 2
     D: int = 1
     s: int = 12
+    Q: int = 0
 
 
 def diff_poly(d: int, D: int, s: int) -> np.ndarray:
@@ -59,47 +60,49 @@ def _ar_poly(phi: np.ndarray, Phi: np.ndarray, s: int) -> np.ndarray:
     return np.convolve(a, seas)
 
 
+def _ma_poly(theta: np.ndarray, Theta: np.ndarray, s: int) -> np.ndarray:
+    m = np.concatenate(([1.0], theta))
+    seas = np.zeros(s * len(Theta) + 1)
+    seas[0] = 1.0
+    for i, c in enumerate(Theta):
+        seas[s * (i + 1)] = c
+    return np.convolve(m, seas)
+
+
+def _split(theta_vec: np.ndarray, nb: int, o: SarimaOrder):
+    """(b, phi, theta, Phi, Theta) from the parameter vector."""
+    i = nb
+    phi = theta_vec[i : i + o.p]
+    i += o.p
+    ma = theta_vec[i : i + o.q]
+    i += o.q
+    Phi = theta_vec[i : i + o.P]
+    i += o.P
+    return theta_vec[:nb], phi, ma, Phi, theta_vec[i : i + o.Q]
+
+
 def _residuals(theta_vec: np.ndarray, w: np.ndarray, z: np.ndarray, o: SarimaOrder) -> np.ndarray:
-    nb = z.shape[1]
-    b = theta_vec[:nb]
-    phi = theta_vec[nb : nb + o.p]
-    ma = theta_vec[nb + o.p : nb + o.p + o.q]
-    Phi = theta_vec[nb + o.p + o.q :]
+    b, phi, ma, Phi, Theta = _split(theta_vec, z.shape[1], o)
     v = w - z @ b
-    a = _ar_poly(phi, Phi, o.s)
-    filt = np.convolve(v, a)[: len(v)]
+    filt = np.convolve(v, _ar_poly(phi, Phi, o.s))[: len(v)]
+    m = _ma_poly(ma, Theta, o.s)
+    lags = [(j, c) for j, c in enumerate(m) if j and c]
     e = np.zeros(len(v))
     for t in range(len(v)):
         acc = filt[t]
-        for j, m in enumerate(ma, start=1):
-            if t - j >= 0:
-                acc -= m * e[t - j]
+        for j, c in lags:
+            if t >= j:
+                acc -= c * e[t - j]
         e[t] = acc
     return e
 
 
-def fit_forecast(
-    y: np.ndarray, X: np.ndarray, X_future: np.ndarray, order: SarimaOrder = SarimaOrder(), max_iter: int = 100
-) -> tuple[str, np.ndarray | None]:
-    """Fit on (y, X) and forecast len(X_future) steps. Returns (status, forecasts or None)."""
-    y = np.asarray(y, dtype=float)
-    X = np.asarray(X, dtype=float).reshape(len(y), -1)
-    X_future = np.asarray(X_future, dtype=float).reshape(-1, X.shape[1])
-    poly = diff_poly(order.d, order.D, order.s)
-    k = len(poly) - 1
-    if len(y) <= k:
-        return "too_short_to_difference", None
-    w = _apply(poly, y)
-    Xall = np.vstack([X, X_future])
-    Zall = _apply(poly, Xall)
-    scale = np.abs(Zall).max(axis=0)
-    keep = scale > 1e-9 * max(1.0, float(np.abs(Xall).max()))
-    Zall = Zall[:, keep] / scale[keep]
-    z, z_future = Zall[: len(w)], Zall[len(w) :]
-    n_arma = order.p + order.q + order.P
-    n_params = z.shape[1] + n_arma
-    if len(w) <= n_params:
-        return "underdetermined", None
+def css_fit(w: np.ndarray, z: np.ndarray, order: SarimaOrder, max_iter: int = 100) -> tuple[np.ndarray, np.ndarray]:
+    """Conditional-sum-of-squares estimates (Levenberg-Marquardt from a least-squares start).
+
+    Returns (parameters [b, phi, theta, Phi, Theta], residuals).
+    """
+    n_arma = order.p + order.q + order.P + order.Q
     beta0 = np.linalg.lstsq(z, w, rcond=None)[0] if z.shape[1] else np.zeros(0)
     params = np.concatenate([beta0, np.zeros(n_arma)])
     lam = 1e-3
@@ -114,6 +117,7 @@ def fit_forecast(
             J[:, i] = (_residuals(shifted, w, z, order) - e) / step
         JTJ, JTe = J.T @ J, J.T @ e
         improved = False
+        delta = np.zeros_like(params)
         for _ in range(20):
             try:
                 delta = np.linalg.solve(JTJ + lam * np.diag(np.diag(JTJ) + 1e-12), -JTe)
@@ -131,14 +135,37 @@ def fit_forecast(
             lam *= 10
         if not improved or np.max(np.abs(delta)) < 1e-10:
             break
+    return params, e
+
+
+def fit_forecast(
+    y: np.ndarray, X: np.ndarray, X_future: np.ndarray, order: SarimaOrder = SarimaOrder(), max_iter: int = 100
+) -> tuple[str, np.ndarray | None]:
+    """Fit on (y, X) and forecast len(X_future) steps. Returns (status, forecasts or None)."""
+    y = np.asarray(y, dtype=float)
+    X = np.asarray(X, dtype=float).reshape(len(y), -1)
+    X_future = np.asarray(X_future, dtype=float).reshape(-1, X.shape[1])
+    poly = diff_poly(order.d, order.D, order.s)
+    k = len(poly) - 1
+    if len(y) <= k:
+        return "too_short_to_difference", None
+    w = _apply(poly, y)
+    Xall = np.vstack([X, X_future])
+    Zall = _apply(poly, Xall)
+    scale = np.abs(Zall).max(axis=0)
+    keep = scale > 1e-9 * max(1.0, float(np.abs(Xall).max()))
+    Zall = Zall[:, keep] / scale[keep]
+    z, z_future = Zall[: len(w)], Zall[len(w) :]
+    n_arma = order.p + order.q + order.P + order.Q
+    n_params = z.shape[1] + n_arma
+    if len(w) <= n_params:
+        return "underdetermined", None
+    params, e = css_fit(w, z, order)
     if not np.all(np.isfinite(params)):
         return "fit_failed", None
-    nb = z.shape[1]
-    b = params[:nb]
-    phi = params[nb : nb + order.p]
-    ma = params[nb + order.p : nb + order.p + order.q]
-    Phi = params[nb + order.p + order.q :]
+    b, phi, ma, Phi, Theta = _split(params, z.shape[1], order)
     a = _ar_poly(phi, Phi, order.s)
+    mpoly = _ma_poly(ma, Theta, order.s)
     v = list(w - z @ b)
     shocks = list(e)
     hist = list(y)
@@ -149,9 +176,9 @@ def fit_forecast(
         for j in range(1, len(a)):
             if t - j >= 0:
                 vt -= a[j] * v[t - j]
-        for j, m in enumerate(ma, start=1):
-            if t - j >= 0 and t - j < len(shocks):
-                vt += m * shocks[t - j]
+        for j in range(1, len(mpoly)):
+            if 0 <= t - j < len(shocks):
+                vt += mpoly[j] * shocks[t - j]
         v.append(vt)
         wt = float(z_future[h] @ b) + vt
         yt = wt - sum(poly[j] * hist[len(hist) - j] for j in range(1, len(poly)))

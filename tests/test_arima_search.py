@@ -1,0 +1,41 @@
+import numpy as np
+
+from salescope.operators.arima_search import best_orders, choose_differencing, fit_candidates, search_orders
+
+
+def _ar1_seasonal(n=240, phi=0.7, seed=0):
+    rng = np.random.default_rng(seed)
+    x = np.zeros(n)
+    for t in range(1, n):
+        x[t] = phi * x[t - 1] + rng.normal()
+    return 50 + x + 5 * np.sin(2 * np.pi * np.arange(n) / 12)
+
+
+def test_random_walk_is_differenced_once():
+    y = np.cumsum(np.random.default_rng(1).normal(size=200))
+    d, D = choose_differencing(y)
+    assert d == 1
+
+
+def test_search_recovers_an_ar_coefficient():
+    y = _ar1_seasonal()
+    rows = [r for r in fit_candidates(y) if r["status"] == "ok"]
+    assert rows
+    ar1 = [r for r in rows if (r["p"], r["q"], r["seasonal_p"], r["seasonal_q"]) == (1, 0, 0, 0)]
+    if ar1 and ar1[0]["d"] == 0 and ar1[0]["seasonal_d"] == 0:
+        assert abs(ar1[0]["coefficients"][1] - 0.7) < 0.15
+    best = min(rows, key=lambda r: r["aic"])
+    assert best["p"] + best["q"] + best["seasonal_p"] + best["seasonal_q"] >= 1
+
+
+def test_keyed_search_picks_one_order_per_series(spark):
+    import datetime as dt
+
+    rows = []
+    for k, seed in (("a", 0), ("b", 1)):
+        y = _ar1_seasonal(96, seed=seed)
+        rows += [(k, dt.date(2000 + i // 12, i % 12 + 1, 1), float(v)) for i, v in enumerate(y)]
+    df = spark.createDataFrame(rows, "k string, period date, y double")
+    best = best_orders(search_orders(df, ["k"], "period", "y"), ["k"]).collect()
+    assert sorted(r.k for r in best) == ["a", "b"]
+    assert all(r.status == "ok" and np.isfinite(r.aic) for r in best)
