@@ -6,12 +6,10 @@ from salescope.functions.numeric import (
     is_missing,
     money_sum,
     t_test_p_from_r,
-    clean_zero,
 )
 
 __all__ = [
     "beta_upper_f_p",
-    "clean_zero",
     "is_missing",
     "money_sum",
     "month_cos",

@@ -31,11 +31,6 @@ def is_missing(c: str | Column, dtype: DataType) -> Column:
     return c.isNull()
 
 
-def clean_zero(c: Column) -> Column:
-    """Turn -0.0 into 0.0."""
-    return c + F.lit(0.0)
-
-
 def _reg_beta(x: Column, a: Column, b: Column) -> Column:
     return F.call_function(
         "try_reflect",

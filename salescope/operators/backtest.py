@@ -22,7 +22,7 @@ from salescope.operators.booster import BoosterParams, boost, boost_many
 from salescope.operators.folds import expanding_folds
 from salescope.session import ship_package, spread_groups
 
-# Hyperparameters of the reference boosted-tree backtest: absolute error, 3,500 trees, rate 0.03,
+# Hyperparameters of the standard boosted-tree backtest: absolute error, 3,500 trees, rate 0.03,
 # depth 19, seed 42.
 REFERENCE_GBT = BoosterParams(loss="absolute", n_estimators=3500, learning_rate=0.03, max_depth=19, seed=42)
 # The early-stopping experiment: squared error, rate 0.05, at most 12 leaves, up to 2,000 rounds,
