@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators.features import feature_table as build_feature_table
-from salescope.operators.ordering import global_position
+from salescope.operators.ordering import day_id_positions
 from salescope.operators.series import (
     counted_lines,
     last_periods,
@@ -199,7 +199,7 @@ SELECT row_number() OVER (ORDER BY order_day, row_id)::BIGINT AS pos, row_id, or
 def lines_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Valid-dated order lines in chronological order, numbered by (day, row_id)."""
     counted = counted_lines(read_order_lines(spark, folder)).select("row_id", "order_day", "sales")
-    return global_position(counted, "order_day", ["row_id"]).select("pos", "row_id", "order_day", "sales")
+    return day_id_positions(counted, "order_day", "row_id").select("pos", "row_id", "order_day", "sales")
 
 
 CHAIRS_BOOKCASES_LINES_SQL = """SELECT * FROM order_lines WHERE sub_category IN ('Chairs', 'Bookcases')"""
