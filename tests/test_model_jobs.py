@@ -1,0 +1,54 @@
+"""The model jobs on the small tables: fold sizes, score consistency and held-out accuracy."""
+
+import math
+
+import pytest
+
+from salescope.plans import forecasting as fc
+
+
+@pytest.fixture(scope="module")
+def job(spark, sf_small):
+    return fc.forecast_job(spark, sf_small).toPandas()
+
+
+def test_forecast_job_scores_match_its_rows(job):
+    y, p = job["actual_sales"], job["predicted_sales"]
+    assert len(job) > 0 and p.map(math.isfinite).all()
+    assert job["mae"].iloc[0] == pytest.approx((y - p).abs().mean())
+    assert job["rmse"].iloc[0] == pytest.approx(math.sqrt(((y - p) ** 2).mean()))
+    nz = y != 0
+    assert job["mape"].iloc[0] == pytest.approx(100 * ((y - p)[nz] / y[nz]).abs().mean())
+
+
+def test_model_beats_the_training_median_held_out(spark, sf_small, job):
+    base = fc.baseline_predictor_scores(spark, sf_small).toPandas()
+    median_mae = base[(base.fold == 6) & (base.predictor == "training_median")]["mae"].iloc[0]
+    assert job["mae"].iloc[0] < median_mae
+
+
+def test_validation_curve_ends_at_the_last_fold_mae(spark, sf_small, job):
+    curve = fc.validation_curve(spark, sf_small).toPandas().sort_values("iteration")
+    assert list(curve["iteration"]) == list(range(1, 3501))
+    assert (curve["loss"] >= 0).all()
+    assert curve["loss"].iloc[-1] == pytest.approx(job["mae"].iloc[0], rel=1e-12)
+
+
+def test_training_script_backtest_is_consistent(spark, sf_small):
+    df = fc.training_script_backtest(spark, sf_small).toPandas().sort_values("fold")
+    n = int(df["n_train"].iloc[-1] + df["n_test"].iloc[-1])
+    t = n // 7
+    assert list(df["fold"]) == [1, 2, 3, 4, 5, 6]
+    assert list(df["n_train"]) == [n - (7 - f) * t for f in range(1, 7)]
+    assert (df["n_test"] == t).all()
+    assert df["mean_rmse"].iloc[0] == pytest.approx(df["rmse"].mean())
+
+
+def test_keyed_backtest_statuses(spark, sf_small):
+    df = fc.keyed_backtest(spark, sf_small).toPandas()
+    ok = df[df.status == "ok"]
+    assert set(df.status) <= {"ok", "too_short"}
+    assert (ok.groupby("state").size() == 6).all()
+    short = df[df.status == "too_short"]
+    assert short["fold"].isna().all() and short["mae"].isna().all()
+    assert ok[["mae", "rmse"]].notna().all().all()
