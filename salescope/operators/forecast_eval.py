@@ -109,3 +109,19 @@ def issued_late(forecasts: DataFrame) -> DataFrame:
     return f.where(late_us > 0).select(
         "forecast_id", "run_id", "model", "state", "period", "made_at", F.floor(late_us / F.lit(day_us)).cast("int").alias("days_late")
     )
+
+
+def horizon_bias(errors: DataFrame) -> DataFrame:
+    """Per model and horizon: mean signed error (predicted minus actual), mean percentage bias over
+    non-zero actuals and the share of forecasts above the actual; forecasts without a prediction
+    are left out."""
+    has = F.col("predicted").isNotNull()
+    signed = F.col("predicted") - F.col("actual")
+    return errors.groupBy("model", "horizon").agg(
+        F.count_if(has).cast("bigint").alias("n"),
+        F.avg(F.when(has, signed)).alias("mean_error"),
+        (F.lit(100.0) * F.avg(F.when(has & (F.col("actual") != 0), F.try_divide(signed, F.abs(F.col("actual")))))).alias(
+            "mean_pct_error"
+        ),
+        F.avg(F.when(has, F.when(signed > 0, 1.0).otherwise(0.0))).alias("share_over"),
+    )

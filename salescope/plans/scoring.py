@@ -123,3 +123,15 @@ FROM f WHERE epoch_us(made_at) > epoch_us((period + 1)::TIMESTAMP)"""
 def forecasts_issued_late(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts issued after the month they forecast had ended."""
     return fe.issued_late(read_forecasts(spark, folder))
+
+
+FORECAST_BIAS_BY_MODEL_SQL = f"""SELECT model, horizon, count(predicted)::BIGINT AS n,
+  avg(predicted - actual) AS mean_error,
+  100.0 * avg(CASE WHEN actual <> 0 THEN (predicted - actual) / abs(actual) END) AS mean_pct_error,
+  avg(CASE WHEN predicted IS NULL THEN NULL WHEN predicted - actual > 0 THEN 1.0 ELSE 0.0 END) AS share_over
+FROM ({FORECAST_ERRORS_SQL}) GROUP BY model, horizon"""
+
+
+def forecast_bias_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Systematic over- or under-forecasting of each model by horizon, which absolute errors hide."""
+    return fe.horizon_bias(_errors(spark, folder))
