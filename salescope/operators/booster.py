@@ -137,32 +137,32 @@ class _Grower:
             start_pos = seg_start[node_pos]
             split = np.zeros(K, dtype=bool)
             bf = np.zeros(K, dtype=np.int64)
-            cut = np.zeros(K, dtype=np.int64)
             thr = np.zeros(K)
             if depth < p.max_depth and na > 1:
                 cz = np.zeros((F, na + 1))
                 np.cumsum(g[S], axis=1, out=cz[:, 1:])
                 GL = cz[:, 1:] - cz[:, start_pos]
                 HL = (np.arange(na) - start_pos + 1).astype(float)
-                Gt = (cz[0, seg_start + seg_count] - cz[0, seg_start])[node_pos]
+                Gk = cz[0, seg_start + seg_count] - cz[0, seg_start]
+                Gt = Gk[node_pos]
                 Ht = seg_count[node_pos].astype(float)
                 GR, HR = Gt - GL, Ht - HL
-                gain = GL * GL / (HL + lam) + GR * GR / (HR + lam) - Gt * Gt / (Ht + lam)
-                BS = self.bins_T[frows, S]
-                ok = np.zeros((F, na), dtype=bool)
-                ok[:, :-1] = BS[:, :-1] != BS[:, 1:]
-                ok &= (HL >= mc) & (HR >= mc)
-                flat = np.where(ok, gain, -np.inf).T.ravel()
-                starts = seg_start * F
-                best = np.maximum.reduceat(flat, starts)
-                marks = np.where(flat == np.repeat(best, seg_count * F), np.arange(na * F), na * F)
-                first = np.minimum.reduceat(marks, starts)
+                # the parent term G^2/(H+l) is constant per node: it is subtracted after the search
+                score = GL * GL / (HL + lam) + GR * GR / (HR + lam)
+                XS = self.Xt_T[frows, S]
+                differs = np.zeros((F, na), dtype=bool)
+                differs[:, :-1] = XS[:, :-1] != XS[:, 1:]
+                score[~(differs & ((HL >= mc) & (HR >= mc)))] = -np.inf
+                per_feature = np.maximum.reduceat(score, seg_start, axis=1)
+                bf = np.argmax(per_feature, axis=0)
+                best = per_feature[bf, np.arange(K)] - Gk * Gk / (seg_count + lam)
+                on_best = score[bf[node_pos], np.arange(na)]
+                marks = np.where(on_best == np.repeat(per_feature[bf, np.arange(K)], seg_count), np.arange(na), na)
+                bi = np.minimum.reduceat(marks, seg_start)
                 split = best > GAIN_EPS
-                bi, bf = first // F, first % F
                 bi, bf = np.where(split, bi, 0), np.where(split, bf, 0)
-                cut = BS[bf, bi]
                 nxt = np.minimum(bi + 1, na - 1)
-                thr = (self.Xt_T[bf, S[bf, bi]] + self.Xt_T[bf, S[bf, nxt]]) / 2.0
+                thr = (XS[bf, bi] + XS[bf, nxt]) / 2.0
             stop = ~split
             leaf_map = np.full(K, -1)
             leaf_map[stop] = n_leaves + np.arange(int(stop.sum()))
@@ -186,7 +186,7 @@ class _Grower:
             parent = rank[node_pos[keep]]
             go_left = np.zeros(n, dtype=bool)
             r0 = S2[0]
-            go_left[r0] = self.bt[r0, bf[node_pos[keep]]] <= cut[node_pos[keep]]
+            go_left[r0] = self.Xt_T[bf[node_pos[keep]], r0] <= thr[node_pos[keep]]
             isL = go_left[S2]
             R = int(split.sum())
             nL = np.bincount(parent[isL[0]], minlength=R)
