@@ -9,10 +9,11 @@ series' monthly rows, so it is small however large the order-line table is. The
 - depth-wise growth up to ``max_depth`` or best-first growth up to ``max_leaves``;
 - an evaluation set scored after every round, with optional early stopping.
 
-Splits use the second-order gain GL^2/(HL+l) + GR^2/(HR+l) - G^2/(H+l) on feature bins. Each
-feature gets one bin per distinct training value (exact splits) unless it has more than
-``max_bins`` values, in which case quantile bins are used. With sign gradients a tree depends
-only on the sign pattern, so tree structures are cached by that pattern.
+Splits use the second-order gain GL^2/(HL+l) + GR^2/(HR+l) - G^2/(H+l). Depth-wise growth is
+exact: every split between two neighbouring distinct training values of a node is considered and
+the threshold is their midpoint. Best-first growth works on feature bins (one per distinct training
+value, or quantile bins beyond ``max_bins`` values). With sign gradients a tree depends only on
+the sign pattern, so tree structures are cached by that pattern.
 """
 
 from __future__ import annotations
