@@ -11,18 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions import month_end
 from salescope.functions.numeric import MONEY
 from salescope.operators import metrics
-from salescope.operators.series import counted_lines
+from salescope.operators.series import monthly_groups
 from salescope.session import bounded_broadcast
 
 
 def monthly_actuals(lines: DataFrame) -> DataFrame:
     """(state, month_end, actual): per-state monthly sales and the all-states total with state NULL."""
-    counted = counted_lines(lines)
-    per_state = counted.groupBy("state", month_end("order_day").alias("month_end")).agg(
-        F.coalesce(F.sum(F.col("sales").cast(MONEY)), F.lit(0).cast(MONEY)).alias("_s")
+    per_state = monthly_groups(
+        lines, ["state"], F.coalesce(F.sum(F.col("sales").cast(MONEY)), F.lit(0).cast(MONEY)).alias("_s")
     )
     total = per_state.groupBy("month_end").agg(F.sum("_s").alias("_s")).select(
         F.lit(None).cast("string").alias("state"), "month_end", "_s"

@@ -23,6 +23,24 @@ def counted_lines(lines: DataFrame, date_col: str = "order_date", day_col: str =
     return lines.withColumn(day_col, parse_mdy(F.col(date_col))).where(F.col(day_col).isNotNull())
 
 
+def monthly_groups(
+    lines: DataFrame, keys: Sequence[str], *aggs, date_col: str = "order_date", out: str = "month_end", extra=()
+) -> DataFrame:
+    """Aggregate valid-dated lines per series, month (labelled by month end) and ``extra`` columns.
+
+    Lines with an invalid date fall into a NULL month group that is dropped after the aggregate,
+    through a flag computed from the grouping expression itself: the date is parsed once per line
+    (a row filter before the aggregate would be evaluated in addition to the grouping key).
+    """
+    month = month_end(parse_mdy(F.col(date_col)))
+    return (
+        lines.groupBy(*keys, month.alias(out), *extra)
+        .agg(*aggs, F.max(month.isNotNull()).alias("_valid_month"))
+        .where(F.col("_valid_month"))
+        .drop("_valid_month")
+    )
+
+
 def series_window(keys: Sequence[str], order: str) -> Window:
     w = Window.partitionBy(*keys) if keys else Window.partitionBy()
     return w.orderBy(order)
@@ -38,10 +56,14 @@ def monthly_sum(
 ) -> DataFrame:
     """Sum ``value`` per series and calendar month (labelled by month end); NULL values count as 0.
 
-    With ``fill_gaps`` every month between a series' first and last month appears, empty ones as 0.
+    Takes order lines (dates parsed here, invalid ones left out) or lines already carrying the
+    parsed ``day_col``. With ``fill_gaps`` every month between a series' first and last month appears, empty ones as 0.
     """
     keys = list(keys)
-    sums = counted.groupBy(*keys, month_end(F.col(day_col)).alias(out)).agg(money_sum(value).alias(value))
+    if day_col in counted.columns:
+        sums = counted.groupBy(*keys, month_end(F.col(day_col)).alias(out)).agg(money_sum(value).alias(value))
+    else:
+        sums = monthly_groups(counted, keys, money_sum(value).alias(value), out=out)
     if not fill_gaps:
         return sums
     return fill_calendar(sums, keys, out, [value])

@@ -11,7 +11,7 @@ from salescope.sources.csv_ingest import parse_lines, read_accepted, read_quaran
 
 def _ingest(spark: SparkSession, folder: str) -> str:
     path = f"{run_folder(spark, 'csv_ingest')}/order_lines_ingest"
-    write_ingest(parse_lines(read_order_csv_lines(spark, folder)), path)
+    write_ingest(parse_lines(read_order_csv_lines(spark, folder), keep_skipped=False), path)
     return path
 
 

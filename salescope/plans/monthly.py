@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.functions import money_sum, month_end
+from salescope.functions import money_sum
 from salescope.operators.features import feature_table as build_feature_table
 from salescope.operators.ordering import day_id_positions
 from salescope.operators.series import (
     counted_lines,
     last_periods,
+    monthly_groups,
     monthly_sum,
     rolling_mean,
     series_minimum,
@@ -89,7 +90,7 @@ SELECT cal.month_end, coalesce(sums.sales, 0.0) AS sales FROM cal LEFT JOIN sums
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Total sales per calendar month, interior empty months as 0."""
-    return monthly_sum(counted_lines(read_order_lines(spark, folder)))
+    return monthly_sum(read_order_lines(spark, folder))
 
 
 MONTHLY_SALES_BY_STATE_SQL = f"""WITH {COUNTED_LINES_SQL.strip()},
@@ -101,7 +102,7 @@ SELECT cal.state, cal.month_end, coalesce(sums.sales, 0.0) AS sales FROM cal LEF
 
 
 def _state_series(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_sum(counted_lines(read_order_lines(spark, folder)), keys=["state"])
+    return monthly_sum(read_order_lines(spark, folder), keys=["state"])
 
 
 def monthly_sales_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,17 +118,21 @@ FROM valid WHERE sub_category IS NOT NULL GROUP BY 1, 2, 3"""
 
 def monthly_category_quantity_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Quantity and sales per state, month and sub-category; observed combinations only."""
-    counted = counted_lines(read_order_lines(spark, folder)).where(F.col("sub_category").isNotNull())
-    return counted.groupBy("state", month_end("order_day").alias("month_end"), "sub_category").agg(
+    lines = read_order_lines(spark, folder).where(F.col("sub_category").isNotNull())
+    out = monthly_groups(
+        lines,
+        ["state"],
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
         money_sum("sales").alias("sales"),
+        extra=["sub_category"],
     )
+    return out.select("state", "month_end", "sub_category", "quantity", "sales")
 
 
 def explored_series(spark: SparkSession, folder: str, categories=EXPLORED_CATEGORIES) -> DataFrame:
     """Monthly sales of the chosen sub-categories, interior empty months as 0."""
     lines = read_order_lines(spark, folder).where(F.col("sub_category").isin(list(categories)))
-    return monthly_sum(counted_lines(lines))
+    return monthly_sum(lines)
 
 
 CHAIRS_BOOKCASES_MONTHLY_SALES_SQL = MONTHLY_SALES_SQL.replace(

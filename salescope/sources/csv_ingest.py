@@ -76,10 +76,17 @@ def _unquote(f: Column) -> Column:
     return F.when(value.isin(list(MISSING_TOKENS)), F.lit(None).cast("string")).otherwise(value)
 
 
-def parse_lines(raw: DataFrame) -> DataFrame:
-    """Every raw line with ``outcome`` ('blank', 'header', 'accepted', 'rejected'), ``reason`` and the
-    typed fields (NULL unless accepted)."""
+def parse_lines(raw: DataFrame, keep_skipped: bool = True) -> DataFrame:
+    """Raw lines with ``outcome`` ('blank', 'header', 'accepted', 'rejected'), ``reason`` and the
+    typed fields (NULL unless accepted).
+
+    With ``keep_skipped=False`` blank and header lines are dropped first, by cheap tests on the
+    decoded text, so nothing downstream has to filter on the computed outcome (a filter there would
+    be pushed below the parse and repeat it).
+    """
     text = F.decode(F.col("line"), "ISO-8859-1")
+    if not keep_skipped:
+        raw = raw.where((F.length(F.trim(text)) > 0) & (text != HEADER))
     fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1), _unquote)
     parsed = raw.select("file_name", "line_no", "line", text.alias("_text"), fields.alias("_f"))
     field = {name: F.col("_f")[i] for i, (name, _) in enumerate(FIELDS)}
@@ -131,8 +138,9 @@ def parse_lines(raw: DataFrame) -> DataFrame:
 
 
 def write_ingest(parsed: DataFrame, path: str) -> None:
-    """Write accepted rows and rejected lines as one table partitioned by outcome (replacing it)."""
-    parsed.where(F.col("outcome").isin("accepted", "rejected")).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    """Write accepted rows and rejected lines (from ``parse_lines(raw, keep_skipped=False)``) as one
+    table partitioned by outcome, replacing it."""
+    parsed.write.mode("overwrite").partitionBy("outcome").parquet(path)
 
 
 def read_accepted(spark: SparkSession, path: str) -> DataFrame:

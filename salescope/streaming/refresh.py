@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
-from salescope.functions import month_end
 from salescope.functions.numeric import MONEY
 from salescope.operators.features import category_column, temporal_features
-from salescope.operators.series import counted_lines
+from salescope.operators.series import monthly_groups
 from salescope.sources.schemas import FEATURE_CATEGORIES
 from salescope.streaming.versioned import latest_version, read_version, write_version
 
@@ -50,12 +49,16 @@ def progress(spark: SparkSession, store: str) -> tuple[int, dt.datetime | None]:
 
 
 def batch_aggregates(lines: DataFrame) -> DataFrame:
-    counted = counted_lines(lines)
-    return counted.groupBy(month_end("order_day").alias("order_date"), "sub_category").agg(
+    out = monthly_groups(
+        lines,
+        [],
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
         F.coalesce(F.sum(F.col("sales").cast(MONEY)), F.lit(0).cast(MONEY)).alias("sales"),
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
+        out="order_date",
+        extra=["sub_category"],
     )
+    return out.select("order_date", "sub_category", "quantity", "sales", "n_lines")
 
 
 def refresh(spark: SparkSession, lines: DataFrame, store: str, loaded_until: dt.datetime | None = None) -> int:
