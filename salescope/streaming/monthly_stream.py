@@ -1,7 +1,8 @@
 """Monthly sales and quantity per state, month and sub-category, maintained from a stream of lines.
 
-The stream reads order-line files as they land. Valid-dated lines are aggregated by (state, month
-end, sub-category) with no watermark: a line loaded months after its order date still updates its
+The stream reads order-line files as they land. Lines are aggregated by (state, month end,
+sub-category) with no watermark, and the group of lines without a valid date is dropped after the
+aggregate: a line loaded months after its order date still updates its
 month. The state store holds one row per group, so it is bounded by states x months x categories,
 not by lines. Each micro-batch emits the groups it changed (update mode) and ``foreachBatch``
 upserts them into a versioned table keyed by batch id, so a replayed batch rewrites the same
@@ -15,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
-from salescope.functions import month_end
 from salescope.functions.numeric import MONEY
-from salescope.operators.series import counted_lines
+from salescope.operators.series import monthly_groups
 from salescope.sources import ORDER_LINES_SCHEMA
 from salescope.streaming.versioned import read_latest, write_version
 
@@ -36,12 +36,15 @@ RESULT_SCHEMA = StructType(
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
     """The aggregate itself; works on a batch or a streaming frame (NULL sub-category is a group)."""
-    counted = counted_lines(lines)
-    return counted.groupBy("state", month_end("order_day").alias("month_end"), "sub_category").agg(
+    out = monthly_groups(
+        lines,
+        ["state"],
         F.coalesce(F.sum(F.col("sales").cast(MONEY)), F.lit(0).cast(MONEY)).cast("double").alias("sales"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
+        extra=["sub_category"],
     )
+    return out.select(*RESULT_SCHEMA.fieldNames())
 
 
 def _upsert(table: str):
