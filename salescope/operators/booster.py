@@ -138,6 +138,7 @@ class _Grower:
             start_pos = seg_start[node_pos]
             split = np.zeros(K, dtype=bool)
             bf = np.zeros(K, dtype=np.int64)
+            bi = np.zeros(K, dtype=np.int64)
             thr = np.zeros(K)
             if depth < p.max_depth and na > 1:
                 cz = np.zeros((F, na + 1))
@@ -185,9 +186,11 @@ class _Grower:
             keep = ~fin
             S2 = S[:, keep]
             parent = rank[node_pos[keep]]
+            # training rows go left by their position in the chosen feature's order, which is exactly
+            # the partition the gain was computed for
+            chosen = S[bf[node_pos], np.arange(na)]
             go_left = np.zeros(n, dtype=bool)
-            r0 = S2[0]
-            go_left[r0] = self.Xt_T[bf[node_pos[keep]], r0] <= thr[node_pos[keep]]
+            go_left[chosen[keep & (np.arange(na) <= bi[node_pos])]] = True
             isL = go_left[S2]
             R = int(split.sum())
             nL = np.bincount(parent[isL[0]], minlength=R)
