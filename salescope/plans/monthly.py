@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.functions import money_sum
+from salescope.functions import money_sum, month_end, parse_mdy
 from salescope.operators.features import feature_table as build_feature_table
 from salescope.operators.ordering import day_id_positions
 from salescope.operators.series import (
@@ -212,3 +212,44 @@ CHAIRS_BOOKCASES_LINES_SQL = """SELECT * FROM order_lines WHERE sub_category IN
 def chairs_bookcases_lines(spark: SparkSession, folder: str, categories=EXPLORED_CATEGORIES) -> DataFrame:
     """Order lines of the chosen sub-categories, all columns unchanged."""
     return read_order_lines(spark, folder).where(F.col("sub_category").isin(list(categories)))
+
+
+LATE_LINE_RESTATEMENT_SQL = f"""WITH {COUNTED_LINES_SQL.strip()},
+m AS (SELECT *, last_day(order_day) AS month_end,
+        epoch_us(loaded_at) >= epoch_us(((last_day(order_day) + 1) + INTERVAL 1 MONTH)::TIMESTAMP) AS late
+      FROM valid),
+a AS (SELECT month_end, count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE late)::BIGINT AS n_late_lines,
+        coalesce(sum(CASE WHEN NOT late THEN sales::DECIMAL(38,4) END), 0)::DOUBLE AS sales_at_close,
+        coalesce(sum(sales::DECIMAL(38,4)), 0)::DOUBLE AS final_sales
+      FROM m GROUP BY month_end)
+SELECT *, final_sales - sales_at_close AS restated,
+  CASE WHEN sales_at_close <> 0 THEN 100.0 * (final_sales - sales_at_close) / sales_at_close END AS restated_pct
+FROM a"""
+
+
+def late_line_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each month's sales change after the month closes (the end of the following month, UTC)
+    because of lines loaded late: sales known at close, final sales, and the restatement."""
+    month = month_end(parse_mdy(F.col("order_date")))
+    close_us = F.unix_date(F.add_months(F.date_add(month, 1), 1)).cast("bigint") * F.lit(86_400_000_000)
+    late = F.unix_micros(F.col("loaded_at")) >= close_us
+    out = monthly_groups(
+        read_order_lines(spark, folder),
+        [],
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
+        F.count_if(late).cast("bigint").alias("n_late_lines"),
+        money_sum(F.when(~late, F.col("sales"))).alias("sales_at_close"),
+        money_sum("sales").alias("final_sales"),
+    )
+    restated = F.col("final_sales") - F.col("sales_at_close")
+    return out.select(
+        "month_end",
+        "n_lines",
+        "n_late_lines",
+        "sales_at_close",
+        "final_sales",
+        restated.alias("restated"),
+        F.when(F.col("sales_at_close") != 0, F.try_divide(F.lit(100.0) * restated, F.col("sales_at_close"))).alias(
+            "restated_pct"
+        ),
+    )

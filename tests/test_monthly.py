@@ -21,6 +21,7 @@ CASES = [
     (monthly.daily_sales_points, monthly.DAILY_SALES_POINTS_SQL, ["order_day", "sales"]),
     (monthly.lines_by_date, monthly.LINES_BY_DATE_SQL, ["pos"]),
     (monthly.chairs_bookcases_lines, monthly.CHAIRS_BOOKCASES_LINES_SQL, ["row_id", "loaded_at"]),
+    (monthly.late_line_restatement, monthly.LATE_LINE_RESTATEMENT_SQL, ["month_end"]),
 ]
 
 
