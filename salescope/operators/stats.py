@@ -32,26 +32,43 @@ def _r_from_moments(sxy: Column, sxx: Column, syy: Column, n: Column) -> Column:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair of columns over pairwise-complete rows: (x_col, y_col, n, r)."""
+    """Pearson r for every ordered pair of columns over pairwise-complete rows: (x_col, y_col, n, r).
+
+    One small pass finds each column's mean; the main pass then sums, per pair, the shifted values
+    (value - mean), their squares and cross-products over the rows where both are present. Plain
+    sums keep the whole aggregate in generated code, and shifting by the mean keeps the
+    sums-of-squares form numerically stable.
+    """
     cols = list(columns)
+    # NaN-to-NULL once per column, so each pairwise sum reads a plain column
+    clean = df.select(*[_num(c).alias(c) for c in cols])
+    means = clean.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    shifted = clean.select(*[(F.col(c) - F.lit(means[c] or 0.0)).alias(c) for c in cols])
     aggs = []
     pairs = []
     for i, a in enumerate(cols):
         for b in cols[i:]:
             tag = f"{a}__{b}"
             pairs.append((a, b, tag))
-            x, y = _num(a), _num(b)
+            both = F.col(a).isNotNull() & F.col(b).isNotNull()
+            x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
             aggs += [
-                F.regr_count(y, x).alias(f"{tag}__n"),
-                F.regr_sxx(y, x).alias(f"{tag}__sxx"),
-                F.regr_syy(y, x).alias(f"{tag}__syy"),
-                F.regr_sxy(y, x).alias(f"{tag}__sxy"),
+                F.count_if(both).alias(f"{tag}__n"),
+                F.sum(x).alias(f"{tag}__sx"),
+                F.sum(y).alias(f"{tag}__sy"),
+                F.sum(x * x).alias(f"{tag}__sxx"),
+                F.sum(y * y).alias(f"{tag}__syy"),
+                F.sum(x * y).alias(f"{tag}__sxy"),
             ]
-    wide = df.agg(*aggs)
+    wide = shifted.agg(*aggs)
     rows = []
     for a, b, tag in pairs:
         n = F.col(f"{tag}__n")
-        r = _r_from_moments(F.col(f"{tag}__sxy"), F.col(f"{tag}__sxx"), F.col(f"{tag}__syy"), n)
+        sx, sy = F.col(f"{tag}__sx"), F.col(f"{tag}__sy")
+        cxx = F.col(f"{tag}__sxx") - F.try_divide(sx * sx, n)
+        cyy = F.col(f"{tag}__syy") - F.try_divide(sy * sy, n)
+        cxy = F.col(f"{tag}__sxy") - F.try_divide(sx * sy, n)
+        r = _r_from_moments(cxy, cxx, cyy, n)
         if a == b:
             r = F.when(r.isNotNull(), F.lit(1.0))
         rows.append(F.struct(F.lit(a).alias("x_col"), F.lit(b).alias("y_col"), n.cast("bigint").alias("n"), r.alias("r")))
