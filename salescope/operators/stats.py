@@ -117,109 +117,154 @@ def spearman_test(df: DataFrame, x: str, y: str) -> DataFrame:
     return pearson_test(ranked, "_rx", "_ry", r_name="rho")
 
 
-def _one_row_totals(groups: DataFrame, *aggs: Column) -> DataFrame:
-    """Join one-row totals of a per-group table back to it, through a constant key."""
-    totals = groups.agg(*aggs).withColumn("_all", F.lit(0))
-    return groups.withColumn("_all", F.lit(0)).join(F.broadcast(totals), "_all").drop("_all")
+def group_moments(df: DataFrame, groupings: Sequence[str], value: str) -> DataFrame:
+    """Per grouping column and group value, the moments both group tests need, in one pass.
 
-
-def _group_values(df: DataFrame, group: str, value: str) -> DataFrame:
-    return df.select(F.col(group), _num(value).alias(value)).where(F.col(group).isNotNull() & F.col(value).isNotNull())
-
-
-def levene_test(df: DataFrame, group: str, value: str, alpha: float = ALPHA) -> DataFrame:
-    """Median-centred Levene (Brown-Forsythe) test of equal variances across groups; one row."""
-    vals = _group_values(df, group, value)
-    med = exact_quantiles(vals, [group], value, [0.5], ["_med"])
-    z = vals.join(bounded_broadcast(med), group).select(group, F.abs(F.col(value) - F.col("_med")).alias("_z"))
-    per = z.groupBy(group).agg(
-        F.count("_z").alias("_ni"),
+    Rows are expanded into (grouping, group value, value) for every grouping at once; one exact
+    median job and one aggregate then give, per group: n, the mean and within-sum of squares of
+    z = |value - group median| (Levene) and the mean and variance of the value (Welch). The result
+    has one row per group, so it is materialized and shared by the tests.
+    """
+    v = _num(value)
+    labels = F.array(*[F.struct(F.lit(g).alias("grouping"), F.col(g).cast("string").alias("_g")) for g in groupings])
+    long = (
+        df.select(v.alias("_v"), F.explode(labels).alias("_k"))
+        .select("_k.grouping", "_k._g", "_v")
+        .where(F.col("_g").isNotNull() & F.col("_v").isNotNull())
+    )
+    med = exact_quantiles(long, ["grouping", "_g"], "_v", [0.5], ["_med"])
+    z = long.join(bounded_broadcast(med), ["grouping", "_g"]).withColumn("_z", F.abs(F.col("_v") - F.col("_med")))
+    per = z.groupBy("grouping", "_g").agg(
+        F.count("_v").alias("_n"),
         F.avg("_z").alias("_zi"),
         F.coalesce(F.var_samp("_z") * (F.count("_z") - 1), F.lit(0.0)).alias("_ssi"),
+        F.avg("_v").alias("_m"),
+        F.var_samp("_v").alias("_s2"),
     )
-    per = _one_row_totals(
-        per,
+    return materialize(per)
+
+
+def _levene(per: DataFrame, alpha: float) -> DataFrame:
+    tot = per.groupBy("grouping").agg(
         F.count(F.lit(1)).alias("_k"),
-        F.sum("_ni").alias("_N"),
-        (F.sum(F.col("_ni") * F.col("_zi")) / F.sum("_ni")).alias("_zbar"),
+        F.sum("_n").alias("_ntotal"),
+        (F.sum(F.col("_n") * F.col("_zi")) / F.sum("_n")).alias("_zbar"),
     )
-    s = per.agg(
-        F.first("_k").alias("k"),
-        F.first("_N").alias("N"),
-        F.sum(F.col("_ni") * (F.col("_zi") - F.col("_zbar")) ** 2).alias("between"),
-        F.sum("_ssi").alias("within"),
+    s = (
+        per.join(F.broadcast(tot), "grouping")
+        .groupBy("grouping")
+        .agg(
+            F.first("_k").alias("k"),
+            F.first("_ntotal").alias("N"),
+            F.sum(F.col("_n") * (F.col("_zi") - F.col("_zbar")) ** 2).alias("between"),
+            F.sum("_ssi").alias("within"),
+        )
     )
     k, n = F.coalesce(F.col("k"), F.lit(0)).cast("bigint"), F.coalesce(F.col("N"), F.lit(0)).cast("bigint")
     valid = (k >= 2) & (n > k) & (F.col("within") > 0)
     w = F.when(valid, F.try_divide((n - k) * F.col("between"), (k - 1) * F.col("within")))
-    out = s.select(
-        k.alias("n_groups"), n.alias("n"), w.alias("w"), (k - 1).alias("df1"), (n - k).alias("df2")
-    )
+    out = s.select("grouping", k.alias("n_groups"), n.alias("n"), w.alias("w"), (k - 1).alias("df1"), (n - k).alias("df2"))
     p = beta_upper_f_p(F.col("w"), F.col("df1").cast("double"), F.col("df2").cast("double"))
     out = out.withColumn("p_value", F.when(F.col("w").isNotNull(), p))
     return out.withColumn("variances_differ", F.col("p_value") < alpha)
 
 
-def welch_anova(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Welch's test of equal means under unequal variances, with effect size; one row.
-
-    Groups with one value or zero variance cannot be weighted and are excluded (and counted).
-    """
-    vals = _group_values(df, group, value)
-    per = vals.groupBy(group).agg(
-        F.count(value).alias("_n"), F.avg(value).alias("_m"), F.var_samp(value).alias("_s2")
-    )
-    kept = per.where((F.col("_n") >= 2) & (F.col("_s2") > 0)).withColumn("_w", F.col("_n") / F.col("_s2"))
-    excluded = per.agg(F.count_if(~((F.col("_n") >= 2) & (F.col("_s2") > 0))).cast("bigint").alias("n_excluded"))
-    kept = _one_row_totals(
-        kept,
+def _welch(per: DataFrame) -> DataFrame:
+    usable = (F.col("_n") >= 2) & (F.col("_s2") > 0)
+    excluded = per.groupBy("grouping").agg(F.count_if(~usable).cast("bigint").alias("n_excluded"))
+    kept = per.where(usable).withColumn("_w", F.col("_n") / F.col("_s2"))
+    tot = kept.groupBy("grouping").agg(
         F.count(F.lit(1)).alias("_k"),
         F.sum("_w").alias("_wsum"),
         (F.sum(F.col("_w") * F.col("_m")) / F.sum("_w")).alias("_mu"),
         (F.sum(F.col("_n") * F.col("_m")) / F.sum("_n")).alias("_grand"),
     )
-    s = kept.agg(
-        F.first("_k").alias("k"),
-        F.sum(F.col("_w") * (F.col("_m") - F.col("_mu")) ** 2).alias("a"),
-        F.sum((1 - F.col("_w") / F.col("_wsum")) ** 2 / (F.col("_n") - 1)).alias("b"),
-        F.sum(F.col("_n") * (F.col("_m") - F.col("_grand")) ** 2).alias("ssb"),
-        F.sum((F.col("_n") - 1) * F.col("_s2")).alias("ssw"),
+    s = (
+        kept.join(F.broadcast(tot), "grouping")
+        .groupBy("grouping")
+        .agg(
+            F.first("_k").alias("k"),
+            F.sum(F.col("_w") * (F.col("_m") - F.col("_mu")) ** 2).alias("a"),
+            F.sum((1 - F.col("_w") / F.col("_wsum")) ** 2 / (F.col("_n") - 1)).alias("b"),
+            F.sum(F.col("_n") * (F.col("_m") - F.col("_grand")) ** 2).alias("ssb"),
+            F.sum((F.col("_n") - 1) * F.col("_s2")).alias("ssw"),
+        )
     )
+    s = excluded.join(s, "grouping", "left")
     k = F.coalesce(F.col("k"), F.lit(0)).cast("bigint")
     lam = F.try_divide(3 * F.col("b"), k * k - 1)
     f = F.try_divide(F.col("a") / (k - 1), 1 + 2 * lam * (k - 2) / 3)
     ok = k >= 2
     out = s.select(
+        "grouping",
         k.alias("n_groups"),
+        "n_excluded",
         F.when(ok, f).alias("f"),
         (k - 1).alias("df1"),
         F.when(ok, F.try_divide(F.lit(1.0), lam)).alias("df2"),
         F.when(ok, F.try_divide(F.col("ssb"), F.col("ssb") + F.col("ssw"))).alias("effect_size"),
     )
-    out = out.withColumn("p_value", beta_upper_f_p(F.col("f"), F.col("df1").cast("double"), F.col("df2")))
-    out = out.withColumn("_all", F.lit(0)).join(F.broadcast(excluded.withColumn("_all", F.lit(0))), "_all")
-    return out.select("n_groups", "n_excluded", "f", "df1", "df2", "p_value", "effect_size")
+    return out.withColumn("p_value", beta_upper_f_p(F.col("f"), F.col("df1").cast("double"), F.col("df2")))
+
+
+def group_tests(df: DataFrame, groupings: Sequence[str], value: str, alpha: float = ALPHA) -> DataFrame:
+    """Levene and Welch statistics for every grouping column, from one shared pass over the rows.
+
+    One row per requested grouping, also when it has no values (zero groups, NULL statistics).
+    """
+    per = group_moments(df, groupings, value)
+    lev = _levene(per, alpha)
+    wel = _welch(per).select(
+        "grouping",
+        F.col("n_groups").alias("welch_n_groups"),
+        "n_excluded",
+        "f",
+        F.col("df1").alias("welch_df1"),
+        F.col("df2").alias("welch_df2"),
+        F.col("p_value").alias("welch_p"),
+        "effect_size",
+    )
+    names = df.sparkSession.createDataFrame([(g,) for g in groupings], "grouping string")
+    return names.join(lev, "grouping", "left").join(wel, "grouping", "left")
+
+
+def levene_test(df: DataFrame, group: str, value: str, alpha: float = ALPHA) -> DataFrame:
+    """Median-centred Levene (Brown-Forsythe) test of equal variances across groups; one row."""
+    t = group_tests(df, [group], value, alpha)
+    k = F.coalesce(F.col("n_groups"), F.lit(0)).cast("bigint")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return t.select(
+        k.alias("n_groups"), n.alias("n"), "w", (k - 1).alias("df1"), (n - k).alias("df2"), "p_value", "variances_differ"
+    )
+
+
+def welch_anova(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Welch's test of equal means under unequal variances, with effect size; one row.
+
+    Groups with one value or zero variance cannot be weighted and are excluded (and counted).
+    """
+    t = group_tests(df, [group], value)
+    k = F.coalesce(F.col("welch_n_groups"), F.lit(0)).cast("bigint")
+    return t.select(
+        k.alias("n_groups"),
+        F.coalesce(F.col("n_excluded"), F.lit(0)).cast("bigint").alias("n_excluded"),
+        "f",
+        (k - 1).alias("df1"),
+        F.col("welch_df2").alias("df2"),
+        F.col("welch_p").alias("p_value"),
+        "effect_size",
+    )
 
 
 def group_difference_report(df: DataFrame, groupings: Sequence[str], value: str, alpha: float = ALPHA) -> DataFrame:
     """One row per grouping column with the Levene and Welch statistics and their 5% flags."""
-    parts = []
-    for g in groupings:
-        lev = levene_test(df, g, value, alpha).select(F.col("w").alias("levene_w"), F.col("p_value").alias("levene_p"))
-        wel = welch_anova(df, g, value).select(F.col("f").alias("welch_f"), F.col("p_value").alias("welch_p"))
-        both = lev.withColumn("_all", F.lit(0)).join(wel.withColumn("_all", F.lit(0)), "_all")
-        parts.append(
-            both.select(
-                F.lit(g).alias("grouping"),
-                "levene_w",
-                "levene_p",
-                (F.col("levene_p") < alpha).alias("variances_differ"),
-                "welch_f",
-                "welch_p",
-                (F.col("welch_p") < alpha).alias("means_differ"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    t = group_tests(df, groupings, value, alpha)
+    return t.select(
+        "grouping",
+        F.col("w").alias("levene_w"),
+        F.col("p_value").alias("levene_p"),
+        (F.col("p_value") < alpha).alias("variances_differ"),
+        F.col("f").alias("welch_f"),
+        "welch_p",
+        (F.col("welch_p") < alpha).alias("means_differ"),
+    )
