@@ -214,28 +214,43 @@ def chairs_bookcases_lines(spark: SparkSession, folder: str, categories=EXPLORED
     return read_order_lines(spark, folder).where(F.col("sub_category").isin(list(categories)))
 
 
-LATE_LINE_RESTATEMENT_SQL = f"""WITH {COUNTED_LINES_SQL.strip()},
+def _restatement_sql(keys: list[str]) -> str:
+    k = "".join(f"{c}, " for c in keys)
+    return f"""WITH {COUNTED_LINES_SQL.strip()},
 m AS (SELECT *, last_day(order_day) AS month_end,
         epoch_us(loaded_at) >= epoch_us(((last_day(order_day) + 1) + INTERVAL 1 MONTH)::TIMESTAMP) AS late
       FROM valid),
-a AS (SELECT month_end, count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE late)::BIGINT AS n_late_lines,
+a AS (SELECT {k}month_end, count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE late)::BIGINT AS n_late_lines,
         coalesce(sum(CASE WHEN NOT late THEN sales::DECIMAL(38,4) END), 0)::DOUBLE AS sales_at_close,
         coalesce(sum(sales::DECIMAL(38,4)), 0)::DOUBLE AS final_sales
-      FROM m GROUP BY month_end)
+      FROM m GROUP BY ALL)
 SELECT *, final_sales - sales_at_close AS restated,
   CASE WHEN sales_at_close <> 0 THEN 100.0 * (final_sales - sales_at_close) / sales_at_close END AS restated_pct
 FROM a"""
 
 
+LATE_LINE_RESTATEMENT_SQL = _restatement_sql([])
+LATE_LINE_RESTATEMENT_BY_STATE_SQL = _restatement_sql(["state"])
+
+
 def late_line_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """How much each month's sales change after the month closes (the end of the following month, UTC)
     because of lines loaded late: sales known at close, final sales, and the restatement."""
+    return _restatement(spark, folder, [])
+
+
+def late_line_restatement_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The late-line restatement of every state's monthly sales, in one job."""
+    return _restatement(spark, folder, ["state"])
+
+
+def _restatement(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     month = month_end(parse_mdy(F.col("order_date")))
     close_us = F.unix_date(F.add_months(F.date_add(month, 1), 1)).cast("bigint") * F.lit(86_400_000_000)
     late = F.unix_micros(F.col("loaded_at")) >= close_us
     out = monthly_groups(
         read_order_lines(spark, folder),
-        [],
+        keys,
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
         F.count_if(late).cast("bigint").alias("n_late_lines"),
         money_sum(F.when(~late, F.col("sales"))).alias("sales_at_close"),
@@ -243,6 +258,7 @@ def late_line_restatement(spark: SparkSession, folder: str) -> DataFrame:
     )
     restated = F.col("final_sales") - F.col("sales_at_close")
     return out.select(
+        *keys,
         "month_end",
         "n_lines",
         "n_late_lines",

@@ -22,6 +22,7 @@ CASES = [
     (monthly.lines_by_date, monthly.LINES_BY_DATE_SQL, ["pos"]),
     (monthly.chairs_bookcases_lines, monthly.CHAIRS_BOOKCASES_LINES_SQL, ["row_id", "loaded_at"]),
     (monthly.late_line_restatement, monthly.LATE_LINE_RESTATEMENT_SQL, ["month_end"]),
+    (monthly.late_line_restatement_by_state, monthly.LATE_LINE_RESTATEMENT_BY_STATE_SQL, ["state", "month_end"]),
 ]
 
 
