@@ -54,3 +54,18 @@ def test_positions_with_a_hot_day(spark):
     assert [r.pos for r in got] == list(range(1, len(rows) + 1))
     assert [(r.d, r.rid) for r in got] == sorted(rows)
     assert ROWS_PER_BUCKET > 0
+
+
+def test_keyed_run_equals_separate_series(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from salescope.operators.features import feature_table
+    from salescope.sources import read_order_lines
+
+    lines = read_order_lines(spark, sf_small)
+    keyed = feature_table(lines, keys=["state"]).toPandas()
+    states = sorted(keyed["state"].unique())[:3]
+    for state in states:
+        alone = feature_table(lines.where(F.col("state") == state)).toPandas().sort_values("order_date").reset_index(drop=True)
+        mine = keyed[keyed["state"] == state].drop(columns="state").sort_values("order_date").reset_index(drop=True)
+        assert mine.equals(alone), state
