@@ -52,3 +52,22 @@ def test_keyed_backtest_statuses(spark, sf_small):
     short = df[df.status == "too_short"]
     assert short["fold"].isna().all() and short["mae"].isna().all()
     assert ok[["mae", "rmse"]].notna().all().all()
+
+
+def test_forecast_job_writes_its_outputs(spark, job):
+    import glob
+    import os
+
+    from salescope.session import work_root
+    from salescope.sources import FEATURE_TABLE_SCHEMA
+    from salescope.sources.files import read_csv
+
+    root = work_root(spark).replace("file:", "")
+    runs = sorted(glob.glob(os.path.join(root, "salescope-runs", "forecast_job-*")), key=os.path.getmtime)
+    assert runs
+    out = runs[-1]
+    scores = spark.read.json(os.path.join(out, "scores")).collect()
+    assert len(scores) == 1
+    assert scores[0]["mae"] == pytest.approx(job["mae"].iloc[0], rel=1e-12)
+    assert read_csv(spark, os.path.join(out, "feature_table"), FEATURE_TABLE_SCHEMA).count() >= len(job)
+    assert spark.read.parquet(os.path.join(out, "actual_vs_predicted")).count() == len(job)
