@@ -27,7 +27,9 @@ BANDS, ROWS = 10, 3
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line: row (of the document), line_no (from 0), place (in the table), line and its 64-bit key."""
-    lines = docs.select(F.monotonically_increasing_id().alias("row"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
+    # numbered in a step of its own: beside posexplode, the lines would be numbered
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    lines = rows.select("row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.select("row", "line_no", F.monotonically_increasing_id().alias("place"), "line", F.xxhash64("line").alias("key"))
 
 
