@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Windows open at once in a task, which bounds its memory; beyond it they are closed as at the end.
 MAX_OPEN = 4096
-#: Words whose ids a task remembers.
-MAX_WORDS = 500_000
+#: Words whose ids a Python worker remembers, over all its tasks.
+MAX_WORDS = 1_000_000
 _OUT_BYTES = 8_000_000
 _ID = 4
 
@@ -52,13 +53,20 @@ class WordTokens:
         """Little-endian 32-bit ids of a text."""
         words, known = text.split(), self._known
         new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > MAX_WORDS:
-                known.clear()
-                new = list(set(words))
-            encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
-        return b"".join(map(known.__getitem__, words))
+        if not new:
+            return b"".join(map(known.__getitem__, words))
+        encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+        found = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, encoded, strict=True)}
+        if len(known) + len(found) <= MAX_WORDS:
+            known.update(found)
+            return b"".join(map(known.__getitem__, words))
+        return b"".join([found[w] if w in found else known[w] for w in words])
+
+
+@lru_cache(1)
+def _worker_tokens(path: str) -> WordTokens:
+    """One table per Python worker: Spark runs many tasks in each, and most words come again."""
+    return WordTokens(path)
 
 
 class SumOfSquares:
@@ -137,7 +145,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: i
     ship_package(docs.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, packer = WordTokens(tokenizer), SumOfSquares(size)
+        tokens, packer = _worker_tokens(tokenizer), SumOfSquares(size)
         end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
