@@ -19,8 +19,8 @@ from salescope.session import bounded_broadcast, materialize
 #: Least Jaccard similarity of two lines that count as the same, and the characters of a shingle.
 SIMILARITY = 0.8
 SHINGLE = 5
-#: Characters of a signature's shingle: it begins at a word and reaches into the next.
-ANCHORED = 12
+#: A signature's shingles begin at a word and reach this many characters into the next.
+REACH = 5
 #: Two lines become candidates if all rows of one band agree.
 BANDS, ROWS = 10, 3
 
@@ -42,8 +42,8 @@ def _signatures(lines: DataFrame) -> DataFrame:
     unspaced = F.col("line").rlike(r"[\u0E00-\uFFFF]{2}")
     words = F.when(unspaced, F.split("line", r" |(?<=[\u0E00-\uFFFF])(?=[\u0E00-\uFFFF])")).otherwise(F.split("line", " "))
     following = F.slice("words", F.lit(2), F.size("words"))
-    anchored = F.zip_with("words", following, lambda a, b: F.hash(F.left(F.concat_ws(" ", a, b), F.lit(ANCHORED))))
-    hashes = lines.filter(_filled(F.col("line"))).select("key", words.alias("words")).select("key", F.explode(anchored).alias("h"))
+    pairs = lines.filter(_filled(F.col("line"))).select("key", words.alias("words")).select("key", F.inline(F.arrays_zip(F.col("words").alias("word"), following.alias("next"))))
+    hashes = pairs.toDF("key", "word", "next").select("key", F.hash("word", F.left("next", F.lit(REACH))).alias("h"))
     # order by h xor constant is another random order of the hashes for every constant
     mins = [F.min(F.col("h").bitwiseXOR(F.hash(F.lit(i)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
     bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
@@ -66,7 +66,8 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """Verified pairs (a, b) of keys of different lines whose shingle sets are similar enough."""
     pairs = materialize(_candidates(materialize(_signatures(lines))))
     wanted = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    shingles = F.array_distinct(F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)))
+    # as 64-bit hashes, which take less room in the joins than strings
+    shingles = F.array_distinct(F.transform(F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)), lambda x: F.xxhash64(x)))
     texts = materialize(lines.join(wanted, "key", "left_semi").select("key", "line").dropDuplicates(["key"]))
     sets = texts.select("key", shingles.alias("shingles"))
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a")), "a").join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b")), "b")
