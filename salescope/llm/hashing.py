@@ -89,15 +89,20 @@ class Features:
         words[again] = REPEATED
         yield first, words
 
-    def bags(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    def bags(self, texts: list[bytes], at_once: int = 256) -> list[tuple[np.ndarray, np.ndarray]]:
         """The distinct buckets of each text with their counts."""
-        found: list[list[np.ndarray]] = [[] for _ in texts]
-        for piece, numbers, starts in pieces(texts):
-            for at, buckets in self.of(piece):
-                cuts = np.searchsorted(at, starts[1:])
-                for number, part in zip(numbers, np.split(buckets, cuts), strict=True):
-                    found[number].append(part)
-        return [np.unique(np.concatenate(parts), return_counts=True) for parts in found]
+        out = []
+        for begin in range(0, len(texts), at_once):
+            some = texts[begin : begin + at_once]
+            found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in some]
+            for piece, numbers, starts in pieces(some):
+                for at, buckets in self.of(piece):
+                    for number, part in zip(numbers, np.split(buckets, np.searchsorted(at, starts[1:])), strict=True):
+                        found[number].append(part)
+            for parts in found:
+                buckets, counts = np.unique(np.concatenate(parts), return_counts=True)
+                out.append((buckets.astype(np.int32), counts.astype(np.int32)))
+        return out
 
     def sums(self, texts: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the sum of its features' weights and the number of its features."""
