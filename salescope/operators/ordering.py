@@ -1,78 +1,24 @@
 """Global row positions without a single-partition window.
 
-A window with no partition key sorts every row in one task. Instead the sort key is cut into
-buckets of about equal size at boundaries taken from the mergeable ``percentile_approx`` sketch;
-bucket sizes are counted with a partial aggregate, their running offsets are computed on that small
-table, and each bucket numbers its own rows in parallel. Because the buckets split the full sort
-key, not just its leading column, a value shared by a large share of the rows (a busy day) still
-spreads over many buckets.
+A window with no partition key sorts every row in one task. Instead the rows are range-partitioned by
+the full sort key, each partition numbers its own rows, and the sizes of the partitions before it are
+added. A value shared by a large share of the rows (a busy day) spreads over many partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.session import bounded_broadcast
-
-# Composite keys day * 2^ID_BITS + id stay exact in a double while ids are below 2^ID_BITS.
-ID_BITS = 36
-ROWS_PER_BUCKET = 2_000_000
-
-
-def _composite(day: str, row_id: str):
-    return F.unix_date(F.col(day)).cast("double") * F.lit(float(2**ID_BITS)) + F.col(row_id).cast("double")
+from salescope.session import materialize
 
 
 def day_id_positions(df: DataFrame, day: str, row_id: str, out: str = "pos") -> DataFrame:
-    """1-based position of each row sorted by (``day``, ``row_id``); rows tied on both are copies.
-
-    Falls back to one bucket per day when ids are too large for the composite key.
-    """
-    spark = df.sparkSession
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(row_id).alias("lo"),
-        F.max(row_id).alias("hi"),
-        F.min(F.unix_date(F.col(day))).alias("dlo"),
-    ).first()
-    n = stats["n"] or 0
-    buckets = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_BUCKET))
-    exact = stats["lo"] is not None and stats["lo"] >= 0 and stats["hi"] < 2**ID_BITS and stats["dlo"] >= 0
-    if not exact or n == 0:
-        return _per_day_positions(df, day, row_id, out)
-    key = _composite(day, row_id)
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.agg(F.percentile_approx(key, probs, 10000).alias("q")).first()["q"] if probs else []
-    splits = [-float("inf"), *sorted(set(float(c) for c in cuts)), float("inf")]
-    keyed = df.withColumn("_key", key)
-    # an integer bucket keeps the window's partitioning identical to the repartition (no second shuffle)
-    bucketed = (
-        Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket_d")
-        .transform(keyed)
-        .withColumn("_bucket", F.col("_bucket_d").cast("int"))
-        .drop("_bucket_d")
-    )
-    sizes = bucketed.groupBy("_bucket").count()
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(day, row_id)
-    return (
-        bucketed.repartition(len(splits) - 1, "_bucket")
-        .join(bounded_broadcast(offsets), "_bucket")
-        .withColumn(out, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
-        .drop("_offset", "_bucket", "_key")
-    )
-
-
-def _per_day_positions(df: DataFrame, day: str, row_id: str, out: str) -> DataFrame:
-    sizes = df.groupBy(day).count()
-    before = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(day, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(day).orderBy(row_id)
-    return (
-        df.join(bounded_broadcast(offsets), day)
-        .withColumn(out, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
-        .drop("_offset")
-    )
+    """1-based position of each row sorted by (``day``, ``row_id``); rows tied on both are copies."""
+    # stored, so that positions and partition sizes come from the same partitioning
+    ranged = materialize(df.repartitionByRange(day, row_id).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(day, row_id)
+    numbered = ranged.withColumn("_nr", F.row_number().over(within)).join(offsets, "_part")
+    return numbered.withColumn(out, (F.col("_offset") + F.col("_nr")).cast("bigint")).drop("_offset", "_nr", "_part")

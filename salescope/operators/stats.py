@@ -59,6 +59,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 F.sum(x * x).alias(f"{tag}__sxx"),
                 F.sum(y * y).alias(f"{tag}__syy"),
                 F.sum(x * y).alias(f"{tag}__sxy"),
+                (F.min(x) < F.max(x)).alias(f"{tag}__x_varies"),
+                (F.min(y) < F.max(y)).alias(f"{tag}__y_varies"),
             ]
     wide = shifted.agg(*aggs)
     rows = []
@@ -68,7 +70,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         cxx = F.col(f"{tag}__sxx") - F.try_divide(sx * sx, n)
         cyy = F.col(f"{tag}__syy") - F.try_divide(sy * sy, n)
         cxy = F.col(f"{tag}__sxy") - F.try_divide(sx * sy, n)
-        r = _r_from_moments(cxy, cxx, cyy, n)
+        # rounding can leave a constant column a little variance
+        r = F.when(F.col(f"{tag}__x_varies") & F.col(f"{tag}__y_varies"), _r_from_moments(cxy, cxx, cyy, n))
         if a == b:
             r = F.when(r.isNotNull(), F.lit(1.0))
         rows.append(F.struct(F.lit(a).alias("x_col"), F.lit(b).alias("y_col"), n.cast("bigint").alias("n"), r.alias("r")))

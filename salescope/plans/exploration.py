@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salescope.operators import distributions, profiling, stats
 from salescope.sources import read_order_lines

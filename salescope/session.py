@@ -5,8 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,15 +81,3 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
-
-
-def spread_groups(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Lay few, expensive groups (model fits) out over enough partitions that every core gets work.
-
-    The rows are few, so adaptive execution would otherwise coalesce the whole shuffle into one task
-    and run the fits one after another. A range partitioning with an explicit count is kept as is,
-    gives low-cardinality keys (folds) one partition each, and already satisfies the grouping, so no
-    further shuffle is added before ``applyInPandas``.
-    """
-    parts = max(8, 2 * df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartitionByRange(parts, *group_cols)

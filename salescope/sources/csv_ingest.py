@@ -49,7 +49,7 @@ MISSING_TOKENS = ("", "NA", "null", "NaN", "N/A")
 
 # A field: a double-quoted run (quotes doubled inside) ending at a comma or the line end, else any
 # text up to the next comma. The line is prefixed with a comma so every field starts with one.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DEC_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 

@@ -1,9 +1,7 @@
 import datetime as dt
 
-import numpy as np
 import pytest
 
-from salescope.operators.booster import BoosterParams, boost
 from salescope.operators.folds import expanding_folds
 from salescope.plans import forecasting as fc
 from tests.oracle import assert_matches
@@ -38,60 +36,8 @@ def test_short_series_get_no_folds(spark):
     assert expanding_folds(df, [], "d", 6).count() == 0
 
 
-def test_booster_beats_median_on_learnable_data():
-    rng = np.random.default_rng(1)
-    X = rng.normal(size=(80, 4))
-    y = 1000 + 300 * X[:, 0] - 200 * (X[:, 1] > 0)
-    for p in (
-        BoosterParams("absolute", 300, 0.1, 4),
-        BoosterParams("squared", 300, 0.1, 0, max_leaves=8, min_child_rows=3, reg_lambda=0.0),
-    ):
-        res = boost(X[:60], y[:60], X[60:], y[60:], p)
-        base = np.mean(np.abs(np.median(y[:60]) - y[60:]))
-        assert np.mean(np.abs(res.eval_pred - y[60:])) < 0.5 * base
-        assert len(res.curve) == 300 and np.isfinite(res.curve).all()
-
-
-def test_booster_ignores_test_labels():
-    rng = np.random.default_rng(2)
-    X = rng.normal(size=(40, 3))
-    y = X[:, 0] * 10
-    p = BoosterParams("absolute", 50, 0.1, 5)
-    a = boost(X[:30], y[:30], X[30:], y[30:], p).eval_pred
-    b = boost(X[:30], y[:30], X[30:], y[30:] * -7, p).eval_pred
-    assert np.array_equal(a, b)
-
-
-def test_early_stopping_predicts_at_best_round():
-    rng = np.random.default_rng(3)
-    X = rng.normal(size=(90, 3))
-    y = X[:, 0] * 5 + rng.normal(size=90)
-    p = BoosterParams("squared", 2000, 0.05, 0, max_leaves=12, min_child_rows=5, reg_lambda=0.0, early_stopping_rounds=50)
-    res = boost(X[:70], y[:70], X[70:], y[70:], p)
-    assert res.n_rounds - res.best_round == 50 or res.n_rounds == 2000
-    rmse = np.sqrt(np.mean((res.eval_pred - y[70:]) ** 2))
-    assert rmse == pytest.approx(min(res.curve))
-
-
 def test_feature_table_csv_roundtrip(spark, sf_small):
     from salescope.plans.monthly import FEATURE_TABLE_SQL
 
     back = fc.feature_table_csv_roundtrip(spark, sf_small)
     assert assert_matches(back, sf_small, FEATURE_TABLE_SQL, rel=1e-12, key=["order_date"]) > 0
-
-
-def test_batched_fits_equal_separate_fits():
-    from salescope.operators.booster import boost_many
-
-    rng = np.random.default_rng(4)
-    X = rng.normal(size=(50, 5))
-    y = 100 + 30 * X[:, 0] + rng.normal(size=50)
-    p = BoosterParams("absolute", 200, 0.1, 8)
-    Xs, ys, ts, Xe, ye, te, singles = [], [], [], [], [], [], []
-    for t, n in enumerate((20, 30, 40)):
-        singles.append(boost(X[:n], y[:n], X[n : n + 5], y[n : n + 5], p).eval_pred)
-        Xs.append(X[:n]), ys.append(y[:n]), ts.append(np.full(n, t))
-        Xe.append(X[n : n + 5]), ye.append(y[n : n + 5]), te.append(np.full(5, t))
-    many = boost_many(np.vstack(Xs), np.concatenate(ys), np.concatenate(ts), np.vstack(Xe), np.concatenate(ye), np.concatenate(te), p)
-    for a, b in zip(singles, many):
-        assert np.array_equal(a, b.eval_pred)

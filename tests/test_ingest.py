@@ -149,3 +149,14 @@ def test_read_order_lines_csv_file(spark, tmp_path):
     assert rows[0].product_name == 'Chair, "Big" café' and rows[0].row_id == 1 and rows[0].sales == 10.5
     assert rows[1].row_id is None and rows[1].order_date is None and rows[1].sub_category is None
     assert rows[1].sales is None and rows[1].profit == 100.0
+
+
+def test_a_very_long_quoted_field_is_one_field(spark):
+    from pyspark.sql import functions as F
+
+    from salescope.sources.csv_ingest import FIELD_PATTERN
+
+    long = "a ""b, " * 30_000
+    line = f'1,"{long}",2'.replace('a b', 'a ""b')
+    found = spark.createDataFrame([("," + line,)], "line string").select(F.regexp_extract_all("line", F.lit(FIELD_PATTERN), F.lit(1)).alias("f")).first().f
+    assert [len(x) for x in found] == [1, len(line) - 4, 1]

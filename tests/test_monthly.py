@@ -44,16 +44,15 @@ def test_feature_table_shape(spark, sf_mid):
 def test_positions_with_a_hot_day(spark):
     import datetime as dt
 
-    from salescope.operators.ordering import ROWS_PER_BUCKET, day_id_positions
+    from salescope.operators.ordering import day_id_positions
 
     # one day holds most rows; copies share an id
     rows = [(dt.date(2020, 1, 2), i) for i in range(3000)] + [(dt.date(2020, 1, 1), 7), (dt.date(2020, 1, 3), 1)]
-    rows += [(dt.date(2020, 1, 2), 5)]
+    rows += [(dt.date(2020, 1, 2), 5), (dt.date(1969, 1, 2), -5), (dt.date(2020, 1, 2), 1 << 40)]
     df = spark.createDataFrame(rows, "d date, rid bigint")
     got = day_id_positions(df, "d", "rid").orderBy("pos").collect()
     assert [r.pos for r in got] == list(range(1, len(rows) + 1))
     assert [(r.d, r.rid) for r in got] == sorted(rows)
-    assert ROWS_PER_BUCKET > 0
 
 
 def test_keyed_run_equals_separate_series(spark, sf_small):
