@@ -62,17 +62,28 @@ def _candidates(signatures: DataFrame) -> DataFrame:
     return pairs.unionByName(crowded).filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _shingles(line: Column) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)), lambda x: F.xxhash64(x)))
+
+
+def _alike(a: Column, b: Column, similarity: float) -> Column:
+    """True if the shingle sets of two lines overlap enough. Lambdas name the sets, so each is built once."""
+
+    def enough(sets: Column) -> Column:
+        total = F.size(sets["a"]) + F.size(sets["b"])
+        return F.exists(F.array(F.size(F.array_intersect(sets["a"], sets["b"]))), lambda n: (n > 0) & (n >= similarity * (total - n)))
+
+    return F.exists(F.array(F.struct(_shingles(a).alias("a"), _shingles(b).alias("b"))), enough)
+
+
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Verified pairs (a, b) of keys of different lines whose shingle sets are similar enough."""
     pairs = materialize(_candidates(materialize(_signatures(lines))))
     wanted = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    # as 64-bit hashes, which take less room in the joins than strings
-    shingles = F.array_distinct(F.transform(F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)), lambda x: F.xxhash64(x)))
+    # the joins carry the lines themselves: their shingle sets take many times the room
     texts = materialize(lines.join(wanted, "key", "left_semi").select("key", "line").dropDuplicates(["key"]))
-    sets = texts.select("key", shingles.alias("shingles"))
-    both = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a")), "a").join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b")), "b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.filter(common >= similarity * (F.size("of_a") + F.size("of_b") - common)).filter(common > 0).select("a", "b")
+    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    return both.filter(_alike(F.col("line_a"), F.col("line_b"), similarity)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
