@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.operators.quantiles import exact_quantiles
-from salescope.session import bounded_broadcast
+from salescope.operators.quantiles import exact_quantiles, value_frequencies
+from salescope.session import bounded_broadcast, materialize
 
 KDE_POINTS = 200
 
@@ -37,23 +37,24 @@ def _num(c: str) -> Column:
 def shared_bins(df: DataFrame, value: str) -> dict:
     """Bin layout over all non-NULL values: lo, hi, count b and width.
 
-    The width is the smaller of Sturges' (range / (log2 N + 1)) and Freedman-Diaconis'
-    (2 IQR N^(-1/3), used only when IQR > 0); b = ceil(range / width), b = 1 for a constant column.
+    The wanted width is the smaller of Sturges' (range / (log2 N + 1)) and Freedman-Diaconis'
+    (2 IQR N^(-1/3), used only when IQR > 0); b = ceil(range / wanted width), b = 1 for a constant column.
+    ``width`` is that of the bins as drawn, range / b.
     Returns plain numbers: the layout is a single aggregated row.
     """
-    vals = df.select(_num(value).alias(value)).where(F.col(value).isNotNull())
-    stats = vals.agg(F.count(value).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi")).first()
+    vals = materialize(value_frequencies(df, [], value))
+    stats = vals.agg(F.sum("n_rows").alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi")).first()
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     if not n:
-        return {"n": 0, "lo": None, "hi": None, "b": 0, "width": None}
-    q = exact_quantiles(vals, [], value, [0.25, 0.75], ["q1", "q3"]).first()
+        return {"n": 0, "lo": None, "hi": None, "b": 0, "width": 0.0}
+    q = exact_quantiles(vals, [], value, [0.25, 0.75], ["q1", "q3"], frequency="n_rows").first()
     iqr = q["q3"] - q["q1"]
     if hi == lo:
         return {"n": n, "lo": lo, "hi": hi, "b": 1, "width": 0.0}
     sturges = (hi - lo) / (math.log2(n) + 1.0)
     width = min(sturges, 2.0 * iqr * n ** (-1.0 / 3.0)) if iqr > 0 else sturges
     b = max(1, math.ceil((hi - lo) / width))
-    return {"n": n, "lo": lo, "hi": hi, "b": b, "width": width}
+    return {"n": n, "lo": lo, "hi": hi, "b": b, "width": (hi - lo) / b}
 
 
 def bin_index(x: Column, lo: float, hi: float, b: int) -> Column:
@@ -118,19 +119,23 @@ def grouped_kde(df: DataFrame, value: str, group: str, scale_width: float, point
 
     Groups with fewer than two values or zero spread are left out.
     """
-    vals = df.select(F.col(group), _num(value).alias("_x")).where(F.col(group).isNotNull() & F.col("_x").isNotNull())
-    per = vals.groupBy(group).agg(
-        F.count("_x").alias("_n"), F.stddev_samp("_x").alias("_s"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi")
-    ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
+    rows = df.select(F.col(group), _num(value).alias("_x")).where(F.col(group).isNotNull())
+    # equal values share one kernel, weighted by their number
+    vals = materialize(value_frequencies(rows, [group], "_x", "_c"))
+    means = vals.groupBy(group).agg(
+        F.sum("_c").alias("_n"), (F.sum(F.col("_c") * F.col("_x")) / F.sum("_c")).alias("_m"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi")
+    ).where("_n >= 2 AND _lo < _hi")
+    squares = F.sum(F.col("_c") * (F.col("_x") - F.col("_m")) ** 2)
+    per = vals.join(bounded_broadcast(means), group).groupBy(group, "_n", "_lo", "_hi").agg(F.sqrt(squares / (F.col("_n") - 1)).alias("_s"))
     per = per.withColumn("_bw", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     joined = spread_rows(vals).join(bounded_broadcast(per), group)
     grid_x = F.col("_lo") + F.col("_j").cast("double") * (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
     u = (F.col("_gx") - F.col("_x")) / F.col("_bw")
     kernel = F.exp(F.lit(-0.5) * u * u) / F.lit(math.sqrt(2.0 * math.pi))
     expanded = joined.select(
-        group, "_n", "_bw", "_x", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_j"), "_lo", "_hi"
+        group, "_n", "_bw", "_x", "_c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_j"), "_lo", "_hi"
     ).withColumn("_gx", grid_x)
-    sums = expanded.groupBy(group, "_j", "_gx", "_n", "_bw").agg(F.sum(kernel).alias("_k"))
+    sums = expanded.groupBy(group, "_j", "_gx", "_n", "_bw").agg(F.sum(F.col("_c") * kernel).alias("_k"))
     density = F.col("_k") / (F.col("_n") * F.col("_bw"))
     return sums.select(
         group,
@@ -152,16 +157,17 @@ def pair_grid(df: DataFrame, columns: Sequence[str], hue: str, bins: int = 10) -
             binned[c] = F.lit(None).cast("int")
         else:
             binned[c] = F.when(_num(c).isNotNull(), bin_index(_num(c), lo, hi, bins if hi > lo else 1))
-    # each column's bin is computed once per row, then shared by the pairs that use it
+    # rows are counted per combination of all bins first, so only these few cells are spread over the pairs
     rows = df.where(F.col(hue).isNotNull()).select(F.col(hue), *[binned[c].alias(f"_bin_{c}") for c in cols])
     pairs = [
         F.struct(F.lit(a).alias("x_col"), F.lit(b).alias("y_col"), F.col(f"_bin_{a}").alias("x_bin"), F.col(f"_bin_{b}").alias("y_bin"))
         for i, a in enumerate(cols)
         for b in cols[i + 1 :]
     ]
-    exploded = rows.select(F.col(hue), F.explode(F.array(*pairs)).alias("_p"))
+    cells = rows.groupBy(F.col(hue), *[f"_bin_{c}" for c in cols]).agg(F.count(F.lit(1)).alias("_c"))
+    exploded = cells.select(F.col(hue), "_c", F.explode(F.array(*pairs)).alias("_p"))
     return (
         exploded.where(F.col("_p.x_bin").isNotNull() & F.col("_p.y_bin").isNotNull())
         .groupBy(F.col("_p.x_col").alias("x_col"), F.col("_p.y_col").alias("y_col"), F.col(hue), F.col("_p.x_bin").alias("x_bin"), F.col("_p.y_bin").alias("y_bin"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("_c").alias("n"))
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -27,19 +27,20 @@ def _unpivot(wide: DataFrame, columns: Sequence[str], fields: Sequence[str]) ->
     return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
+def _moments(column: str) -> list[Column]:
+    v = _value(column)
+    named = {"count": F.count(v), "mean": F.avg(v), "std": F.stddev_samp(v), "min": F.min(v), "max": F.max(v)}
+    return [agg.alias(f"{column}__{name}") for name, agg in named.items()]
+
+
+def _value(column: str) -> Column:
+    v = F.col(column).cast("double")
+    return F.when(~F.isnan(v), v)
+
+
 def numeric_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min and max per column (NULL and NaN ignored), as DOUBLE."""
-    aggs = []
-    for c in columns:
-        v = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
-        aggs += [
-            F.count(v).alias(f"{c}__count"),
-            F.avg(v).alias(f"{c}__mean"),
-            F.stddev_samp(v).alias(f"{c}__std"),
-            F.min(v).alias(f"{c}__min"),
-            F.max(v).alias(f"{c}__max"),
-        ]
-    return _unpivot(df.agg(*aggs), columns, ["count", "mean", "std", "min", "max"])
+    return _unpivot(df.agg(*[a for c in columns for a in _moments(c)]), columns, ["count", "mean", "std", "min", "max"])
 
 
 def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -58,18 +59,11 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_describe_numeric(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
-    """As ``describe_numeric`` with sketch quartiles (rank error at most count/accuracy)."""
-    moments = numeric_moments(df, columns)
-    aggs = []
-    for c in columns:
-        v = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
-        aggs.append(F.percentile_approx(v, list(QUARTILES), accuracy).alias(f"{c}__q"))
-    sketch = _unpivot(df.agg(*aggs), columns, ["q"]).select(
-        "column_name", *[F.col("q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75"])]
-    )
-    return moments.join(sketch, "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
-    )
+    """As ``describe_numeric`` with sketch quartiles (rank error at most count/accuracy), in one aggregate."""
+    sketches = [F.percentile_approx(_value(c), list(QUARTILES), accuracy).alias(f"{c}__q") for c in columns]
+    wide = df.agg(*[a for c in columns for a in _moments(c)], *sketches)
+    quartiles = [F.col("q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75"])]
+    return _unpivot(wide, columns, ["count", "mean", "std", "min", "max", "q"]).select("column_name", "count", "mean", "std", "min", *quartiles, "max")
 
 
 def null_counts(df: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Exact quantiles with linear interpolation, computed without holding a group's values in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one buffer, which fails when a
-group holds a large share of the rows. Here each wanted rank is first bracketed with the mergeable
-``percentile_approx`` sketch, the bracket is verified by counting, narrowed with histogram passes while
-it is still large, and finally resolved exactly among the few distinct values left inside it.
+group holds a large share of the rows. Here rows are counted per group and value first. The counts are
+range-partitioned in order of value, each partition adds up its own and the sums of the partitions
+before it give every value its ranks, so a large group spreads over many tasks.
 
 Quantile p of n values is v[p*(n-1)] with linear interpolation between neighbouring order
 statistics (0-based), as in NumPy and pandas; for 1, 2, 3, 10 the quartiles are 1.75, 2.5, 4.75.
@@ -16,93 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.session import bounded_broadcast
+from salescope.session import materialize
 
-# Values left inside a bracket before the exact resolution step; larger brackets are narrowed first.
-EXACT_BRACKET_ROWS = 2_000_000
-HISTOGRAM_BUCKETS = 1024
-MAX_NARROWING_PASSES = 16
 
-
-def _targets(vals: DataFrame, groups: list[str], value: str, probs: Sequence[float], accuracy: int) -> DataFrame:
-    """One row per group and wanted order statistic with an initial value bracket [lo, hi]."""
-    step = 3.0 / accuracy
-    sketch_probs = []
-    for p in probs:
-        sketch_probs += [max(0.0, p - step), min(1.0, p + step)]
-    stats = vals.groupBy(*groups).agg(
-        F.count(value).alias("_n"),
-        F.min(value).alias("_min"),
-        F.max(value).alias("_max"),
-        F.percentile_approx(value, sketch_probs, accuracy).alias("_sketch"),
-    )
-    rows = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            rows.append(
-                F.struct(
-                    F.lit(i).alias("_q"),
-                    F.lit(side).alias("_side"),
-                    rank.cast("bigint").alias("_rank"),
-                    (pos - F.floor(pos)).alias("_frac"),
-                    F.col("_sketch")[2 * i].alias("_lo"),
-                    F.col("_sketch")[2 * i + 1].alias("_hi"),
-                )
-            )
-    return stats.select(*groups, "_n", "_min", "_max", F.explode(F.array(*rows)).alias("_t")).select(
-        *groups, "_n", "_min", "_max", "_t.*"
-    )
-
-
-def _verify(vals: DataFrame, targets: DataFrame, groups: list[str], value: str) -> DataFrame:
-    """Count values below and inside each bracket; brackets that miss their rank become [min, max]."""
-    tb = bounded_broadcast(targets)
-    v = F.col(value)
-    counts = (
-        vals.join(tb, groups)
-        .groupBy(*groups, "_q", "_side")
-        .agg(
-            F.sum(F.when(v < F.col("_lo"), 1).otherwise(0)).alias("_below"),
-            F.sum(F.when((v >= F.col("_lo")) & (v <= F.col("_hi")), 1).otherwise(0)).alias("_inside"),
-        )
-    )
-    t = targets.join(counts, [*groups, "_q", "_side"])
-    ok = (F.col("_below") <= F.col("_rank")) & (F.col("_rank") < F.col("_below") + F.col("_inside"))
-    return t.select(
-        *groups, "_n", "_min", "_max", "_q", "_side", "_rank", "_frac",
-        F.when(ok, F.col("_lo")).otherwise(F.col("_min")).alias("_lo"),
-        F.when(ok, F.col("_hi")).otherwise(F.col("_max")).alias("_hi"),
-        F.when(ok, F.col("_below")).otherwise(F.lit(0)).cast("bigint").alias("_below"),
-        F.when(ok, F.col("_inside")).otherwise(F.col("_n")).cast("bigint").alias("_inside"),
-    )
-
-
-def _narrow(vals: DataFrame, targets: DataFrame, groups: list[str], value: str) -> DataFrame:
-    """One histogram pass: keep, for each large bracket, the bucket holding the wanted rank."""
-    big = (F.col("_inside") > EXACT_BRACKET_ROWS) & (F.col("_hi") > F.col("_lo"))
-    tb = bounded_broadcast(targets.where(big))
-    v = F.col(value)
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.least(F.floor((v - F.col("_lo")) / width * HISTOGRAM_BUCKETS), F.lit(HISTOGRAM_BUCKETS - 1))
-    hist = (
-        vals.join(tb, groups)
-        .where((v >= F.col("_lo")) & (v <= F.col("_hi")))
-        .groupBy(*groups, "_q", "_side", bucket.cast("int").alias("_b"))
-        .agg(F.count("*").alias("_c"), F.min(value).alias("_blo"), F.max(value).alias("_bhi"))
-    )
-    w = Window.partitionBy(*groups, "_q", "_side").orderBy("_b")
-    cum = hist.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    t = tb.join(cum, [*groups, "_q", "_side"])
-    local = F.col("_rank") - F.col("_below")
-    chosen = t.where((F.col("_cum") - F.col("_c") <= local) & (local < F.col("_cum"))).select(
-        *groups, "_n", "_min", "_max", "_q", "_side", "_rank", "_frac",
-        F.col("_blo").alias("_lo"),
-        F.col("_bhi").alias("_hi"),
-        (F.col("_below") + F.col("_cum") - F.col("_c")).cast("bigint").alias("_below"),
-        F.col("_c").cast("bigint").alias("_inside"),
-    )
-    return targets.where(~big).unionByName(chosen)
+def value_frequencies(df: DataFrame, groups: Sequence[str], value: str, out: str = "n_rows") -> DataFrame:
+    """Rows per group and value (as DOUBLE), leaving out NULL and NaN values."""
+    v = F.col(value).cast("double")
+    return df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*groups, v.alias(value)).agg(F.count(F.lit(1)).alias(out))
 
 
 def exact_quantiles(
@@ -111,48 +31,39 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str] | None = None,
-    accuracy: int = 10000,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group; NULL and NaN values are ignored.
 
     Returns ``groups`` plus one DOUBLE column per probability (named by ``names``). Groups without
-    values are absent.
+    values, and groups with a NULL key, are absent. ``frequency`` names the column that tells how often
+    each value stands, for a table already made by ``value_frequencies``.
     """
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
     if not groups:
-        # a constant key keeps every join below an equi-join on a small broadcast table
-        out = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, names, accuracy)
-        return out.drop("_all")
+        return exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, names, frequency).drop("_all")
     groups = list(groups)
-    v = F.col(value).cast("double")
-    vals = df.select(*groups, v.alias(value)).where(v.isNotNull() & ~F.isnan(v))
-    targets = bounded_broadcast(_verify(vals, _targets(vals, groups, value, probs, accuracy), groups, value))
-    for _ in range(MAX_NARROWING_PASSES):
-        largest = targets.where(F.col("_hi") > F.col("_lo")).agg(F.max("_inside")).first()[0]
-        if largest is None or largest <= EXACT_BRACKET_ROWS:
-            break
-        targets = bounded_broadcast(_narrow(vals, targets, groups, value))
-    # exact resolution among the distinct values inside each bracket
-    inside = (
-        vals.join(targets, groups)
-        .where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-        .groupBy(*groups, "_q", "_side", value)
-        .agg(F.count("*").alias("_c"))
+    counts = df.withColumnRenamed(frequency, "_c") if frequency else value_frequencies(df, groups, value, "_c")
+    # stored, so that ranks and partition sums come from the same partitioning
+    ranged = materialize(counts.select(*groups, value, "_c").repartitionByRange(*groups, value).withColumn("_part", F.spark_partition_id()))
+    parts = ranged.groupBy(*groups, "_part").agg(F.sum("_c").alias("_in_part"))
+    of_group = Window.partitionBy(*groups)
+    earlier = of_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        *groups, "_part", F.coalesce(F.sum("_in_part").over(earlier), F.lit(0)).alias("_before"), F.sum("_in_part").over(of_group).alias("_n")
     )
-    w = Window.partitionBy(*groups, "_q", "_side").orderBy(value)
-    ranked = inside.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    hit = ranked.join(targets, [*groups, "_q", "_side"]).where(
-        (F.col("_below") + F.col("_cum") - F.col("_c") <= F.col("_rank"))
-        & (F.col("_rank") < F.col("_below") + F.col("_cum"))
-    )
-    per_q = hit.groupBy(*groups, "_q").agg(
-        F.max(F.when(F.col("_side") == "lo", F.col(value))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == "hi", F.col(value))).alias("_vhi"),
-        F.max("_frac").alias("_frac"),
-    )
-    interp = per_q.select(
-        *groups, "_q", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_v")
+    running = Window.partitionBy(*groups, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranks = ranged.withColumn("_end", F.sum("_c").over(running)).join(parts, [*groups, "_part"])
+    end = F.col("_before") + F.col("_end")
+
+    def at(rank):
+        return F.max(F.when((end - F.col("_c") <= rank) & (rank < end), F.col(value)))
+
+    position = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    picked = ranks.groupBy(*groups, "_n").agg(
+        *[at(F.floor(x)).alias(f"_lo{i}") for i, x in enumerate(position)], *[at(F.ceil(x)).alias(f"_hi{i}") for i, x in enumerate(position)]
     )
-    return interp.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("_q") == i, F.col("_v"))).alias(n) for i, n in enumerate(names)]
+    return picked.select(
+        *groups,
+        *[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * (x - F.floor(x))).alias(names[i]) for i, x in enumerate(position)],
     )

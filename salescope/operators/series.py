@@ -72,19 +72,16 @@ def monthly_sum(
 def fill_calendar(series: DataFrame, keys: Sequence[str], period: str, values: Sequence[str]) -> DataFrame:
     """Add the missing interior months of every series with 0 in ``values``.
 
-    The calendar is generated per series from its first and last month (stepping from month starts,
-    so February 29 is never carried into March), then left-joined to the observed months.
+    Each listed month brings the empty months up to the next one along (stepping from month starts, so
+    February 29 is never carried into March), so the series is computed once.
     """
-    keys = list(keys)
-    bounds = series.groupBy(*keys).agg(F.min(period).alias("_lo"), F.max(period).alias("_hi"))
-    calendar = bounds.select(
-        *keys,
-        F.explode(
-            F.sequence(F.trunc("_lo", "MM"), F.trunc("_hi", "MM"), F.expr("INTERVAL 1 MONTH"))
-        ).alias("_m"),
-    ).select(*keys, F.last_day("_m").alias(period))
-    filled = calendar.join(series, [*keys, period], "left")
-    return filled.select(*keys, period, *[F.coalesce(F.col(v), F.lit(0.0)).alias(v) for v in values])
+    following = F.lead(period).over(series_window(keys, period))
+    last = F.coalesce(F.add_months(F.trunc(following, "MM"), -1), F.trunc(period, "MM"))
+    months = F.posexplode(F.sequence(F.trunc(period, "MM"), "_last", F.expr("INTERVAL 1 MONTH"))).alias("_gap", "_month")
+    filled = series.withColumn("_last", last).select(*keys, *values, months)
+    return filled.select(
+        *keys, F.last_day("_month").alias(period), *[F.when(F.col("_gap") == 0, F.col(v)).otherwise(F.lit(0).cast(series.schema[v].dataType)).alias(v) for v in values]
+    )
 
 
 def rolling_mean(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions import beta_upper_f_p, t_test_p_from_r
-from salescope.operators.quantiles import exact_quantiles
+from salescope.operators.quantiles import exact_quantiles, value_frequencies
 from salescope.session import bounded_broadcast, materialize
 
 ALPHA = 0.05
@@ -121,30 +121,29 @@ def spearman_test(df: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def group_moments(df: DataFrame, groupings: Sequence[str], value: str) -> DataFrame:
-    """Per grouping column and group value, the moments both group tests need, in one pass.
+    """Per grouping column and group value, the moments both group tests need, in one pass over the rows.
 
-    Rows are expanded into (grouping, group value, value) for every grouping at once; one exact
-    median job and one aggregate then give, per group: n, the mean and within-sum of squares of
-    z = |value - group median| (Levene) and the mean and variance of the value (Welch). The result
-    has one row per group, so it is materialized and shared by the tests.
+    Rows are counted per grouping, group and value. From these counts come the exact medians and, per
+    group: n, the mean and within-sum of squares of z = |value - group median| (Levene) and the mean
+    and variance of the value (Welch). The result has one row per group, materialized for both tests.
     """
-    v = _num(value)
     labels = F.array(*[F.struct(F.lit(g).alias("grouping"), F.col(g).cast("string").alias("_g")) for g in groupings])
-    long = (
-        df.select(v.alias("_v"), F.explode(labels).alias("_k"))
-        .select("_k.grouping", "_k._g", "_v")
-        .where(F.col("_g").isNotNull() & F.col("_v").isNotNull())
+    long = df.select(_num(value).alias("_v"), F.explode(labels).alias("_k")).select("_k.grouping", "_k._g", "_v").where(F.col("_g").isNotNull())
+    keys = ["grouping", "_g"]
+    counts = materialize(value_frequencies(long, keys, "_v", "_c"))
+    med = exact_quantiles(counts, keys, "_v", [0.5], ["_med"], frequency="_c")
+    z = counts.join(bounded_broadcast(med), keys).withColumn("_z", F.abs(F.col("_v") - F.col("_med")))
+    means = z.groupBy(*keys).agg(
+        F.sum("_c").alias("_n"), (F.sum(F.col("_c") * F.col("_z")) / F.sum("_c")).alias("_zi"), (F.sum(F.col("_c") * F.col("_v")) / F.sum("_c")).alias("_m")
     )
-    med = exact_quantiles(long, ["grouping", "_g"], "_v", [0.5], ["_med"])
-    z = long.join(bounded_broadcast(med), ["grouping", "_g"]).withColumn("_z", F.abs(F.col("_v") - F.col("_med")))
-    per = z.groupBy("grouping", "_g").agg(
-        F.count("_v").alias("_n"),
-        F.avg("_z").alias("_zi"),
-        F.coalesce(F.var_samp("_z") * (F.count("_z") - 1), F.lit(0.0)).alias("_ssi"),
-        F.avg("_v").alias("_m"),
-        F.var_samp("_v").alias("_s2"),
+    # squares are taken around the means, which keeps their sums exact for large values
+    spread = z.join(bounded_broadcast(means), keys).groupBy(*keys, "_n", "_zi", "_m").agg(
+        F.sum(F.col("_c") * (F.col("_z") - F.col("_zi")) ** 2).alias("_ssi"),
+        F.sum(F.col("_c") * (F.col("_v") - F.col("_m")) ** 2).alias("_ssv"),
+        (F.min("_v") < F.max("_v")).alias("_varies"),
     )
-    return materialize(per)
+    variance = F.when(F.col("_n") > 1, F.when(F.col("_varies"), F.col("_ssv") / (F.col("_n") - 1)).otherwise(F.lit(0.0)))
+    return materialize(spread.select(*keys, "_n", "_zi", "_ssi", "_m", variance.alias("_s2")))
 
 
 def _levene(per: DataFrame, alpha: float) -> DataFrame:

@@ -192,8 +192,7 @@ def sales_kde_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian density of line sales per sub-category, scaled to counts on the shared histogram bins."""
     lines = read_order_lines(spark, folder)
     layout = distributions.shared_bins(lines, "sales")
-    width = layout["width"] or 0.0
-    return distributions.grouped_kde(lines, "sales", "sub_category", width)
+    return distributions.grouped_kde(lines, "sales", "sub_category", layout["width"])
 
 
 def pair_grid(spark: SparkSession, folder: str) -> DataFrame:

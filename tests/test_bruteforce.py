@@ -61,7 +61,8 @@ def test_kde_against_direct_sum(spark, sf_small, lines):
     v = lines["sales"].dropna().to_numpy(float)
     n_all = len(v)
     q1, q3 = np.quantile(v, [0.25, 0.75])
-    width = min((v.max() - v.min()) / (math.log2(n_all) + 1), 2 * (q3 - q1) * n_all ** (-1 / 3))
+    wanted = min((v.max() - v.min()) / (math.log2(n_all) + 1), 2 * (q3 - q1) * n_all ** (-1 / 3))
+    width = (v.max() - v.min()) / math.ceil((v.max() - v.min()) / wanted)
     for cat, g in lines.dropna(subset=["sales", "sub_category"]).groupby("sub_category"):
         x = g["sales"].to_numpy(float)
         bw = x.std(ddof=1) * len(x) ** -0.2

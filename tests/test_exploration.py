@@ -131,19 +131,17 @@ def test_kde_integrates_to_group_counts(spark, sf_small):
     assert (df["y"] >= 0).all()
 
 
-def test_quantile_narrowing_passes_stay_exact(spark, monkeypatch):
+def test_quantiles_do_not_depend_on_partitions_or_row_order(spark):
     import numpy as np
 
     from salescope.operators import quantiles
 
-    # tiny limits force the histogram narrowing passes that large groups would take
-    monkeypatch.setattr(quantiles, "EXACT_BRACKET_ROWS", 5)
-    monkeypatch.setattr(quantiles, "HISTOGRAM_BUCKETS", 4)
     rng = np.random.default_rng(11)
     rows = [("hot", float(v)) for v in rng.normal(size=3000).round(3)]
-    rows += [("cold", float(v)) for v in rng.integers(0, 5, 40)]
+    rows += [("cold", float(v)) for v in rng.integers(0, 5, 40)] + [("one", 7.0), ("hot", None), ("hot", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in quantiles.exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.9], ["a", "b", "c"], accuracy=20).collect()}
-    for g in ("hot", "cold"):
-        vals = [v for k, v in rows if k == g]
-        assert [got[g]["a"], got[g]["b"], got[g]["c"]] == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.9])))
+    for dealt in (df.repartition(64), df.orderBy("v").repartition(64, "v")):
+        got = {r["g"]: r for r in quantiles.exact_quantiles(dealt, ["g"], "v", [0.25, 0.5, 0.9], ["a", "b", "c"]).collect()}
+        for g in ("hot", "cold", "one"):
+            vals = [v for k, v in rows if k == g and v is not None and v == v]
+            assert [got[g]["a"], got[g]["b"], got[g]["c"]] == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.9])))
