@@ -121,3 +121,25 @@ def horizon_bias(errors: DataFrame) -> DataFrame:
         ),
         F.avg(F.when(has, F.when(signed > 0, 1.0).otherwise(0.0))).alias("share_over"),
     )
+
+
+def best_model_forecasts(errors: DataFrame) -> DataFrame:
+    """Per series and period, the newest forecast of the model that had forecast the series best before.
+
+    Forecasts without a prediction, or issued after their period ended, take no part. Models are compared by
+    their mean absolute error over earlier periods; those without any come last, ties go by name.
+    """
+    ended_us = (F.unix_date("period").cast("bigint") + 1) * F.lit(86_400_000_000)
+    usable = errors.where(F.col("predicted").isNotNull() & (F.unix_micros("made_at") <= ended_us))
+    # one row per series, model and period from here on
+    months = usable.groupBy("state", "model", "period").agg(
+        F.count("*").alias("_n"),
+        F.sum("abs_error").alias("_total"),
+        F.max_by(F.struct("forecast_id", "predicted", "actual", "abs_error"), F.struct("made_at", "forecast_id")).alias("_newest"),
+    )
+    earlier = Window.partitionBy("state", "model").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    n_past = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    rated = months.withColumn("n_past", n_past).withColumn("past_mae", F.try_divide(F.sum("_total").over(earlier), F.col("n_past")))
+    choice = F.struct("model", "n_past", "past_mae", "_newest")
+    best = rated.groupBy("state", "period").agg(F.min_by(choice, F.struct(F.col("past_mae").isNull(), "past_mae", "model")).alias("_b"))
+    return best.select("state", "period", "_b.model", "_b._newest.forecast_id", "_b.n_past", "_b.past_mae", "_b._newest.predicted", "_b._newest.actual", "_b._newest.abs_error")

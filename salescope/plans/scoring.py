@@ -8,7 +8,7 @@ from salescope.operators import forecast_eval as fe
 from salescope.plans.monthly import COUNTED_LINES_SQL
 from salescope.session import run_folder
 from salescope.sources import SCORES_SCHEMA, read_forecasts, read_order_lines
-from salescope.sources.files import read_json, write_json
+from salescope.sources.files import read_json, write_json, write_parquet
 
 
 def _errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +135,21 @@ FROM ({FORECAST_ERRORS_SQL}) GROUP BY model, horizon"""
 def forecast_bias_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Systematic over- or under-forecasting of each model by horizon, which absolute errors hide."""
     return fe.horizon_bias(_errors(spark, folder))
+
+
+BEST_MODEL_FORECASTS_SQL = f"""WITH u AS (SELECT * FROM ({FORECAST_ERRORS_SQL})
+  WHERE predicted IS NOT NULL AND epoch_us(made_at) <= epoch_us((period + 1)::TIMESTAMP)),
+c AS (SELECT DISTINCT state, period, model FROM u),
+r AS (SELECT c.state, c.period, c.model, count(p.forecast_id)::BIGINT AS n_past, avg(p.abs_error) AS past_mae
+      FROM c LEFT JOIN u p ON p.state IS NOT DISTINCT FROM c.state AND p.model = c.model AND p.period < c.period GROUP BY ALL),
+b AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY state, period ORDER BY past_mae NULLS LAST, model) = 1)
+SELECT b.state, b.period, b.model, u.forecast_id, b.n_past, b.past_mae, u.predicted, u.actual, u.abs_error
+FROM b JOIN u ON u.state IS NOT DISTINCT FROM b.state AND u.period = b.period AND u.model = b.model
+QUALIFY row_number() OVER (PARTITION BY b.state, b.period ORDER BY u.made_at DESC, u.forecast_id DESC) = 1"""
+
+
+def best_model_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast to publish for every series and month, from the model that had done best so far; saved as a table."""
+    path = f"{run_folder(spark, 'best_model_forecasts')}/forecasts"
+    write_parquet(fe.best_model_forecasts(_errors(spark, folder)), path)
+    return spark.read.parquet(path)

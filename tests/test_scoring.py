@@ -15,6 +15,7 @@ CASES = [
     (sc.model_leaderboard, sc.MODEL_LEADERBOARD_SQL, ["state", "model"]),
     (sc.latest_run_scores, sc.LATEST_RUN_SCORES_SQL, ["model", "state"]),
     (sc.forecasts_issued_late, sc.FORECASTS_ISSUED_LATE_SQL, ["forecast_id"]),
+    (sc.best_model_forecasts, sc.BEST_MODEL_FORECASTS_SQL, ["state", "period"]),
     (sc.forecast_bias_by_model, sc.FORECAST_BIAS_BY_MODEL_SQL, ["model", "horizon"]),
 ]
 
