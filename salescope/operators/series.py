@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from salescope.functions import money_sum, month_end, parse_mdy
 
@@ -32,7 +33,8 @@ def monthly_groups(
     through a flag computed from the grouping expression itself: the date is parsed once per line
     (a row filter before the aggregate would be evaluated in addition to the grouping key).
     """
-    month = month_end(parse_mdy(F.col(date_col)))
+    day = F.col(date_col) if isinstance(lines.schema[date_col].dataType, DateType) else parse_mdy(F.col(date_col))
+    month = month_end(day)
     return (
         lines.groupBy(*keys, month.alias(out), *extra)
         .agg(*aggs, F.max(month.isNotNull()).alias("_valid_month"))

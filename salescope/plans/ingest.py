@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salescope.operators.features import feature_table
 from salescope.session import run_folder
-from salescope.sources import read_order_csv_lines
-from salescope.sources.csv_ingest import parse_lines, read_accepted, read_quarantine, write_ingest
+from salescope.sources import FEATURE_TABLE_SCHEMA, read_order_csv_lines
+from salescope.sources.csv_ingest import parse_lines, read_accepted, read_export_lines, read_quarantine, write_ingest
+from salescope.sources.files import write_parquet
 
 
 def _ingest(spark: SparkSession, folder: str) -> str:
@@ -23,3 +25,14 @@ def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines the ingest rejects, with the first reason each fails."""
     return read_quarantine(spark, _ingest(spark, folder))
+
+
+def export_files_to_feature_table(spark: SparkSession, exports: str) -> DataFrame:
+    """Scan the CSV export files under ``exports``, set bad lines aside and build the monthly feature table.
+
+    Accepted lines, the quarantine and the feature table are stored in a new folder of the work root.
+    """
+    path = run_folder(spark, "export_files")
+    write_ingest(parse_lines(read_export_lines(spark, exports), keep_skipped=False), f"{path}/lines")
+    write_parquet(feature_table(read_accepted(spark, f"{path}/lines")), f"{path}/feature_table")
+    return spark.read.schema(FEATURE_TABLE_SCHEMA).parquet(f"{path}/feature_table")

@@ -69,6 +69,17 @@ QUARANTINE_SCHEMA = StructType(
 )
 
 
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all export files under ``path`` as raw bytes: file_name, line_no, line.
+
+    Large files are read in splits by many tasks, so ``line_no`` only tells lines apart. Lines end in
+    LF or CRLF.
+    """
+    text = spark.read.schema("value string").option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    line = F.when(F.col("value").endswith("\r"), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
+    return text.select(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), line.cast("binary").alias("line"))
+
+
 def _unquote(f: Column) -> Column:
     quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
     inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))

@@ -160,3 +160,19 @@ def test_a_very_long_quoted_field_is_one_field(spark):
     line = f'1,"{long}",2'.replace('a b', 'a ""b')
     found = spark.createDataFrame([("," + line,)], "line string").select(F.regexp_extract_all("line", F.lit(FIELD_PATTERN), F.lit(1)).alias("f")).first().f
     assert [len(x) for x in found] == [1, len(line) - 4, 1]
+
+
+def test_export_files_are_scanned_as_raw_lines(spark, tmp_path):
+    from salescope.plans.ingest import export_files_to_feature_table
+    from salescope.sources.csv_ingest import HEADER, read_export_lines
+
+    def line(month, sales):
+        return f'{month},O,{month}/3/2021,,"Caf\xe9, fast",C,N,S,X,Y,Z,,R,P,F,Chairs,"a ""b""",{sales},2,0,0'
+
+    first = [HEADER, *[line(m, m) for m in range(1, 5)], "broken,line"]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(first).encode("latin-1"))
+    (tmp_path / "b.csv").write_bytes("\n".join([line(m, m) for m in range(5, 8)] + [""]).encode("latin-1"))
+    raw = {bytes(r.line).decode("latin-1") for r in read_export_lines(spark, str(tmp_path)).collect()}
+    assert line(1, 1) in raw and "broken,line" in raw
+    (row,) = export_files_to_feature_table(spark, str(tmp_path)).collect()
+    assert (row.trend, row.sales, row.chairs, row.sales_lag_1, row.sales_lag_6) == (6, 7.0, 2, 6.0, 1.0)
