@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from salescope.llm.rows import row_address
 from salescope.session import ship_package
 
 #: Bytes of distinct texts that one task holds in memory before it spills.
@@ -115,14 +116,13 @@ def _merge_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, keep_id, group_size, kept and text_sha256 for every row of ``docs`` (BIGINT doc_id, text).
+    """doc_id, keep_id, group_size, kept and text_sha256 for every row of the Parquet table ``docs`` (BIGINT doc_id, text).
 
-    Of equal texts the row with the smallest doc_id stays; null ids come last, and of rows that tie the
-    first in the table stays. ``docs`` must read the same rows in the same order each time, as stored
-    tables do.
+    Of equal texts the row with the smallest doc_id stays; null ids come last, and of rows that tie one
+    stays, always the same.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64(*row_address(docs)).alias("row"))
     local = rows.mapInArrow(_deduplicate_rows, "text binary, no_id boolean, doc_id long, row long, n long")
     dealt = local.repartition(F.xxhash64("text"))
     groups = dealt.mapInArrow(_merge_groups, "digest string, keep_id long, keep_row long, group_size long")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm.components import connected_components
+from salescope.llm.rows import row_address
 from salescope.session import bounded_broadcast, materialize
 
 #: Least Jaccard similarity of two lines that count as the same, and the characters of a shingle.
@@ -26,11 +27,10 @@ BANDS, ROWS = 10, 3
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line: row (of the document), line_no (from 0), place (in the table), line and its 64-bit key."""
-    # numbered in a step of its own: beside posexplode, the lines would be numbered
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    lines = rows.select("row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select("row", "line_no", F.monotonically_increasing_id().alias("place"), "line", F.xxhash64("line").alias("key"))
+    """Every line: file and at (the document's address), line_no (from 0), place (in this read), line and its 64-bit key."""
+    file, at = row_address(docs)
+    lines = docs.select(file.alias("file"), at.alias("at"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
+    return lines.select("file", "at", "line_no", F.monotonically_increasing_id().alias("place"), "line", F.xxhash64("line").alias("key"))
 
 
 def _filled(line: Column) -> Column:
@@ -87,19 +87,19 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per row of the stored table ``docs``: row, n_lines and ``dropped``, the numbers of lines to drop.
+    """One row per row of the Parquet table ``docs``: file, at, n_lines and ``dropped``, the numbers of lines to drop.
 
     Lines are cut at line breaks. A line goes if an equal or similar line stands earlier in the table,
-    in the same document or another. Blank lines always stay. Null texts are one blank line. ``row`` is
-    the row's monotonically_increasing_id.
+    in the same document or another. Blank lines always stay. Null texts are one blank line. ``file``
+    and ``at`` are the row's address.
     """
     lines = _lines(docs)
-    places = materialize(lines.select("row", "line_no", "place", F.when(_filled(F.col("line")), F.col("key")).alias("key")))
+    places = materialize(lines.select("file", "at", "line_no", "place", F.when(_filled(F.col("line")), F.col("key")).alias("key")))
     roots = connected_components(similar_lines(lines, similarity))
-    grouped = places.join(bounded_broadcast(roots), F.col("key") == F.col("node"), "left").select("row", "line_no", "place", F.coalesce("root", "key").alias("component"))
+    grouped = places.join(bounded_broadcast(roots), F.col("key") == F.col("node"), "left").select("file", "at", "line_no", "place", F.coalesce("root", "key").alias("component"))
     kept = grouped.filter("component is not null").groupBy("component").agg(F.min("place").alias("kept"), F.count("*").alias("n")).filter("n > 1")
     marked = grouped.join(kept, "component", "left")
-    return marked.groupBy("row").agg(F.count("*").alias("n_lines"), F.sort_array(F.collect_list(F.when(F.col("place") != F.col("kept"), F.col("line_no")))).alias("dropped"))
+    return marked.groupBy("file", "at").agg(F.count("*").alias("n_lines"), F.sort_array(F.collect_list(F.when(F.col("place") != F.col("kept"), F.col("line_no")))).alias("dropped"))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -107,8 +107,9 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Data
 
     Documents always stay; one whose lines all stand elsewhere keeps an empty text.
     """
-    changed = repeated_lines(docs, similarity).filter(F.size("dropped") > 0).select(F.col("row").alias("_changed"), F.col("dropped").alias("_dropped"))
-    rows = docs.withColumn("_row", F.monotonically_increasing_id()).join(changed, F.col("_row") == F.col("_changed"), "left")
+    changed = repeated_lines(docs, similarity).filter(F.size("dropped") > 0).select(F.col("file").alias("_file"), F.col("at").alias("_at"), F.col("dropped").alias("_dropped"))
+    file, at = row_address(docs)
+    rows = docs.join(changed, (file == F.col("_file")) & (at == F.col("_at")), "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i)), "\n")
     out = rows.withColumn("text", F.when(F.col("_dropped").isNotNull(), left).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
@@ -120,5 +121,6 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Find repeated lines in all documents: doc_id, n_lines, n_dropped and the dropped lines' numbers."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = repeated_lines(docs)
-    ids = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id")
-    return ids.join(found, "row").select("doc_id", "n_lines", F.size("dropped").cast("long").alias("n_dropped"), "dropped")
+    file, at = row_address(docs)
+    ids = docs.select(file.alias("file"), at.alias("at"), "doc_id")
+    return ids.join(found, ["file", "at"]).select("doc_id", "n_lines", F.size("dropped").cast("long").alias("n_dropped"), "dropped")

@@ -23,6 +23,7 @@ from xxhash import xxh64_intdigest
 
 from salescope.llm.components import connected_components
 from salescope.llm.hashing import text_bytes
+from salescope.llm.rows import row_address
 from salescope.session import materialize, ship_package
 
 SHINGLE_WORDS = 3
@@ -87,22 +88,24 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """row, doc_id, fp, component_id and kept for every row of ``docs`` (doc_id, text).
+    """file, at, doc_id, fp, component_id and kept for every row of the Parquet table ``docs`` (doc_id, text).
 
     Documents belong together if a chain of fingerprints, each within ``max_bits`` of the next, joins
     them; component_id is the smallest doc_id of all that are joined. One row of each component is kept:
-    the one with that id (null ids come last), and of rows that tie the first in the table. ``row`` is
-    the row's monotonically_increasing_id, so ``docs`` must be a stored table.
+    the one with that id (null ids come last), and of rows that tie the one with the smallest address,
+    which is ``file`` and ``at``.
     """
     ship_package(docs.sparkSession)
-    prints = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", fingerprint(F.col("text"), words).alias("fp")))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    file, at = row_address(docs)
+    prints = materialize(docs.select(file.alias("file"), at.alias("at"), "doc_id", fingerprint(F.col("text"), words).alias("fp")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "file", "at"))
     distinct = materialize(prints.groupBy("fp").agg(first.alias("first")))
     roots = connected_components(fingerprint_links(distinct.select("fp"), max_bits))
     members = distinct.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     smallest = members.groupBy("root").agg(F.min("first").alias("first"))
     groups = members.select("fp", "root").join(smallest, "root").select("fp", "first")
-    return prints.join(groups, "fp").select("row", "doc_id", "fp", F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"))
+    kept = (F.col("file") == F.col("first.file")) & (F.col("at") == F.col("first.at"))
+    return prints.join(groups, "fp").select("file", "at", "doc_id", "fp", F.col("first.doc_id").alias("component_id"), kept.alias("kept"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +115,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The stored table ``docs`` with one document of each near-duplicate group; columns unchanged."""
-    dropped = near_duplicates(docs).filter(~F.col("kept")).select(F.col("row").alias("_dropped"))
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    return rows.join(dropped, F.col("_row") == F.col("_dropped"), "left_anti").select(*docs.columns)
+    """The Parquet table ``docs`` with one document of each near-duplicate group; columns unchanged."""
+    dropped = near_duplicates(docs).filter(~F.col("kept")).select(F.col("file").alias("_file"), F.col("at").alias("_at"))
+    file, at = row_address(docs)
+    return docs.join(dropped, (file == F.col("_file")) & (at == F.col("_at")), "left_anti")

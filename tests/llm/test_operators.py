@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from salescope.llm import dedup, hashing, licenses, lines, mixing, packing, quality, simhash, toxicity, vectors, warc
+from salescope.llm import dedup, hashing, licenses, lines, mixing, packing, quality, rows, simhash, toxicity, vectors, warc
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_chars long, row long, fp string"
 RNG = np.random.default_rng(3)
@@ -49,6 +49,19 @@ def rows_of(docs):
     return [(r.doc_id, r.text or "") for r in docs.collect()]
 
 
+def test_row_addresses_do_not_depend_on_how_the_table_is_cut(spark, docs):
+    def addresses():
+        again = spark.read.parquet(*docs.inputFiles())
+        return sorted(map(str, again.select(*rows.row_address(again), "doc_id", "text").collect()))
+
+    before = addresses()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        assert addresses() == before
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_exact_duplicates(docs, none):
     groups = defaultdict(list)
     for doc_id, text in rows_of(docs):
