@@ -5,8 +5,8 @@ sub-category) with no watermark, and the group of lines without a valid date is
 aggregate: a line loaded months after its order date still updates its
 month. The state store holds one row per group, so it is bounded by states x months x categories,
 not by lines. Each micro-batch emits the groups it changed (update mode) and ``foreachBatch``
-upserts them into a versioned table keyed by batch id, so a replayed batch rewrites the same
-version. Progress lives in the checkpoint folder; a restart resumes where the last batch ended.
+upserts them into a versioned table keyed by batch id, so a batch that is replayed after its version was
+published changes nothing. A table therefore belongs to one checkpoint. Progress lives in the checkpoint folder; a restart resumes where the last batch ended.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from salescope.functions.numeric import MONEY
 from salescope.operators.series import monthly_groups
 from salescope.sources import ORDER_LINES_SCHEMA
-from salescope.streaming.versioned import read_latest, write_version
+from salescope.streaming.versioned import latest, publish, read_latest
 
 KEYS = ["state", "month_end", "sub_category"]
 RESULT_SCHEMA = StructType(
@@ -50,9 +50,14 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
 def _upsert(table: str):
     def apply(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        previous = read_latest(spark, table, RESULT_SCHEMA, below=batch_id)
-        kept = previous.join(changed.select(*KEYS), [previous[k].eqNullSafe(changed[k]) for k in KEYS], "left_anti")
-        write_version(kept.unionByName(changed.select(*RESULT_SCHEMA.fieldNames())), table, batch_id)
+        last = latest(spark, table)
+        if last is not None and last["version"] >= batch_id:
+            return
+        rows = read_latest(spark, table, RESULT_SCHEMA).withColumn("new", F.lit(False)).unionByName(changed.withColumn("new", F.lit(True)))
+        # the batch is read once: a second use would run its stateful step again
+        values = F.struct(*[c for c in RESULT_SCHEMA.fieldNames() if c not in KEYS])
+        merged = rows.groupBy(*KEYS).agg(F.max_by(values, "new").alias("values"))
+        publish(merged.select(*KEYS, "values.*"), table, batch_id)
 
     return apply
 

@@ -2,10 +2,9 @@
 
 Each refresh takes the lines loaded after the recorded watermark (up to an optional bound), adds
 their month x sub-category totals into the stored aggregates (an upsert: existing groups are
-summed, new ones inserted), records the new watermark and rebuilds the feature table from the
-store. The store, the progress record and the feature table are versioned snapshots: the aggregates
-of version n+1 are written before the progress record n+1, so a refresh interrupted in between is
-simply repeated from version n and no line is counted twice.
+summed, new ones inserted) and rebuilds the feature table from the store. Both are versioned snapshots.
+One record publishes the new aggregates together with the new watermark, so a refresh interrupted
+before it is simply repeated and no line is counted twice.
 """
 
 from __future__ import annotations
@@ -14,13 +13,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from salescope.functions.numeric import MONEY
 from salescope.operators.features import category_column, temporal_features
 from salescope.operators.series import monthly_groups
 from salescope.sources.schemas import FEATURE_CATEGORIES
-from salescope.streaming.versioned import latest_version, read_version, write_version
+from salescope.streaming.versioned import latest, publish, read_latest
 
 AGG_SCHEMA = StructType(
     [
@@ -31,21 +30,16 @@ AGG_SCHEMA = StructType(
         StructField("n_lines", LongType()),
     ]
 )
-PROGRESS_SCHEMA = StructType([StructField("version", LongType()), StructField("loaded_until", TimestampType())])
 
 
-def _paths(store: str) -> tuple[str, str, str]:
-    return f"{store}/aggregates", f"{store}/progress", f"{store}/feature_table"
+def _paths(store: str) -> tuple[str, str]:
+    return f"{store}/aggregates", f"{store}/feature_table"
 
 
 def progress(spark: SparkSession, store: str) -> tuple[int, dt.datetime | None]:
     """(version, loaded_until) of the last completed refresh; (0, None) before the first."""
-    _, prog, _ = _paths(store)
-    v = latest_version(spark, prog)
-    if v is None:
-        return 0, None
-    row = read_version(spark, prog, v, PROGRESS_SCHEMA).first()
-    return int(row["version"]), row["loaded_until"]
+    last = latest(spark, _paths(store)[0])
+    return (last["version"], last["loaded_until"]) if last else (0, None)
 
 
 def batch_aggregates(lines: DataFrame) -> DataFrame:
@@ -66,7 +60,7 @@ def refresh(spark: SparkSession, lines: DataFrame, store: str, loaded_until: dt.
 
     Returns the new version. Re-running with the same bound after it completed changes nothing.
     """
-    aggs, prog, _ = _paths(store)
+    aggs, _ = _paths(store)
     version, watermark = progress(spark, store)
     batch = lines
     if watermark is not None:
@@ -76,9 +70,9 @@ def refresh(spark: SparkSession, lines: DataFrame, store: str, loaded_until: dt.
     new_mark = batch.agg(F.max("loaded_at")).first()[0]
     if new_mark is None:
         return version
-    previous = read_version(spark, aggs, version, AGG_SCHEMA) if version else spark.createDataFrame([], AGG_SCHEMA)
     merged = (
-        previous.unionByName(batch_aggregates(batch))
+        read_latest(spark, aggs, AGG_SCHEMA)
+        .unionByName(batch_aggregates(batch))
         .groupBy("order_date", "sub_category")
         .agg(
             F.sum("quantity").cast("bigint").alias("quantity"),
@@ -86,17 +80,13 @@ def refresh(spark: SparkSession, lines: DataFrame, store: str, loaded_until: dt.
             F.sum("n_lines").cast("bigint").alias("n_lines"),
         )
     )
-    write_version(merged, aggs, version + 1)
-    mark = loaded_until if loaded_until is not None else new_mark
-    write_version(spark.createDataFrame([(version + 1, mark)], PROGRESS_SCHEMA), prog, version + 1)
+    publish(merged, aggs, version + 1, loaded_until if loaded_until is not None else new_mark)
     return version + 1
 
 
 def feature_table_from_store(spark: SparkSession, store: str, categories=FEATURE_CATEGORIES) -> DataFrame:
     """The monthly feature table rebuilt from the stored aggregates of the latest refresh."""
-    aggs, _, _ = _paths(store)
-    version, _ = progress(spark, store)
-    stored = read_version(spark, aggs, version, AGG_SCHEMA) if version else spark.createDataFrame([], AGG_SCHEMA)
+    stored = read_latest(spark, _paths(store)[0], AGG_SCHEMA)
     pivot = [
         F.coalesce(F.sum(F.when(F.col("sub_category") == c, F.col("quantity"))), F.lit(0)).cast("bigint").alias(category_column(c))
         for c in categories
@@ -118,9 +108,11 @@ def refresh_feature_table(spark: SparkSession, lines: DataFrame, store: str, loa
     """One refresh step: upsert the new lines, rebuild the feature table, write it as the version
     matching the store, and return it."""
     version = refresh(spark, lines, store, loaded_until)
-    _, _, features = _paths(store)
+    _, features = _paths(store)
     table = feature_table_from_store(spark, store)
     if not version:
         return table
-    write_version(table, features, version)
-    return spark.read.schema(table.schema).parquet(f"{features}/v={version}")
+    last = latest(spark, features)
+    if last is None or last["version"] < version:
+        publish(table, features, version)
+    return read_latest(spark, features, table.schema)

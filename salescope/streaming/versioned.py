@@ -1,42 +1,50 @@
-"""Versioned snapshot tables: each update writes a complete new version folder ``v=<n>``.
+"""Versioned snapshot tables: each update writes a complete snapshot and then publishes it.
 
-A version becomes visible only when its write job commits, so readers never see half a table, and
-rewriting the same version after a failure replaces it. Readers take the highest committed version.
+A snapshot goes to a new folder under ``<table>/snapshots``; one record in ``<table>/versions`` then names
+the folder, its version and the load time its data reach. Readers follow the records only, so they never
+see half a snapshot, and an update that stops before its record has changed nothing. Earlier snapshots
+stay until the table's owner removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-VERSION = "v"
-
+_RECORD = "version long, folder string, loaded_until timestamp"
 
-def write_version(df: DataFrame, table: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table}/{VERSION}={version}")
 
+def _record(spark: SparkSession, table: str, version: int, folder: str, loaded_until: dt.datetime | None) -> None:
+    record = spark.createDataFrame([(version, folder, loaded_until)], _RECORD)
+    record.coalesce(1).write.mode("append").parquet(f"{table}/versions")
 
-def latest_version(spark: SparkSession, table: str, below: int | None = None) -> int | None:
-    """Highest committed version (optionally below a bound), or None when there is none."""
-    try:
-        versions = spark.read.parquet(table).select(VERSION)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    if below is not None:
-        versions = versions.where(F.col(VERSION) < below)
-    return versions.agg(F.max(VERSION)).first()[0]
 
+def publish(df: DataFrame, table: str, version: int, loaded_until: dt.datetime | None = None) -> None:
+    """Write ``df`` as the snapshot ``version`` of ``table`` and make it the one that readers see."""
+    folder = f"snapshots/{version}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{table}/{folder}")
+    _record(df.sparkSession, table, version, folder, loaded_until)
 
-def read_version(spark: SparkSession, table: str, version: int, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{table}/{VERSION}={version}")
 
-
-def read_latest(spark: SparkSession, table: str, schema: StructType, below: int | None = None) -> DataFrame:
-    """The latest committed snapshot, or an empty frame with ``schema``."""
-    v = latest_version(spark, table, below)
-    if v is None:
+def latest(spark: SparkSession, table: str) -> Row | None:
+    """The record (version, folder, loaded_until) of the newest published snapshot, or None."""
+    try:
+        records = spark.read.schema(_RECORD).parquet(f"{table}/versions")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return records.orderBy(F.desc("version"), "folder").first()
+
+
+def read_latest(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The newest published snapshot, or an empty frame with ``schema``."""
+    last = latest(spark, table)
+    if last is None:
         return spark.createDataFrame([], schema)
-    return read_version(spark, table, v, schema)
+    return spark.read.schema(schema).parquet(f"{table}/{last['folder']}")

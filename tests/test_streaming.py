@@ -1,10 +1,11 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from salescope.sources import ORDER_LINES_SCHEMA
-from salescope.streaming import monthly_stream, refresh
+from salescope.streaming import monthly_stream, refresh, versioned
 
 
 def _line(row_id, order_date, state, sub, sales, qty, loaded):
@@ -47,8 +48,42 @@ def test_refresh_is_idempotent_per_bound(spark):
     assert refresh.refresh(spark, df, store, bound) == 1
     assert refresh.refresh(spark, df, store) == 2
     assert refresh.refresh(spark, df, store) == 2
-    stored = refresh.read_version(spark, f"{store}/aggregates", 2, refresh.AGG_SCHEMA)
+    stored = versioned.read_latest(spark, f"{store}/aggregates", refresh.AGG_SCHEMA)
     rows = {(r.order_date, r.sub_category): (float(r.sales), r.quantity, r.n_lines) for r in stored.collect()}
     assert rows[(dt.date(2020, 1, 31), "Chairs")] == (11.25, 4, 2)
     assert rows[(dt.date(2020, 3, 31), "Tables")] == (0.0, 4, 2)
     assert sum(n for _, _, n in rows.values()) == 5
+
+
+def _stop(*_):
+    raise RuntimeError("stopped before the record")
+
+
+def test_refresh_stopped_before_its_record_is_repeated(spark, monkeypatch):
+    store = tempfile.mkdtemp(prefix="refresh-test-") + "/store"
+    df = spark.createDataFrame(LINES, ORDER_LINES_SCHEMA)
+    refresh.refresh(spark, df, store, dt.datetime(2020, 2, 15))
+    with monkeypatch.context() as patch:
+        patch.setattr(versioned, "_record", _stop)
+        with pytest.raises(RuntimeError):
+            refresh.refresh(spark, df, store)
+    assert refresh.progress(spark, store) == (1, dt.datetime(2020, 2, 15))
+    assert refresh.refresh(spark, df, store) == 2
+    stored = versioned.read_latest(spark, f"{store}/aggregates", refresh.AGG_SCHEMA)
+    assert stored.agg(F.sum("n_lines")).first()[0] == 5
+
+
+def test_stream_stopped_before_its_record_is_repeated(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    spark.createDataFrame(LINES, ORDER_LINES_SCHEMA).coalesce(1).write.parquet(f"{root}/landing/drop")
+
+    def run():
+        monthly_stream.start_monthly_sales_stream(spark, f"{root}/landing/*", f"{root}/table", f"{root}/ck").awaitTermination()
+
+    with monkeypatch.context() as patch:
+        patch.setattr(versioned, "_record", _stop)
+        with pytest.raises(Exception, match="stopped before the record"):
+            run()
+    assert monthly_stream.read_monthly_sales_table(spark, f"{root}/table").count() == 0
+    run()
+    assert monthly_stream.read_monthly_sales_table(spark, f"{root}/table").agg(F.sum("n_lines")).first()[0] == 5
