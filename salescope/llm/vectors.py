@@ -2,9 +2,10 @@
 
 Vectors get one more component that makes them all equally long, so the largest inner product is the
 smallest distance, and are then rotated at random, which spreads their information evenly over all
-dimensions. They are kept in lists around centroids. A query probes its nearest lists and scans them in
-blocks of dimensions: after each block a hypothesis test on the partial distance abandons the candidates
-that can hardly come near enough. The exact inner product of the original vectors decides about the rest.
+dimensions. They are kept in lists around centroids. A sample gives each query a first bound; it probes every
+list whose radius lets a vector reach that bound, which is all of them if the vectors form no clusters. Lists
+are scanned in blocks of dimensions: after each block a hypothesis test on the partial distance abandons the
+candidates that can hardly come near enough. The exact inner product of the original vectors decides about the rest.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ from salescope.session import materialize, ship_package
 NEIGHBOURS = 20
 #: At most about this many vectors fit the centroids and give each query its first bound.
 SAMPLE = 8_192
-#: Share of the lists that a query probes, and the least number of them.
-PROBED, LEAST_PROBES = 0.25, 12
 #: Dimensions scanned between two tests, and the width of the test in standard errors.
-BLOCK_DIMS, ERRORS = 16, 2.1
+BLOCK_DIMS, ERRORS = 16, 4.0
+#: Once this share of a group's pairs is left, their inner products cost less than another block.
+FEW = 0.01
 #: Vectors, and queries, that meet in one group.
 GROUP = 2_048
 
@@ -88,20 +89,24 @@ def _scan(index: Index, k: int, rows: np.ndarray, ids: np.ndarray, queries: np.n
     """For each query, its best candidates of one group: (query id, ids, inner products)."""
     turned, asked = index.rotate(rows), index.rotate(queries, queries=True)
     total = turned.shape[1]
-    blocks = [(np.ascontiguousarray(turned[:, at : at + BLOCK_DIMS]), at, min(total, at + BLOCK_DIMS)) for at in range(0, total, BLOCK_DIMS)]
-    for query, query_id, bound, turned_query in zip(queries, query_ids, bounds, asked, strict=True):
-        # an inner product of at least ``bound`` means a squared distance of at most this
-        reach = query @ query + index.longest**2 - 2 * bound
-        alive = np.flatnonzero(ids != query_id)
-        partial = np.zeros(len(alive))
-        for block, at, end in blocks:
-            partial = partial + ((block[alive] - turned_query[at:end]) ** 2).sum(axis=1)
-            slack = (1 + ERRORS / np.sqrt(end)) ** 2 if end < total else 1 + 1e-9
-            near = partial * (total / end) <= reach * slack + 1e-9
-            alive, partial = alive[near], partial[near]
-        scores = (rows[alive] * query).sum(axis=1)
-        best = _best(ids[alive], scores, k)
-        yield query_id, ids[alive][best], scores[best]
+    # an inner product of at least the bound means a squared distance of at most this
+    reach = (queries**2).sum(axis=1) + index.longest**2 - 2 * bounds + 1e-9 * index.longest**2
+    alive = ids != query_ids[:, None]
+    partial = np.zeros(alive.shape)
+    for at in range(0, total, BLOCK_DIMS):
+        block, wanted, end = turned[:, at : at + BLOCK_DIMS], asked[:, at : at + BLOCK_DIMS], min(total, at + BLOCK_DIMS)
+        partial += wanted @ (-2 * block.T)
+        partial += (block**2).sum(axis=1)
+        partial += (wanted**2).sum(axis=1)[:, None]
+        slack = (1 + ERRORS / np.sqrt(end)) ** 2 if end < total else 1 + 1e-9
+        alive &= partial <= (reach * slack * end / total)[:, None]
+        if np.count_nonzero(alive) <= FEW * alive.size:
+            break
+    for i in np.flatnonzero(alive.any(axis=1)):
+        near = np.flatnonzero(alive[i])
+        scores = (rows[near] * queries[i]).sum(axis=1)
+        best = _best(ids[near], scores, k)
+        yield query_ids[i], ids[near][best], scores[best]
 
 
 def usable(vector: Column) -> Column:
@@ -110,13 +115,14 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, sample_size: int = SAMPLE) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every row of ``vectors`` that ``is_query`` marks.
 
     ``vectors`` has a BIGINT vec_id and an array ``embedding``. Returns query_id, rank (from 1), vec_id and
     score; ties go to the smaller vec_id, fewer than ``k`` rows only if there are fewer candidates. Rows with
     a null id, unusable vectors, and vectors whose length is not the most common one take no part. Rows
     that share an id are one candidate, with the best of their scores, and never their own neighbour.
+    ``sample_size`` changes the cost only: the sample sets bounds and is not a source of neighbours.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -129,7 +135,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     dims = shape["dims"]
     whole = whole.filter(F.size("vector") == dims)
-    index = fit(whole.select("vec_id", "vector"), dims, shape["n"], float(np.sqrt(shape["square"])))
+    index = fit(whole.select("vec_id", "vector"), dims, shape["n"], float(np.sqrt(shape["square"])), sample_size)
     n_lists = len(index.centroids)
     shared = spark.sparkContext.broadcast(index)
 
@@ -137,40 +143,43 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
         for b in batches:
             if b.num_rows:
                 rows = np.array(b["vector"].flatten()).reshape(-1, dims)
-                lists = shared.value.distances(shared.value.rotate(rows)).argmin(axis=1)
-                yield pa.RecordBatch.from_arrays([b["vec_id"], pa.array([x.tobytes() for x in rows], pa.binary()), pa.array(lists, pa.int64())], names=["vec_id", "vector", "list"])
-
-    listed = materialize(whole.select("vec_id", "vector").mapInArrow(assign, "vec_id long, vector binary, list long"))
-    # at most one row per centroid, so the sizes fit the driver
-    sizes = np.zeros(n_lists, np.int64)
-    for row in listed.groupBy("list").count().collect():
-        sizes[row["list"]] = row["count"]
-    probes = min(n_lists, max(LEAST_PROBES, round(PROBED * n_lists)))
+                turned = shared.value.rotate(rows)
+                lists = shared.value.distances(turned).argmin(axis=1)
+                away = np.sqrt(((turned - shared.value.centroids[lists]) ** 2).sum(axis=1))
+                yield pa.RecordBatch.from_arrays(
+                    [b["vec_id"], pa.array([x.tobytes() for x in rows], pa.binary()), pa.array(lists, pa.int64()), pa.array(away)], names=["vec_id", "vector", "list", "away"]
+                )
+
+    listed = materialize(whole.select("vec_id", "vector").mapInArrow(assign, "vec_id long, vector binary, list long, away double"))
+    # at most one row per centroid, so the sizes and radii fit the driver
+    sizes, radii = np.zeros(n_lists, np.int64), np.zeros(n_lists)
+    for row in listed.groupBy("list").agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect():
+        sizes[row["list"]], radii[row["list"]] = row["n"], row["radius"]
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each query with its nearest lists and the k-th best score in the sample; list -1: its sample neighbours."""
+        """Each query with the k-th best score in the sample and every list that may hold a better one."""
         index = shared.value
         for b in batches:
             if not b.num_rows:
                 continue
             rows, ids = np.array(b["vector"].flatten()).reshape(-1, dims), b["vec_id"].to_numpy()
-            order = index.distances(index.rotate(rows, queries=True)).argsort(axis=1, kind="stable")[:, :probes]
+            squares = (rows**2).sum(axis=1)
+            away = np.sqrt(np.maximum(squares[:, None] + index.distances(index.rotate(rows, queries=True)), 0))
             out = []
-            for row, query_id, lists in zip(rows, ids, order, strict=True):
-                others = index.sample_ids != query_id
-                scores = (index.sample[others] * row).sum(axis=1)
-                best = _best(index.sample_ids[others], scores, k)
-                bound = scores[best[-1]] if len(best) == k else -index.longest * float(np.sqrt(row @ row))
-                out += [(query_id, row.tobytes(), int(x), bound, None) for x in lists]
-                out += [(query_id, None, -1, float(scores[i]), int(index.sample_ids[others][i])) for i in best]
+            for row, query_id, square, distances in zip(rows, ids, squares, away, strict=True):
+                scores = (index.sample @ row)[index.sample_ids != query_id]
+                bound = np.partition(scores, -k)[-k] if len(scores) >= k else -index.longest * float(np.sqrt(square))
+                reach = np.sqrt(max(square + index.longest**2 - 2 * bound, 0))
+                near = np.flatnonzero((sizes > 0) & (distances <= reach + radii + 1e-6 * index.longest))
+                out += [(query_id, row.tobytes(), int(x), bound) for x in near]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*out, strict=True), (pa.int64(), pa.binary(), pa.int64(), pa.float64(), pa.int64()), strict=True)],
-                names=["query_id", "query", "list", "bound", "vec_id"],
+                [pa.array(x, t) for x, t in zip(zip(*out, strict=True), (pa.int64(), pa.binary(), pa.int64(), pa.float64()), strict=True)],
+                names=["query_id", "query", "list", "bound"],
             )
 
-    asked = materialize(whole.filter("is_query").select("vec_id", "vector").mapInArrow(probe, "query_id long, query binary, list long, bound double, vec_id long"))
+    asked = materialize(whole.filter("is_query").select("vec_id", "vector").mapInArrow(probe, "query_id long, query binary, list long, bound double"))
     asking = np.zeros(n_lists, np.int64)
-    for row in asked.filter("list >= 0").groupBy("list").count().collect():
+    for row in asked.groupBy("list").count().collect():
         asking[row["list"]] = row["count"]
 
     # a list, and the queries that probe it, are cut into groups of bounded size; each pair of groups meets once
@@ -192,8 +201,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
 
     keys = ["list", "row_part", "query_part"]
     found = rows.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(search, result)
-    known = asked.filter("list < 0").select("query_id", "vec_id", F.col("bound").alias("score"))
-    best = found.unionByName(known).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -204,6 +204,18 @@ def test_nearest_vectors(spark):
     assert vectors.nearest(table.filter("vec_id > 9000 and vec_id < 9005"), F.lit(True)).count() <= 1
 
 
+def test_nearest_vectors_without_clusters_in_a_table_far_above_the_sample(spark):
+    points = RNG.normal(size=(6000, 32))
+    table = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = defaultdict(set)
+    for r in vectors.nearest(table, F.col("vec_id") % 100 == 0, sample_size=300).collect():
+        got[r.query_id].add(r.vec_id)
+    scores = points[::100] @ points.T
+    scores[np.arange(60), np.arange(0, 6000, 100)] = -np.inf
+    hits = sum(len(got[100 * i] & set(np.argsort(-row)[:20])) for i, row in enumerate(scores))
+    assert all(len(got[100 * i]) == 20 for i in range(60)) and hits / 1200 >= 0.99
+
+
 def test_license_spans(spark):
     mit = licenses.NOTICES["mit"].replace("Software", "Program", 1)
     rows = ["all rights reserved ALL RIGHTS, reserved", "all rights are reserved", sentence(50) + " " + mit + " " + sentence(50), "cc", None, "CC-BY general public license"]
