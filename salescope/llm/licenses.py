@@ -3,7 +3,8 @@
 Every pair of neighbouring words in a document is hashed and joined to the places where license texts
 hold the same pair. A true copy puts its matches on one diagonal: document position minus template
 position stays the same. Votes are counted per diagonal, neighbouring diagonals are merged where a word
-was added or lost, and a span counts if it holds enough of the template and little else.
+was added or lost, and a span counts if it holds enough of the template and little else. The few words that
+tell one license from another, such as a modifier or a version, must all be there.
 """
 
 from __future__ import annotations
@@ -42,8 +43,30 @@ NOTICES = {
     "gpl-3.0-short": "This work is licensed under the GNU General Public License, version 3",
     "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0",
+    "gpl-2.0-short": "This work is licensed under the GNU General Public License, version 2",
 }
 
+#: Wording that a span must hold in full to count as this notice.
+TELLING = {
+    "apache-2.0-short": ("Apache License", "Version 2.0"),
+    "apache-2.0": ("Apache License", "Version 2.0"),
+    "gpl-notice": ("GNU General Public License",),
+    "gpl-3.0-short": ("GNU General Public License", "version 3"),
+    "gpl-2.0-short": ("GNU General Public License", "version 2"),
+    "cc-by-4.0": ("Creative Commons Attribution 4.0",),
+    "cc-by-nc-4.0": ("CC BY-NC 4.0",),
+}
+
+for _name, _terms in {
+    "cc-by-nc-4.0-notice": "NonCommercial",
+    "cc-by-sa-4.0": "ShareAlike",
+    "cc-by-nd-4.0": "NoDerivatives",
+    "cc-by-nc-sa-4.0": "NonCommercial-ShareAlike",
+    "cc-by-nc-nd-4.0": "NonCommercial-NoDerivatives",
+}.items():
+    NOTICES[_name] = f"This work is licensed under a Creative Commons Attribution-{_terms} 4.0 International License"
+    TELLING[_name] = (f"Creative Commons Attribution-{_terms} 4.0",)
+
 #: Share of a notice's word pairs that a span must hold, and by how many words its diagonals may shift.
 NEEDED, SHIFT = 0.8, 3
 
@@ -73,11 +96,13 @@ def _hashes(text: Column) -> Column:
 
 
 def _templates() -> tuple[list[tuple], list[tuple]]:
-    pairs, labels = [(_DOCUMENT, -1, 0)], []
+    pairs, labels = [(_DOCUMENT, -1, 0, 0)], []
     for number, (text, label, exact) in enumerate([*((t, name, True) for t, name in PHRASES.items()), *((t, name, False) for name, t in NOTICES.items())]):
         hashes = pair_hashes(text.encode())[:-1]
-        pairs += [(int(h), number, i) for i, h in enumerate(hashes)]
-        labels.append((number, label, exact, len(hashes), 0 if exact else SHIFT, 1.0 if exact else NEEDED))
+        telling = [] if exact else [int(h) for words in TELLING.get(label, ()) for h in pair_hashes(words.encode())[:-1]]
+        bits = {h: 1 << i for i, h in enumerate(telling)}
+        pairs += [(int(h), number, i, bits.get(int(h), 0)) for i, h in enumerate(hashes)]
+        labels.append((number, label, exact, len(hashes), 0 if exact else SHIFT, 1.0 if exact else NEEDED, sum(bits.values())))
     return pairs, labels
 
 
@@ -91,14 +116,14 @@ def scan(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     pairs, labels = _templates()
     # both tables hold the constants above only
-    pairs = F.broadcast(spark.createDataFrame(pairs, "hash long, template int, at int"))
-    labels = F.broadcast(spark.createDataFrame(labels, "template int, label string, exact boolean, pairs int, shift int, needed double"))
+    pairs = F.broadcast(spark.createDataFrame(pairs, "hash long, template int, at int, bit long"))
+    labels = F.broadcast(spark.createDataFrame(labels, "template int, label string, exact boolean, pairs int, shift int, needed double, telling long"))
     words = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _hashes(F.col("text")).alias("hashes"))
     placed = words.select("row", "doc_id", F.size("hashes").alias("n_words"), F.posexplode(F.concat("hashes", F.array(F.lit(_DOCUMENT).cast("long")))).alias("pos", "hash"))
     votes = (
         placed.join(pairs, "hash")
         .groupBy("row", "doc_id", "n_words", "template", (F.col("pos") - F.col("at")).alias("diagonal"))
-        .agg(F.count("*").alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last"))
+        .agg(F.count("*").alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last"), F.bit_or("bit").alias("told"))
         .join(labels, "template", "left")
     )
     along = Window.partitionBy("row", "template").orderBy("diagonal")
@@ -106,13 +131,13 @@ def scan(docs: DataFrame) -> DataFrame:
     spans = (
         votes.withColumn("apart", apart.cast("int"))
         .withColumn("group", F.sum("apart").over(along))
-        .groupBy("row", "doc_id", "n_words", "template", "group", "label", "exact", "pairs", "needed")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("start"), F.max("last").alias("last"))
+        .groupBy("row", "doc_id", "n_words", "template", "group", "label", "exact", "pairs", "needed", "telling")
+        .agg(F.sum("votes").alias("votes"), F.min("first").alias("start"), F.max("last").alias("last"), F.bit_or("told").alias("told"))
     )
     length = F.col("last") - F.col("start") + 1
     share = F.least(F.lit(1.0), F.col("votes") / F.greatest("pairs", length))
     span = F.struct("start", (length + 1).alias("words"), "label", "exact", share.alias("share"))
-    found = F.collect_list(F.when(F.col("label").isNotNull() & (share >= F.col("needed")), span))
+    found = F.collect_list(F.when(F.col("label").isNotNull() & (share >= F.col("needed")) & (F.col("told") == F.col("telling")), span))
     return spans.groupBy("row", "doc_id", "n_words").agg(F.sort_array(found).alias("spans")).drop("row")
 
 

@@ -226,6 +226,26 @@ def test_license_spans(spark):
     assert [(s.start, s.label) for s in found[5].spans] == [(0, "cc-by"), (2, "gpl")]
 
 
+def test_notices_of_related_licenses_are_told_apart(spark):
+    cc, gpl = "This work is licensed under a Creative Commons Attribution{} 4.0 International License", "This work is licensed under the GNU {}General Public License, version {}"
+    want = {
+        cc.format(""): {"cc-by-4.0"},
+        cc.format("-NonCommercial"): {"cc-by-nc-4.0-notice"},
+        cc.format("-ShareAlike"): {"cc-by-sa-4.0"},
+        cc.format("-NoDerivatives"): {"cc-by-nd-4.0"},
+        cc.format("-NonCommercial-ShareAlike"): {"cc-by-nc-sa-4.0"},
+        cc.format("-NonCommercial-NoDerivatives"): {"cc-by-nc-nd-4.0"},
+        gpl.format("", 2): {"gpl-2.0-short"},
+        gpl.format("", 3): {"gpl-3.0-short"},
+        gpl.format("Lesser ", 3): set(),
+        "Licensed under the Apache License, Version 1.1": set(),
+        cc.format("").replace("This work", "This whole work"): {"cc-by-4.0"},
+    }
+    rows = [(i, f"{sentence(20)} {text} {sentence(20)}") for i, text in enumerate(want)]
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r.doc_id: {s.label for s in r.spans if not s.exact} for r in found} == dict(enumerate(want.values()))
+
+
 def test_features_do_not_depend_on_pieces():
     features, weights = hashing.Features((3, 4), 16), RNG.normal(size=1 << 16)
     some = [(x or "").encode() for x in texts()]
