@@ -4,8 +4,7 @@ Each distinct line gets a MinHash signature over character shingles. Bands of th
 bring candidate lines together, the exact Jaccard similarity of their character shingles decides, and a
 distributed union-find joins what is similar. Of each component the first line in the table stays.
 
-The signature uses the shingles that begin at a word (at every character in scripts without spaces),
-which cut the cost by the length of a word; the exact similarity uses all of them.
+In a band of many lines each is compared with two of them, which joins most families of near copies.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from salescope.session import bounded_broadcast, materialize
 #: Least Jaccard similarity of two lines that count as the same, and the characters of a shingle.
 SIMILARITY = 0.8
 SHINGLE = 5
-#: A signature's shingles begin at a word and reach this many characters into the next.
-REACH = 5
 #: Two lines become candidates if all rows of one band agree.
 BANDS, ROWS = 10, 3
 
@@ -37,29 +34,30 @@ def _filled(line: Column) -> Column:
     return F.trim(line) != ""
 
 
+def _hashes(lines: DataFrame) -> DataFrame:
+    """One row (key, h) for every shingle of every line that is not blank."""
+    # four bytes a character, so that a shingle is cut out without walking through the line
+    wide = lines.filter(_filled(F.col("line")) & (F.length("line") >= SHINGLE)).select("key", F.encode("line", "UTF-32").alias("wide"))
+    starts = F.sequence(F.lit(1), F.length("wide") - 4 * SHINGLE + 1, F.lit(4))
+    return wide.select("key", "wide", F.explode(starts).alias("at")).select("key", F.hash(F.substring("wide", F.col("at"), F.lit(4 * SHINGLE))).alias("h"))
+
+
 def _signatures(lines: DataFrame) -> DataFrame:
     """One row per distinct line and band: (band, key). Lines that share a band are candidates."""
-    unspaced = F.col("line").rlike(r"[\u0E00-\uFFFF]{2}")
-    words = F.when(unspaced, F.split("line", r" |(?<=[\u0E00-\uFFFF])(?=[\u0E00-\uFFFF])")).otherwise(F.split("line", " "))
-    following = F.slice("words", F.lit(2), F.size("words"))
-    pairs = lines.filter(_filled(F.col("line"))).select("key", words.alias("words")).select("key", F.inline(F.arrays_zip(F.col("words").alias("word"), following.alias("next"))))
-    hashes = pairs.toDF("key", "word", "next").select("key", F.hash("word", F.left("next", F.lit(REACH))).alias("h"))
-    # order by h xor constant is another random order of the hashes for every constant
-    mins = [F.min(F.col("h").bitwiseXOR(F.hash(F.lit(i)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
+    mins = [F.min(F.hash("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)]
     bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
-    return hashes.groupBy("key").agg(*mins).select("key", F.explode(F.array(*bands)).alias("band"))
-
+    return _hashes(lines).groupBy("key").agg(*mins).select("key", F.explode(F.array(*bands)).alias("band"))
 
-def _candidates(signatures: DataFrame) -> DataFrame:
-    """Pairs (a, b) of line keys. In a band of many lines each is compared with the two outermost keys.
 
-    Similar lines share several bands, whose outermost keys differ, so large families of near copies stay
-    connected without comparing all their pairs.
-    """
-    bands = materialize(signatures.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).filter("n > 1"))
+def _candidates(signatures: DataFrame, bands: DataFrame) -> DataFrame:
+    """Pairs (a, b) of line keys: in each band, every line with the smallest and the largest key."""
     pairs = bands.select(F.col("low").alias("a"), F.col("high").alias("b"))
     crowded = signatures.join(bounded_broadcast(bands.filter("n > 2")), "band").select(F.explode(F.array("low", "high")).alias("a"), F.col("key").alias("b"))
-    return pairs.unionByName(crowded).filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return _ordered(pairs.unionByName(crowded))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _shingles(line: Column) -> Column:
@@ -78,12 +76,18 @@ def _alike(a: Column, b: Column, similarity: float) -> Column:
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Verified pairs (a, b) of keys of different lines whose shingle sets are similar enough."""
-    pairs = materialize(_candidates(materialize(_signatures(lines))))
+    signatures = materialize(_signatures(lines))
+    bands = materialize(signatures.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).filter("n > 1"))
+    pairs = materialize(_candidates(signatures, bands))
     wanted = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
     # the joins carry the lines themselves: their shingle sets take many times the room
     texts = materialize(lines.join(wanted, "key", "left_semi").select("key", "line").dropDuplicates(["key"]))
-    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    return both.filter(_alike(F.col("line_a"), F.col("line_b"), similarity)).select("a", "b")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+        return both.filter(_alike(F.col("line_a"), F.col("line_b"), similarity)).select("a", "b")
+
+    return verified(pairs)
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

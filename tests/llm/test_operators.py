@@ -138,6 +138,21 @@ def test_repeated_lines(docs, none):
     assert lines.drop_repeated_lines(none).count() == 0
 
 
+def changed(line, at):
+    return line[:at] + "#" + line[at + 1 :]
+
+
+@pytest.mark.parametrize("blank", ["\t", ",", "", " "])
+def test_lines_are_similar_whatever_separates_their_words(spark, blank):
+    long = [sentence(12).replace(" ", blank) for _ in range(100)]
+    short = [x for x in (sentence(3).replace(" ", blank) for _ in range(150)) if len(x) >= 14]
+    pairs = [(x, changed(x, len(x) // 2)) for x in long] + [(x, changed(x, len(x) - 1)) for x in short]
+    table = spark.createDataFrame([(x,) for pair in pairs for x in pair], "line string").withColumn("key", F.xxhash64("line"))
+    keys = {r.line: r.key for r in table.collect()}
+    found = {frozenset(r) for r in lines.similar_lines(table).collect()}
+    assert np.mean([frozenset(map(keys.get, pair)) in found for pair in pairs]) >= 0.98
+
+
 def test_mix_meets_its_targets(docs, none):
     counts = mixing.mix_counts(docs).collect()
     assert sum(r.n_rows for r in counts) == docs.count()
