@@ -4,7 +4,8 @@ Each distinct line gets a MinHash signature over character shingles. Bands of th
 bring candidate lines together, the exact Jaccard similarity of their character shingles decides, and a
 distributed union-find joins what is similar. Of each component the first line in the table stays.
 
-In a band of many lines each is compared with two of them, which joins most families of near copies.
+In a band of many lines each is first compared with two of them, which joins most families of near copies.
+The lines that this leaves outside the band's largest family are then compared with all others of the band.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ SIMILARITY = 0.8
 SHINGLE = 5
 #: Two lines become candidates if all rows of one band agree.
 BANDS, ROWS = 10, 3
+#: 64-bit words of the bitmap that rules out pairs of a crowded band; a power of two.
+WORDS = 8
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -60,6 +63,31 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _left_over(signatures: DataFrame, bands: DataFrame, links: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) that share a band, are not connected by ``links`` and may be similar.
+
+    Lines of a band's largest family need no comparison with each other, so a family of any size costs
+    only its comparisons with the lines outside it. Each line marks its shingles in a bitmap. Two bitmaps
+    differ in no more bits than the lines do in shingles, so leaving out pairs that differ in too many loses none.
+    """
+    roots = bounded_broadcast(connected_components(links))
+    crowded = signatures.join(bounded_broadcast(bands.filter("n > 3").select("band", "low", "high")), "band")
+    members = materialize(crowded.join(roots, F.col("key") == F.col("node"), "left").select("band", "key", "low", "high", F.coalesce("root", "key").alias("root")))
+    families = members.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("families"))
+    split = bounded_broadcast(families.filter("families > 1").select("band", "main"))
+    rest = members.filter("key != low and key != high").join(split, "band").select("band", "key", "root", (F.col("root") != F.col("main")).alias("outside"))
+    rest = materialize(rest)
+    words = [F.bit_or(F.when(F.shiftright("h", 6).bitwiseAND(F.lit(WORDS - 1)) == i, F.expr("shiftleft(1L, h & 63)")).otherwise(F.lit(0).cast("long"))) for i in range(WORDS)]
+    marks = _hashes(texts.join(bounded_broadcast(rest.select("key").distinct()), "key", "left_semi")).groupBy("key").agg(F.count("*").alias("size"), *[w.alias(f"w{i}") for i, w in enumerate(words)])
+    rest = materialize(rest.join(bounded_broadcast(marks), "key"))
+    one, other = rest.filter("outside").alias("one"), rest.alias("other")
+    differ = sum((F.bit_count(F.col(f"one.w{i}").bitwiseXOR(F.col(f"other.w{i}"))) for i in range(WORDS)), F.lit(0))
+    most = (F.col("one.size") + F.col("other.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    apart = (F.col("one.root") != F.col("other.root")) & (~F.col("other.outside") | (F.col("one.key") < F.col("other.key")))
+    found = one.join(other, (F.col("one.band") == F.col("other.band")) & apart & (differ <= most))
+    return _ordered(found.select(F.col("one.key").alias("a"), F.col("other.key").alias("b")))
+
+
 def _shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)), lambda x: F.xxhash64(x)))
 
@@ -87,7 +115,8 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
         return both.filter(_alike(F.col("line_a"), F.col("line_b"), similarity)).select("a", "b")
 
-    return verified(pairs)
+    links = materialize(verified(pairs))
+    return links.unionByName(verified(_left_over(signatures, bands, links, texts, similarity)))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

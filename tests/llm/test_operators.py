@@ -153,6 +153,21 @@ def test_lines_are_similar_whatever_separates_their_words(spark, blank):
     assert np.mean([frozenset(map(keys.get, pair)) in found for pair in pairs]) >= 0.98
 
 
+def test_near_copies_in_a_crowded_band_are_all_compared(spark):
+    # keys 0 and 99 are the band's outermost lines and like no other; 1 to 98 are near copies in pairs
+    words = [sentence(12) for _ in range(51)]
+    texts = [words[49], *(x for w in words[:49] for x in (w, changed(w, 0))), words[50]]
+    signatures = spark.createDataFrame([(key, 7) for key in range(100)], "key long, band long")
+    bands = spark.createDataFrame([(7, 100, 0, 99)], "band long, n long, low long, high long")
+    table = spark.createDataFrame(list(enumerate(texts)), "key long, line string")
+
+    def left(links):
+        return {tuple(r) for r in lines._left_over(signatures, bands, spark.createDataFrame(links, "a long, b long"), table, 0.8).collect()}
+
+    assert left([]) == {(i, i + 1) for i in range(1, 98, 2)}
+    assert left([(1, i) for i in range(2, 98)]) == {(97, 98)}
+
+
 def test_mix_meets_its_targets(docs, none):
     counts = mixing.mix_counts(docs).collect()
     assert sum(r.n_rows for r in counts) == docs.count()
