@@ -42,8 +42,8 @@ def _numbering() -> dict[bytes, int]:
     return known
 
 
-def _windows(batches: Iterable[pa.RecordBatch], ahead: int) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
-    """(language, distinct words, tokens as numbers of words) of up to WINDOW tokens and ``ahead`` following ones.
+def _windows(batches: Iterable[pa.RecordBatch], ahead: int, window: int = WINDOW) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
+    """(language, distinct words, tokens as numbers of words) of up to ``window`` tokens and ``ahead`` following ones.
 
     Number 0 is the end of a piece of text. Null languages are ``und``, null texts empty.
     """
@@ -60,9 +60,9 @@ def _windows(batches: Iterable[pa.RecordBatch], ahead: int) -> Iterator[tuple[st
             tokens = held[lang]
             tokens += text.translate(_CLEAN).replace(_END, b" , ").split()
             tokens.append(_END)
-            while len(tokens) >= WINDOW + ahead:
-                yield numbered(lang, tokens[: WINDOW + ahead])
-                tokens = held[lang] = tokens[WINDOW:]
+            while len(tokens) >= window + ahead:
+                yield numbered(lang, tokens[: window + ahead])
+                tokens = held[lang] = tokens[window:]
     for lang, tokens in held.items():
         if tokens:
             yield numbered(lang, tokens + [_END] * ahead)
@@ -119,7 +119,7 @@ def frequent_prefixes(keys: np.ndarray, weights: np.ndarray, least: np.ndarray)
         starts, depths = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)[: len(kept)], depth[kept]
 
 
-def phrase_counts(docs: DataFrame, words: DataFrame, max_words: int = MAX_WORDS, least: int = LEAST) -> DataFrame:
+def phrase_counts(docs: DataFrame, words: DataFrame, max_words: int = MAX_WORDS, least: int = LEAST, window: int = WINDOW) -> DataFrame:
     """(lang, phrase, n) for all phrases of two to ``max_words`` words that occur at least ``least`` times."""
     ship_package(docs.sparkSession)
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -128,7 +128,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, max_words: int = MAX_WORDS,
     buckets = max(1, total // BUCKET)
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, known, numbers in _windows(batches, max_words - 1):
+        for lang, known, numbers in _windows(batches, max_words - 1, window):
             count = len(numbers) - max_words + 1
             keys = np.stack([numbers[i : i + count] for i in range(max_words)])
             for i in range(1, max_words):
@@ -183,16 +183,17 @@ def phrase_counts(docs: DataFrame, words: DataFrame, max_words: int = MAX_WORDS,
 _ROUTED = pa.schema([("bucket", pa.int64()), ("lang", pa.string()), ("words", pa.binary()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 
-def collocations(docs: DataFrame, max_words: int = MAX_WORDS, least: int = LEAST, covered: int = COVERED) -> DataFrame:
+def collocations(docs: DataFrame, max_words: int = MAX_WORDS, least: int = LEAST, covered: int = COVERED, window: int = WINDOW) -> DataFrame:
     """Scored phrases of ``docs`` (lang, text): lang, phrase, a, l, r, n and score.
 
     A-Z count as a-z; phrases do not reach over punctuation or line breaks. ``a`` counts the phrase, ``l`` and
     ``r`` the two parts of its weakest cut, ``n`` all words of the language, and score is a million times
     a * a / (l * r), rounded down. A phrase goes if a longer frequent phrase covers ``covered`` percent of its
     places. Null languages are ``und``; null and empty texts hold no words; repeated rows count each time.
+    ``window`` is how many words one map step counts together; it changes no result.
     """
     words = materialize(word_counts(docs))
-    phrases = materialize(phrase_counts(docs, words, max_words, least))
+    phrases = materialize(phrase_counts(docs, words, max_words, least, window))
     parts = words.filter(F.col("n") >= least).select("lang", F.col("word").alias("phrase"), "n").unionByName(phrases)
     split = F.split("phrase", " ")
 

@@ -31,7 +31,6 @@ def brute_force(docs, least, covered=50):
 
 @pytest.fixture
 def small_buckets(monkeypatch):
-    monkeypatch.setattr(phrases, "WINDOW", 300)
     monkeypatch.setattr(phrases, "BUCKET", 200)
 
 
@@ -46,7 +45,7 @@ def test_collocations_match_brute_force(spark, small_buckets, monkeypatch, commo
         docs.append((rng.choice(["en", "de", None]), text + rng.choice(["", "in San Francisco Bay"])))
     docs += [("en", None), ("en", ""), (None, " ,. "), ("xx", "one"), ("en", "long " * 2000), docs[0], docs[0]]
     table = spark.createDataFrame([(lang, text, 1) for lang, text in docs], "lang string, text string, n int").repartition(3)
-    found = {(r.lang, r.phrase): (r.a, r.l, r.r, r.n, r.score) for r in phrases.collocations(table).collect()}
+    found = {(r.lang, r.phrase): (r.a, r.l, r.r, r.n, r.score) for r in phrases.collocations(table, window=300).collect()}
     assert found == brute_force(docs, 10)
     assert len(found) > 20
 
