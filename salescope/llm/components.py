@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from salescope.session import materialize
 
+#: A node with more than this part of all links is a hub.
+HUB_SHARE = 1_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Components of the undirected links (a, b): one row (node, root) per linked node but the roots.
@@ -14,8 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``root`` is the component's smallest node. Each pass links every node's larger neighbours to the
     smallest node around it, then every node and its smaller neighbours to the smallest of those; the
     components never change and each becomes a star after a number of passes that grows with the
-    logarithm of its size. Minimums are taken before rows are exchanged, so a node with very many links
-    is no heavier than others. Links with a null end are left out; no links give no rows.
+    logarithm of its size. Links with a null end are left out; no links give no rows.
     """
     links = materialize(
         links.filter(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
@@ -23,17 +25,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _state(links)
     while state[0]:
         both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
-        larger = both.join(least, "node").filter("root > node").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        least = larger.groupBy("node").agg(F.min("root").alias("least"))
-        smaller = larger.join(least, "node").filter("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        links = materialize(smaller.unionByName(least.select("node", F.col("least").alias("root"))).distinct())
+        larger = _with_least(both, 2 * state[0]).filter("root > node").select(F.col("root").alias("node"), F.col("least").alias("root"))
+        larger = materialize(larger.distinct())
+        smaller = _with_least(larger, larger.count())
+        links = materialize(smaller.select(F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root")).alias("node"), F.col("least").alias("root")).distinct())
         before, state = state, _state(links)
         if state == before:
             break
     return links
 
 
+def _with_least(links: DataFrame, total: int) -> DataFrame:
+    """Every link with ``least``, the smallest node at or around its ``node``.
+
+    A node that holds over a thousandth of the ``total`` links would fill the task that it is dealt to. There
+    are at most a thousand of those, so they are broadcast, and their links stay where they are.
+    """
+    least = links.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"), (F.count("*") * HUB_SHARE > total).alias("hub"))
+    hubs = F.broadcast(least.filter("hub").select(F.col("node").alias("hub"), F.col("least").alias("hub_least")))
+    marked = links.join(hubs, F.col("node") == F.col("hub"), "left")
+    others = marked.filter("hub IS NULL").select("node", "root").join(least.filter("NOT hub").select("node", "least"), "node")
+    return marked.filter("hub IS NOT NULL").select("node", "root", F.col("hub_least").alias("least")).unionByName(others)
+
+
 def _state(links: DataFrame) -> tuple:
     """Number of links and a checksum of them."""
     return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first())

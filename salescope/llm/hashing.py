@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,8 +15,10 @@ REPEATED = 0
 #: Texts are processed in pieces of about this many bytes, cut at white space.
 PIECE_BYTES = 1 << 20
 
+_BLANKS = (b"\t", b"\n", b"\v", b"\f", b"\r", b" ")
+_ANY_BLANK = re.compile(b"[\t-\r ]")
 _SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_SPACE[list(b"".join(_BLANKS))] = True
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -25,10 +28,22 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def _cut(text: bytes, begin: int, piece_bytes: int) -> int:
+    """Where to end a piece that begins at ``begin``: at the last white space that fits, or else at the next one."""
+    if len(text) - begin <= piece_bytes:
+        return len(text)
+    cut = max(text.rfind(blank, begin + 1, begin + piece_bytes) for blank in _BLANKS)
+    if cut < 0:
+        found = _ANY_BLANK.search(text, begin + piece_bytes)
+        cut = found.start() if found else len(text)
+    return cut
+
+
 def pieces(texts: Iterable[bytes], piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[bytes, list[int], list[int]]]:
     """Join short texts and cut long ones: yields (bytes, text numbers, where each text begins).
 
-    Every text starts with a line break of its own, which marks the start of its first word.
+    Every text starts with a line break of its own, which marks the start of its first word. A text is cut at
+    white space only, so a word of any length stays whole. The rest of a cut text opens the next piece.
     """
     parts: list[bytes] = []
     numbers: list[int] = []
@@ -37,17 +52,13 @@ def pieces(texts: Iterable[bytes], piece_bytes: int = PIECE_BYTES) -> Iterator[t
     for number, text in enumerate(texts):
         at = 0
         while True:
-            end = len(text)
-            if end - at > piece_bytes:
-                # a feature never spans white space, so a cut there changes nothing
-                cut = max(text.rfind(b" ", at + 1, at + piece_bytes), text.rfind(b"\n", at + 1, at + piece_bytes))
-                end = cut if cut > at else at + piece_bytes
+            end = _cut(text, at, piece_bytes)
             parts.append(b"\n" + text[at:end])
             numbers.append(number)
             starts.append(held)
             held += end - at + 1
             at = end
-            if held >= piece_bytes:
+            if held >= piece_bytes or at < len(text):
                 yield b"".join(parts), numbers, starts
                 parts, numbers, starts, held = [], [], [], 0
             if at >= len(text):
@@ -67,6 +78,26 @@ class Features:
         self.lengths, self.bits, self.lower = lengths, bits, lower
         self._up = self._down = np.zeros(0, np.uint64)
 
+    def each(self, texts: list[bytes], piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[list[int], list[int], list[tuple[np.ndarray, np.ndarray]]]]:
+        """For each piece of the texts: text numbers, where each text begins, and the features of every kind."""
+        open_text, last_word = -1, -1
+        for piece, numbers, starts in pieces(texts, piece_bytes):
+            *grams, (at, words) = self.of(piece)
+            # a word repeats the one before it only within a text, which may have begun in the piece before
+            before = np.append(-1, words[:-1])
+            first = np.searchsorted(at, starts)
+            held = first < len(at)
+            before[first[held]] = -1
+            if numbers[0] == open_text and len(at) and (len(starts) == 1 or at[0] < starts[1]):
+                before[0] = last_word
+            in_last = len(words) > 0 and at[-1] >= starts[-1]
+            if in_last:
+                last_word = words[-1]
+            elif numbers[-1] != open_text:
+                last_word = -1
+            open_text = numbers[-1]
+            yield numbers, starts, [*grams, (at, np.where(words == before, REPEATED, words))]
+
     def of(self, piece: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(positions, buckets) of the n-grams of each length, then of the whole words."""
         chars = np.frombuffer((piece.lower() if self.lower else piece) + b"\n", np.uint8)
@@ -85,18 +116,16 @@ class Features:
         first = np.flatnonzero(~space[1:] & space[:-1]) + 1
         last = np.flatnonzero(space[1:] & ~space[:-1]) + 1
         words = (((sums[last] - sums[first]) * self._down[first] * MIX + MIX) >> shift).astype(np.int64)
-        again = np.flatnonzero(words[1:] == words[:-1]) + 1
-        words[again] = REPEATED
         yield first, words
 
-    def bags(self, texts: list[bytes], at_once: int = 256) -> list[tuple[np.ndarray, np.ndarray]]:
+    def bags(self, texts: list[bytes], at_once: int = 256, piece_bytes: int = PIECE_BYTES) -> list[tuple[np.ndarray, np.ndarray]]:
         """The distinct buckets of each text with their counts."""
         out = []
         for begin in range(0, len(texts), at_once):
             some = texts[begin : begin + at_once]
             found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in some]
-            for piece, numbers, starts in pieces(some):
-                for at, buckets in self.of(piece):
+            for numbers, starts, features in self.each(some, piece_bytes):
+                for at, buckets in features:
                     for number, part in zip(numbers, np.split(buckets, np.searchsorted(at, starts[1:])), strict=True):
                         found[number].append(part)
             for parts in found:
@@ -104,27 +133,37 @@ class Features:
                 out.append((buckets.astype(np.int32), counts.astype(np.int32)))
         return out
 
-    def sums(self, texts: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def sums(self, texts: list[bytes], weights: np.ndarray, piece_bytes: int = PIECE_BYTES) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the sum of its features' weights and the number of its features."""
         total, count = np.zeros(len(texts)), np.zeros(len(texts))
-        for piece, numbers, starts in pieces(texts):
-            for at, buckets in self.of(piece):
+        for numbers, starts, features in self.each(texts, piece_bytes):
+            for at, buckets in features:
                 running = np.concatenate([[0.0], np.cumsum(weights[buckets], dtype=np.float64)])
                 cuts = np.concatenate([np.searchsorted(at, starts), [len(at)]])
                 np.add.at(total, numbers, running[cuts[1:]] - running[cuts[:-1]])
                 np.add.at(count, numbers, np.diff(cuts))
         return total, count
 
-    def presence(self, texts: list[bytes], weights: np.ndarray) -> np.ndarray:
+    def presence(self, texts: list[bytes], weights: np.ndarray, piece_bytes: int = PIECE_BYTES) -> np.ndarray:
         """For each text, the sum of the weights of the distinct features that it holds; most weights are 0."""
-        keys = [np.zeros(0, np.int64)]
-        for piece, numbers, starts in pieces(texts):
-            owner = np.array(numbers)
-            for at, buckets in self.of(piece):
+        total = np.zeros(len(texts))
+        held = np.zeros(0, np.int64)
+
+        def add(keys: np.ndarray) -> None:
+            np.add.at(total, keys >> self.bits, weights[keys & ((1 << self.bits) - 1)])
+
+        for numbers, starts, features in self.each(texts, piece_bytes):
+            owner, found = np.array(numbers), [held]
+            for at, buckets in features:
                 hit = np.flatnonzero(weights[buckets])
-                keys.append((owner[np.searchsorted(starts, at[hit], side="right") - 1] << self.bits) + buckets[hit])
-        found = np.unique(np.concatenate(keys))
-        return np.bincount(found >> self.bits, weights[found & ((1 << self.bits) - 1)], len(texts))
+                found.append((owner[np.searchsorted(starts, at[hit], side="right") - 1] << self.bits) + buckets[hit])
+            keys = np.unique(np.concatenate(found))
+            # the last text may go on in the next piece
+            closed = np.searchsorted(keys, numbers[-1] << self.bits)
+            add(keys[:closed])
+            held = keys[closed:]
+        add(held)
+        return total
 
 
 def text_bytes(column) -> list[bytes]:

@@ -276,12 +276,23 @@ def test_notices_of_related_licenses_are_told_apart(spark):
     assert {r.doc_id: {s.label for s in r.spans if not s.exact} for r in found} == dict(enumerate(want.values()))
 
 
-def test_features_do_not_depend_on_pieces():
-    features, weights = hashing.Features((3, 4), 16), RNG.normal(size=1 << 16)
-    some = [(x or "").encode() for x in texts()]
-    together, alone = features.sums(some, weights), [features.sums([x], weights) for x in some]
-    assert np.allclose(together[0], [a[0][0] for a in alone]) and np.array_equal(together[1], [a[1][0] for a in alone])
-    assert [len(b) for b, _ in features.bags(some)][:3] == [len(features.bags([x])[0][0]) for x in some[:3]]
+@pytest.mark.parametrize("piece_bytes", [40, 3_000, hashing.PIECE_BYTES])
+def test_features_depend_on_the_text_alone(piece_bytes):
+    features, weights = hashing.Features((3, 4), 16), np.random.default_rng(9).normal(size=1 << 16)
+    some = [b"alpha beta", b"beta gamma", b"beta", b"", b"beta beta  beta\tbeta", *[(x or "").encode() for x in texts()], b"tab\tseparated\twords " * 300]
+    alone = [features.bags([x])[0] for x in some]
+    total, count = features.sums(some, weights, piece_bytes)
+    assert count.tolist() == [n.sum() for _, n in alone] and np.allclose(total, [(weights[b] * n).sum() for b, n in alone])
+    assert np.allclose(features.presence(some, weights, piece_bytes), [weights[b].sum() for b, _ in alone])
+    for (buckets, counts), (want, n) in zip(features.bags(some, 7, piece_bytes), alone, strict=True):
+        assert np.array_equal(buckets, want) and np.array_equal(counts, n)
+
+
+def test_a_long_text_without_white_space_scores_the_same_at_any_piece_size():
+    features, weights = hashing.Features((3, 4), 16), np.random.default_rng(9).normal(size=1 << 16)
+    long = bytes(np.random.default_rng(1).integers(97, 123, 3 << 20, np.uint8))
+    small, large = (features.sums([b"x y", long, b"z"], weights, size) for size in (1 << 12, 1 << 24))
+    assert np.allclose(small[0], large[0]) and np.array_equal(small[1], large[1])
 
 
 def test_quality_on_held_out_texts():
