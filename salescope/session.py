@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A derived table is broadcast only when its row count, measured after materializing it, is at most this.
-BROADCAST_MAX_ROWS = 2_000_000
+# A derived table is broadcast only when its size, measured after materializing it, is at most this.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def work_root(spark: SparkSession) -> str:
@@ -46,14 +46,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Materialize a derived table and mark it for broadcast only if its measured size allows.
 
-    Above ``max_rows`` the table is returned unmarked and joins fall back to a shuffle join.
+    Above ``max_bytes`` the table is returned unmarked and joins fall back to a shuffle join.
     """
     small = materialize(df)
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
+    fixed = 16 * (1 + len(small.columns))
+    text = [F.coalesce(F.octet_length(F.to_json(F.struct(f.name))), F.lit(0)) for f in small.schema.fields if f.dataType.simpleString().startswith(("string", "binary", "array", "map", "struct"))]
+    size = small.agg(F.sum(sum(text, F.lit(fixed)))).first()[0]
+    return F.broadcast(small) if (size or 0) <= max_bytes else small
 
 
 _SHIPPED: set[str] = set()

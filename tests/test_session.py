@@ -12,9 +12,9 @@ def _is_broadcast(df, capsys) -> bool:
 
 def test_broadcast_only_below_the_measured_limit(spark, capsys):
     small = spark.range(10).withColumn("v", F.col("id") * 2)
-    assert _is_broadcast(bounded_broadcast(small, max_rows=10), capsys)
-    assert not _is_broadcast(bounded_broadcast(small, max_rows=9), capsys)
-    assert sorted(r.v for r in bounded_broadcast(small, max_rows=9).collect()) == [2 * i for i in range(10)]
+    assert _is_broadcast(bounded_broadcast(small, max_bytes=480), capsys)
+    assert not _is_broadcast(bounded_broadcast(small, max_bytes=479), capsys)
+    assert sorted(r.v for r in bounded_broadcast(small, max_bytes=479).collect()) == [2 * i for i in range(10)]
 
 
 def test_rows_are_spread_only_when_partitions_are_few(spark):
