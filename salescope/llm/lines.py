@@ -1,8 +1,10 @@
 """Fuzzy line deduplication by MinHash, with DataFrame functions only.
 
-Each distinct line gets a MinHash signature over character shingles. Bands of the signature that agree
-bring candidate lines together, the exact Jaccard similarity of their character shingles decides, and a
-distributed union-find joins what is similar. Of each component the first line in the table stays.
+Each distinct line gets a MinHash signature over character shingles; of a long line, a share of the shingles
+that their hashes choose is enough. Bands of the signature that agree bring candidate lines together. The rest
+of the signature drops those that are plainly different, the exact Jaccard similarity of their character shingles
+decides about the others, and a distributed union-find joins what is similar. Of each component the first line
+in the table stays.
 
 In a band of many lines each is first compared with two of them, which joins most families of near copies.
 The lines that this leaves outside the band's largest family are then compared with all others of the band.
@@ -10,6 +12,8 @@ The lines that this leaves outside the band's largest family are then compared w
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +25,11 @@ from salescope.session import bounded_broadcast, materialize
 SIMILARITY = 0.8
 SHINGLE = 5
 #: Two lines become candidates if all rows of one band agree.
-BANDS, ROWS = 10, 3
-#: 64-bit words of the bitmap that rules out pairs of a crowded band; a power of two.
-WORDS = 8
+BANDS, ROWS = 10, 4
+#: A line of this many bytes is signed by a quarter of its shingles, one four times as long by a quarter of those, and so on.
+SAMPLED_FROM = 100
+#: Values of the signature that are kept with two bits each, and how many of them may differ: similar lines differ in more once in about 2,000 pairs.
+SKETCH, MAY_DIFFER = 32, 12
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -37,55 +43,73 @@ def _filled(line: Column) -> Column:
     return F.trim(line) != ""
 
 
-def _hashes(lines: DataFrame) -> DataFrame:
-    """One row (key, h) for every shingle of every line that is not blank."""
+def _masks(line: Column) -> Column:
+    """Bits that must be 0 in the hash of a shingle that signs the line.
+
+    Lines near a border between two shares are signed by both, so that similar lines have one in common.
+    """
+    size, masks = F.octet_length(line), [4**k - 1 for k in range(12)]
+    found = F.when(size < SAMPLED_FROM, F.array(F.lit(masks[0])))
+    for k, (mask, finer) in enumerate(zip(masks, masks[1:], strict=False)):
+        found = found.when(size < SAMPLED_FROM * 3 // 2 * 4**k, F.array(F.lit(mask), F.lit(finer))).when(size < SAMPLED_FROM * 4 ** (k + 1), F.array(F.lit(finer)))
+    return found.otherwise(F.array(F.lit(masks[-1])))
+
+
+def _signatures(lines: DataFrame) -> DataFrame:
+    """(band, key, sketch) for every band of every distinct line that is not blank. Lines that share a band are candidates."""
+    filled = lines.filter(_filled(F.col("line")) & (F.length("line") >= SHINGLE))
     # four bytes a character, so that a shingle is cut out without walking through the line
-    wide = lines.filter(_filled(F.col("line")) & (F.length("line") >= SHINGLE)).select("key", F.encode("line", "UTF-32").alias("wide"))
+    wide = filled.select("key", "line", F.explode(_masks(F.col("line"))).alias("mask")).select("key", "mask", F.encode("line", "UTF-32").alias("wide"))
     starts = F.sequence(F.lit(1), F.length("wide") - 4 * SHINGLE + 1, F.lit(4))
-    return wide.select("key", "wide", F.explode(starts).alias("at")).select("key", F.hash(F.substring("wide", F.col("at"), F.lit(4 * SHINGLE))).alias("h"))
+    shingles = wide.select("key", "mask", "wide", F.explode(starts).alias("at")).select("key", "mask", F.hash(F.substring("wide", F.col("at"), F.lit(4 * SHINGLE))).alias("h"))
+    mins = shingles.filter(F.col("h").bitwiseAND(F.col("mask")) == 0).groupBy("key", "mask").agg(*[F.min(F.hash("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)])
+    bands = [F.xxhash64(F.lit(b), "mask", *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
+    sketch = reduce(Column.bitwiseOR, [F.shiftleft(F.col(f"m{i}").bitwiseAND(F.lit(3)).cast("long"), 2 * i) for i in range(SKETCH)])
+    return mins.select("key", sketch.alias("sketch"), F.explode(F.array(*bands)).alias("band"))
 
 
-def _signatures(lines: DataFrame) -> DataFrame:
-    """One row per distinct line and band: (band, key). Lines that share a band are candidates."""
-    mins = [F.min(F.hash("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)]
-    bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
-    return _hashes(lines).groupBy("key").agg(*mins).select("key", F.explode(F.array(*bands)).alias("band"))
+def _may_match(a: str, b: str) -> Column:
+    """False if two sketches differ in too many values for similar lines."""
+    differ = F.col(a).bitwiseXOR(F.col(b))
+    return F.bit_count(differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(0x5555555555555555))) <= MAY_DIFFER
+
+
+def _bands(signatures: DataFrame) -> DataFrame:
+    """Bands of two lines or more: their number, and the smallest and the largest key with their sketches."""
+    ends = [F.min("key").alias("low"), F.min_by("sketch", "key").alias("low_sketch"), F.max("key").alias("high"), F.max_by("sketch", "key").alias("high_sketch")]
+    return signatures.groupBy("band").agg(F.count("*").alias("n"), *ends).filter("n > 1")
 
 
 def _candidates(signatures: DataFrame, bands: DataFrame) -> DataFrame:
     """Pairs (a, b) of line keys: in each band, every line with the smallest and the largest key."""
-    pairs = bands.select(F.col("low").alias("a"), F.col("high").alias("b"))
-    crowded = signatures.join(bounded_broadcast(bands.filter("n > 2")), "band").select(F.explode(F.array("low", "high")).alias("a"), F.col("key").alias("b"))
-    return _ordered(pairs.unionByName(crowded))
+    pairs = bands.filter(_may_match("low_sketch", "high_sketch")).select(F.col("low").alias("a"), F.col("high").alias("b"))
+    crowded = signatures.join(bounded_broadcast(bands.filter("n > 2")), "band")
+    for end in ("low", "high"):
+        pairs = pairs.unionByName(crowded.filter(_may_match("sketch", f"{end}_sketch")).select(F.col(end).alias("a"), F.col("key").alias("b")))
+    return _ordered(pairs)
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _left_over(signatures: DataFrame, bands: DataFrame, links: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _left_over(signatures: DataFrame, bands: DataFrame, links: DataFrame) -> DataFrame:
     """The pairs (a, b) that share a band, are not connected by ``links`` and may be similar.
 
     Lines of a band's largest family need no comparison with each other, so a family of any size costs
-    only its comparisons with the lines outside it. Each line marks its shingles in a bitmap. Two bitmaps
-    differ in no more bits than the lines do in shingles, so leaving out pairs that differ in too many loses none.
+    only its comparisons with the lines outside it.
     """
     roots = bounded_broadcast(connected_components(links))
     crowded = signatures.join(bounded_broadcast(bands.filter("n > 3").select("band", "low", "high")), "band")
-    members = materialize(crowded.join(roots, F.col("key") == F.col("node"), "left").select("band", "key", "low", "high", F.coalesce("root", "key").alias("root")))
-    families = members.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("families"))
-    split = bounded_broadcast(families.filter("families > 1").select("band", "main"))
-    rest = members.filter("key != low and key != high").join(split, "band").select("band", "key", "root", (F.col("root") != F.col("main")).alias("outside"))
-    rest = materialize(rest)
-    words = [F.bit_or(F.when(F.shiftright("h", 6).bitwiseAND(F.lit(WORDS - 1)) == i, F.expr("shiftleft(1L, h & 63)")).otherwise(F.lit(0).cast("long"))) for i in range(WORDS)]
-    marks = _hashes(texts.join(bounded_broadcast(rest.select("key").distinct()), "key", "left_semi")).groupBy("key").agg(F.count("*").alias("size"), *[w.alias(f"w{i}") for i, w in enumerate(words)])
-    rest = materialize(rest.join(bounded_broadcast(marks), "key"))
-    one, other = rest.filter("outside").alias("one"), rest.alias("other")
-    differ = sum((F.bit_count(F.col(f"one.w{i}").bitwiseXOR(F.col(f"other.w{i}"))) for i in range(WORDS)), F.lit(0))
-    most = (F.col("one.size") + F.col("other.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
-    apart = (F.col("one.root") != F.col("other.root")) & (~F.col("other.outside") | (F.col("one.key") < F.col("other.key")))
-    found = one.join(other, (F.col("one.band") == F.col("other.band")) & apart & (differ <= most))
-    return _ordered(found.select(F.col("one.key").alias("a"), F.col("other.key").alias("b")))
+    members = materialize(crowded.join(roots, F.col("key") == F.col("node"), "left").select("band", "key", "sketch", "low", "high", F.coalesce("root", "key").alias("root")))
+    families = members.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("root", "n").alias("main"), F.count("*").alias("families"))
+    rest = members.filter("key != low and key != high").join(bounded_broadcast(families.filter("families > 1").select("band", "main")), "band")
+    rest = materialize(rest.select("band", "key", "sketch", "root", (F.col("root") != F.col("main")).alias("outside")))
+    one = rest.filter("outside").toDF("band", "one", "one_sketch", "one_root", "one_outside")
+    other = rest.toDF("other_band", "other", "other_sketch", "other_root", "other_outside")
+    apart = (F.col("one_root") != F.col("other_root")) & (~F.col("other_outside") | (F.col("one") < F.col("other")))
+    found = one.join(other, (F.col("band") == F.col("other_band")) & apart & _may_match("one_sketch", "other_sketch"))
+    return _ordered(found.select(F.col("one").alias("a"), F.col("other").alias("b")))
 
 
 def _shingles(line: Column) -> Column:
@@ -102,37 +126,45 @@ def _alike(a: Column, b: Column, similarity: float) -> Column:
     return F.exists(F.array(F.struct(_shingles(a).alias("a"), _shingles(b).alias("b"))), enough)
 
 
-def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Verified pairs (a, b) of keys of different lines whose shingle sets are similar enough."""
-    signatures = materialize(_signatures(lines))
-    bands = materialize(signatures.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).filter("n > 1"))
-    pairs = materialize(_candidates(signatures, bands))
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of keys whose lines are similar enough."""
+    pairs = materialize(pairs)
     wanted = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
     # the joins carry the lines themselves: their shingle sets take many times the room
-    texts = materialize(lines.join(wanted, "key", "left_semi").select("key", "line").dropDuplicates(["key"]))
+    texts = lines.join(wanted, "key", "left_semi").select("key", "line").dropDuplicates(["key"])
+    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    return materialize(both.filter(_alike(F.col("line_a"), F.col("line_b"), similarity)).select("a", "b"))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-        return both.filter(_alike(F.col("line_a"), F.col("line_b"), similarity)).select("a", "b")
 
-    links = materialize(verified(pairs))
-    return links.unionByName(verified(_left_over(signatures, bands, links, texts, similarity)))
+def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Verified pairs (a, b) of keys of different lines whose shingle sets are similar enough."""
+    signatures = materialize(_signatures(lines))
+    bands = materialize(_bands(signatures))
+    links = _verified(_candidates(signatures, bands), lines, similarity)
+    return links.unionByName(_verified(_left_over(signatures, bands, links), lines, similarity))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per row of the Parquet table ``docs``: file, at, n_lines and ``dropped``, the numbers of lines to drop.
+    """The lines to drop from the Parquet table ``docs``: file, at and ``dropped``, line numbers from 0.
 
     Lines are cut at line breaks. A line goes if an equal or similar line stands earlier in the table,
-    in the same document or another. Blank lines always stay. Null texts are one blank line. ``file``
-    and ``at`` are the row's address.
+    in the same document or another. Blank lines always stay; null texts have none to drop. ``file``
+    and ``at`` are the row's address; rows that keep all lines are left out.
     """
     lines = _lines(docs)
-    places = materialize(lines.select("file", "at", "line_no", "place", F.when(_filled(F.col("line")), F.col("key")).alias("key")))
+    places = materialize(lines.filter(_filled(F.col("line"))).select("file", "at", "line_no", "place", "key"))
     roots = connected_components(similar_lines(lines, similarity))
     grouped = places.join(bounded_broadcast(roots), F.col("key") == F.col("node"), "left").select("file", "at", "line_no", "place", F.coalesce("root", "key").alias("component"))
-    kept = grouped.filter("component is not null").groupBy("component").agg(F.min("place").alias("kept"), F.count("*").alias("n")).filter("n > 1")
-    marked = grouped.join(kept, "component", "left")
-    return marked.groupBy("file", "at").agg(F.count("*").alias("n_lines"), F.sort_array(F.collect_list(F.when(F.col("place") != F.col("kept"), F.col("line_no")))).alias("dropped"))
+    kept = grouped.groupBy("component").agg(F.min("place").alias("kept"), F.count("*").alias("n")).filter("n > 1")
+    repeats = grouped.join(bounded_broadcast(kept), "component").filter("place != kept")
+    return repeats.groupBy("file", "at").agg(F.sort_array(F.collect_list("line_no")).alias("dropped"))
+
+
+def _with_dropped(docs: DataFrame, similarity: float) -> DataFrame:
+    """``docs`` with ``_dropped``, the numbers of the lines to drop; null if all stay."""
+    found = repeated_lines(docs, similarity).toDF("_file", "_at", "_dropped")
+    file, at = row_address(docs)
+    return docs.join(found, (file == F.col("_file")) & (at == F.col("_at")), "left")
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -140,11 +172,10 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Data
 
     Documents always stay; one whose lines all stand elsewhere keeps an empty text.
     """
-    changed = repeated_lines(docs, similarity).filter(F.size("dropped") > 0).select(F.col("file").alias("_file"), F.col("at").alias("_at"), F.col("dropped").alias("_dropped"))
-    file, at = row_address(docs)
-    rows = docs.join(changed, (file == F.col("_file")) & (at == F.col("_at")), "left")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i)), "\n")
-    out = rows.withColumn("text", F.when(F.col("_dropped").isNotNull(), left).otherwise(F.col("text")))
+    lines = F.split("text", "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_dropped")
+    text = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+    out = _with_dropped(docs, similarity).withColumn("text", F.when(F.col("_dropped").isNotNull(), text).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_dropped").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return out.select(*docs.columns)
@@ -152,8 +183,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Data
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Find repeated lines in all documents: doc_id, n_lines, n_dropped and the dropped lines' numbers."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = repeated_lines(docs)
-    file, at = row_address(docs)
-    ids = docs.select(file.alias("file"), at.alias("at"), "doc_id")
-    return ids.join(found, ["file", "at"]).select("doc_id", "n_lines", F.size("dropped").cast("long").alias("n_dropped"), "dropped")
+    found = _with_dropped(spark.read.parquet(f"{folder}/documents.parquet"), SIMILARITY)
+    n_lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n"))
+    dropped = F.coalesce("_dropped", F.array().cast("array<int>"))
+    return found.select("doc_id", n_lines.cast("long").alias("n_lines"), F.size(dropped).cast("long").alias("n_dropped"), dropped.alias("dropped"))

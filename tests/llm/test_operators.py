@@ -142,11 +142,28 @@ def changed(line, at):
     return line[:at] + "#" + line[at + 1 :]
 
 
+def jaccard(a, b):
+    a, b = ({x[i : i + 5] for i in range(len(x) - 4)} for x in (a, b))
+    return len(a & b) / len(a | b)
+
+
 @pytest.mark.parametrize("blank", ["\t", ",", "", " "])
 def test_lines_are_similar_whatever_separates_their_words(spark, blank):
-    long = [sentence(12).replace(" ", blank) for _ in range(100)]
-    short = [x for x in (sentence(3).replace(" ", blank) for _ in range(150)) if len(x) >= 14]
-    pairs = [(x, changed(x, len(x) // 2)) for x in long] + [(x, changed(x, len(x) - 1)) for x in short]
+    rng = np.random.default_rng(len(blank) + ord(blank or "a"))
+
+    def made(n):
+        return blank.join(rng.choice(VOCABULARY, n))
+
+    pairs = []
+    for words, edits in ((3, 1), (12, 1), (25, 2), (70, 5), (300, 20)):
+        for _ in range(150):
+            line = made(words)
+            near = line
+            for at in rng.choice(len(line), rng.integers(1, edits + 1), replace=False):
+                near = changed(near, at)
+            pairs.append((line, near))
+    pairs = [pair for pair in pairs if jaccard(*pair) >= 0.8]
+    assert len(pairs) > 500
     table = spark.createDataFrame([(x,) for pair in pairs for x in pair], "line string").withColumn("key", F.xxhash64("line"))
     keys = {r.line: r.key for r in table.collect()}
     found = {frozenset(r) for r in lines.similar_lines(table).collect()}
@@ -155,14 +172,15 @@ def test_lines_are_similar_whatever_separates_their_words(spark, blank):
 
 def test_near_copies_in_a_crowded_band_are_all_compared(spark):
     # keys 0 and 99 are the band's outermost lines and like no other; 1 to 98 are near copies in pairs
-    words = [sentence(12) for _ in range(51)]
+    words = [sentence(9) for _ in range(51)]
     texts = [words[49], *(x for w in words[:49] for x in (w, changed(w, 0))), words[50]]
-    signatures = spark.createDataFrame([(key, 7) for key in range(100)], "key long, band long")
-    bands = spark.createDataFrame([(7, 100, 0, 99)], "band long, n long, low long, high long")
     table = spark.createDataFrame(list(enumerate(texts)), "key long, line string")
+    signatures = lines._signatures(table).groupBy("key").agg(F.min("sketch").alias("sketch"), F.lit(7).cast("long").alias("band"))
+    bands = lines._bands(signatures)
 
     def left(links):
-        return {tuple(r) for r in lines._left_over(signatures, bands, spark.createDataFrame(links, "a long, b long"), table, 0.8).collect()}
+        pairs = lines._left_over(signatures, bands, spark.createDataFrame(links, "a long, b long"))
+        return {tuple(r) for r in lines._verified(pairs, table, 0.8).collect()}
 
     assert left([]) == {(i, i + 1) for i in range(1, 98, 2)}
     assert left([(1, i) for i in range(2, 98)]) == {(97, 98)}
