@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from salescope.llm.hashing import MIX, text_bytes
+from salescope.llm.hashing import MIX
 from salescope.session import materialize, ship_package
 
 #: Words of the longest phrase, its least count, and the share of a phrase's places that a longer one may cover.
@@ -26,7 +26,7 @@ MAX_WORDS, LEAST, COVERED = 3, 10, 50
 #: Phrases reported per language.
 TOP = 2_000
 #: Suffixes that one map step counts before they are routed, and that one bucket holds on average.
-WINDOW, BUCKET = 1 << 20, 1 << 20
+WINDOW, BUCKET = 1 << 19, 1 << 19
 #: Words that make up at least this part of the corpus: suffixes that start with two of them are routed by their third word too.
 COMMON = 1_000
 
@@ -43,29 +43,32 @@ def _numbering() -> dict[bytes, int]:
 
 
 def _windows(batches: Iterable[pa.RecordBatch], ahead: int, window: int = WINDOW) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
-    """(language, distinct words, tokens as numbers of words) of up to ``window`` tokens and ``ahead`` following ones.
+    """(language, distinct words, tokens as numbers of words) of about ``window`` tokens and ``ahead`` following ones.
 
-    Number 0 is the end of a piece of text. Null languages are ``und``, null texts empty.
+    Number 0 is the end of a piece of text. Null languages are ``und``, null texts empty. Texts are kept as
+    numbers until a window is full, and a text longer than a window is cut into several.
     """
-    held: dict[str, list[bytes]] = defaultdict(list)
-
-    def numbered(lang: str, tokens: list[bytes]) -> tuple[str, list[bytes], np.ndarray]:
-        known = _numbering()
-        numbers = np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))
-        return lang, list(known), numbers
-
+    held: dict[str, tuple[dict[bytes, int], list[np.ndarray]]] = {}
+    size: dict[str, int] = defaultdict(int)
+    end = np.zeros(ahead, np.int32)
     for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), text_bytes(batch["text"]), strict=True):
-            lang = "und" if lang is None else lang
-            tokens = held[lang]
-            tokens += text.translate(_CLEAN).replace(_END, b" , ").split()
+        for lang, text in zip(batch["lang"], batch["text"], strict=True):
+            lang = lang.as_py() if lang.is_valid else "und"
+            tokens = text.as_py().encode().translate(_CLEAN).replace(_END, b" , ").split() if text.is_valid else []
             tokens.append(_END)
-            while len(tokens) >= window + ahead:
-                yield numbered(lang, tokens[: window + ahead])
-                tokens = held[lang] = tokens[window:]
-    for lang, tokens in held.items():
-        if tokens:
-            yield numbered(lang, tokens + [_END] * ahead)
+            while len(tokens) > window + ahead:
+                known = _numbering()
+                numbers = np.fromiter(map(known.__getitem__, tokens[: window + ahead]), np.int32)
+                yield lang, list(known), numbers
+                tokens = tokens[window:]
+            known, parts = held.setdefault(lang, (_numbering(), []))
+            parts.append(np.fromiter(map(known.__getitem__, tokens), np.int32, len(tokens)))
+            size[lang] += len(tokens)
+            if size[lang] >= window:
+                yield lang, list(known), np.concatenate([*parts, end])
+                del held[lang], size[lang]
+    for lang, (known, parts) in held.items():
+        yield lang, list(known), np.concatenate([*parts, end])
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
