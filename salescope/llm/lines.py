@@ -65,7 +65,9 @@ def _signatures(lines: DataFrame) -> DataFrame:
     mins = shingles.filter(F.col("h").bitwiseAND(F.col("mask")) == 0).groupBy("key", "mask").agg(*[F.min(F.hash("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)])
     bands = [F.xxhash64(F.lit(b), "mask", *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
     sketch = reduce(Column.bitwiseOR, [F.shiftleft(F.col(f"m{i}").bitwiseAND(F.lit(3)).cast("long"), 2 * i) for i in range(SKETCH)])
-    return mins.select("key", sketch.alias("sketch"), F.explode(F.array(*bands)).alias("band"))
+    # stored with one row for each line, which takes a third of the room
+    stored = materialize(mins.select("key", sketch.alias("sketch"), F.array(*bands).alias("bands")))
+    return stored.select("key", "sketch", F.explode("bands").alias("band"))
 
 
 def _may_match(a: str, b: str) -> Column:
@@ -138,7 +140,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Verified pairs (a, b) of keys of different lines whose shingle sets are similar enough."""
-    signatures = materialize(_signatures(lines))
+    signatures = _signatures(lines)
     bands = materialize(_bands(signatures))
     links = _verified(_candidates(signatures, bands), lines, similarity)
     return links.unionByName(_verified(_left_over(signatures, bands, links), lines, similarity))

@@ -23,8 +23,8 @@ from salescope.session import materialize, ship_package
 
 #: Words of the longest phrase, its least count, and the share of a phrase's places that a longer one may cover.
 MAX_WORDS, LEAST, COVERED = 3, 10, 50
-#: Phrases reported per language.
-TOP = 2_000
+#: Phrases reported per language, and the parts in which a language is ranked first.
+TOP, PARTS = 2_000, 64
 #: Suffixes that one map step counts before they are routed, and that one bucket holds on average.
 WINDOW, BUCKET = 1 << 19, 1 << 19
 #: Words that make up at least this part of the corpus: suffixes that start with two of them are routed by their third word too.
@@ -223,5 +223,8 @@ def collocations(docs: DataFrame, max_words: int = MAX_WORDS, least: int = LEAST
 def top_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 best phrases of each language in all documents, strongest first."""
     found = collocations(spark.read.parquet(f"{folder}/documents.parquet"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= TOP).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    # a first ranking of parts of each language keeps a large one out of a single task
+    for keys in (("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))), ("lang",)):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        found = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= TOP)
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
