@@ -131,7 +131,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def take_mix(docs: DataFrame) -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it; columns unchanged."""
-    counts = mix_counts(docs).filter("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "text_hash", "copies")
+    counts = mix_counts(docs).filter("copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_text_hash"), F.col("copies").alias("_copies"))
     rows = docs.withColumn("_hash", F.xxhash64("text"))
-    same = (F.col("_hash") == F.col("text_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    return rows.join(counts, same).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select(*docs.columns)
+    same = (F.col("_hash") == F.col("_text_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    return rows.join(counts, same).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(*docs.columns)

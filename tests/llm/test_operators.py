@@ -200,6 +200,13 @@ def test_mix_meets_its_targets(docs, none):
     assert mixing.take_mix(none).count() == 0
 
 
+def test_mix_keeps_columns_with_names_of_its_own(spark, docs, tmp_path):
+    docs.withColumn("copies", F.lit("c")).withColumn("text_hash", F.lit("t")).write.parquet(str(tmp_path / "named"))
+    named = spark.read.parquet(str(tmp_path / "named"))
+    taken = mixing.take_mix(named)
+    assert taken.columns == named.columns and taken.filter("copies = 'c' AND text_hash = 't'").count() == mixing.take_mix(docs).count() > 0
+
+
 def test_packed_pieces_hold_every_token_once(docs, none):
     from tokenizers import Tokenizer
 
