@@ -61,3 +61,8 @@ def beta_upper_f_p(f: Column, df1: Column, df2: Column) -> Column:
     return F.when(f.isNull() | df1.isNull() | df2.isNull(), F.lit(None).cast("double")).otherwise(
         _reg_beta(x, df2 / F.lit(2.0), df1 / F.lit(2.0))
     )
+
+
+def t_two_sided_p(t: Column, df: Column) -> Column:
+    """Two-sided p-value of Student's t: I(df / (df + t^2); df/2, 1/2). NULL when t is NULL."""
+    return F.when(t.isNotNull(), _reg_beta(df / (df + t * t), df / F.lit(2.0), F.lit(0.5)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import distributions, profiling, stats
+from salescope.operators.effects import term_effects
 from salescope.sources import read_order_lines
 
 # Numeric measures of an order line (identifiers excluded), in report order.
@@ -195,6 +196,12 @@ def sales_kde_by_group(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.grouped_kde(lines, "sales", "sub_category", layout["width"])
 
 
+def sales_driver_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Which order attributes move line sales once the others are accounted for."""
+    lines = read_order_lines(spark, folder)
+    return term_effects(lines, "sales", ["state", "sub_category", "ship_mode", "segment"], ["quantity", "discount"])
+
+
 def pair_grid(spark: SparkSession, folder: str) -> DataFrame:
     """2-D bin counts of every pair of numeric columns by sub-category."""
     return distributions.pair_grid(read_order_lines(spark, folder), NUMERIC_COLUMNS, "sub_category")

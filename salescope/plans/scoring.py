@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import forecast_eval as fe
+from salescope.operators.forecast_ranges import forecast_ranges
+from salescope.operators.model_comparison import compare_models
 from salescope.plans.monthly import COUNTED_LINES_SQL
 from salescope.session import run_folder
 from salescope.sources import SCORES_SCHEMA, read_forecasts, read_order_lines
@@ -153,3 +155,35 @@ def best_model_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_folder(spark, 'best_model_forecasts')}/forecasts"
     write_parquet(fe.best_model_forecasts(_errors(spark, folder)), path)
     return spark.read.parquet(path)
+
+
+FORECAST_INTERVALS_SQL = f"""WITH u AS (SELECT *, actual / predicted AS ratio FROM ({FORECAST_ERRORS_SQL})
+  WHERE predicted > 0 AND epoch_us(made_at) <= epoch_us((period + 1)::TIMESTAMP)),
+r AS (SELECT f.forecast_id, count(p.forecast_id)::BIGINT AS n_errors,
+        quantile_cont(p.ratio, 0.1) AS low, quantile_cont(p.ratio, 0.9) AS high
+      FROM u f LEFT JOIN u p ON p.model = f.model AND p.horizon = f.horizon
+        AND epoch_us((p.period + 1)::TIMESTAMP) <= epoch_us(f.made_at) GROUP BY f.forecast_id)
+SELECT u.forecast_id, model, state, period, horizon, predicted AS predicted_sales, n_errors,
+  predicted * low AS lower, predicted * high AS upper, actual, actual BETWEEN predicted * low AND predicted * high AS inside
+FROM u JOIN r USING (forecast_id)"""
+
+
+def forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every issued forecast with the 80% range that the errors known at that time suggest."""
+    return forecast_ranges(_errors(spark, folder))
+
+
+# all but the p-value and the better model, which need Student's distribution
+MODEL_COMPARISON_SQL = f"""WITH c AS (SELECT state, period, horizon, model, avg(pct_error) AS e FROM ({FORECAST_ERRORS_SQL})
+  WHERE pct_error IS NOT NULL AND epoch_us(made_at) <= epoch_us((period + 1)::TIMESTAMP) GROUP BY ALL),
+m AS (SELECT a.model AS model_a, b.model AS model_b, a.period, count(*) AS n, count(*) FILTER (a.e < b.e) AS wins, avg(a.e - b.e) AS diff
+      FROM c a JOIN c b ON a.state IS NOT DISTINCT FROM b.state AND a.period = b.period AND a.horizon = b.horizon AND a.model < b.model
+      GROUP BY ALL)
+SELECT model_a, model_b, sum(n)::BIGINT AS n_cases, sum(wins)::BIGINT AS a_wins, count(*)::BIGINT AS n_periods, avg(diff) AS mean_diff,
+  CASE WHEN min(diff) < max(diff) THEN avg(diff) / (stddev_samp(diff) / sqrt(count(*))) END AS t
+FROM m GROUP BY ALL"""
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two models, which forecasts better where both did, and whether that could be chance."""
+    return compare_models(_errors(spark, folder))

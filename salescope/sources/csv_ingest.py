@@ -49,9 +49,9 @@ MISSING_TOKENS = ("", "NA", "null", "NaN", "N/A")
 
 # A field: a double-quoted run (quotes doubled inside) ending at a comma or the line end, else any
 # text up to the next comma. The line is prefixed with a comma so every field starts with one.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DEC_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DEC_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _TYPES = {"int": LongType(), "dec": DoubleType(), "date": DateType(), "text": StringType()}
 
@@ -76,8 +76,10 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     LF or CRLF.
     """
     text = spark.read.schema("value string").option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-    line = F.when(F.col("value").endswith("\r"), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
-    return text.select(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), line.cast("binary").alias("line"))
+    # the text is cut as bytes: it need not be valid UTF-8
+    value = F.col("value").cast("binary")
+    line = F.when(F.col("value").endswith("\r"), F.substring(value, F.lit(1), F.octet_length("value") - 1)).otherwise(value)
+    return text.select(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), line.alias("line"))
 
 
 def _unquote(f: Column) -> Column:

@@ -176,3 +176,48 @@ def test_export_files_are_scanned_as_raw_lines(spark, tmp_path):
     assert line(1, 1) in raw and "broken,line" in raw
     (row,) = export_files_to_feature_table(spark, str(tmp_path)).collect()
     assert (row.trend, row.sales, row.chairs, row.sales_lag_1, row.sales_lag_6) == (6, 7.0, 2, 6.0, 1.0)
+
+
+def test_windows_line_ends_keep_every_byte(spark, tmp_path):
+    from salescope.sources.csv_ingest import read_export_lines
+
+    (tmp_path / "a.csv").write_bytes(b"1,Caf\xe9\r\n2,Caf\xe9\r\n\xe9\xe9\n\r\n")
+    assert sorted(bytes(r.line) for r in read_export_lines(spark, str(tmp_path)).collect()) == [b"", b"1,Caf\xe9", b"2,Caf\xe9", b"\xe9\xe9"]
+
+
+def test_a_carriage_return_after_a_quoted_field_is_kept(spark):
+    from pyspark.sql import functions as F
+
+    from salescope.sources.csv_ingest import FIELD_PATTERN
+
+    found = spark.createDataFrame([(',1,"a"\r',)], "line string").select(F.regexp_extract_all("line", F.lit(FIELD_PATTERN), F.lit(1)).alias("f")).first().f
+    assert found == ["1", '"a"\r']
+
+
+def test_merged_exports_match_reference_sql(spark, sf_small):
+    import duckdb
+
+    from salescope.plans import ingest
+
+    accepted = ingest.csv_ingest(spark, sf_small).toArrow()
+    con = duckdb.connect()
+    con.register("accepted", accepted)
+    want = con.execute(ingest.MERGED_CSV_EXPORTS_SQL).fetchall()
+    merged = ingest.merged_csv_exports(spark, sf_small)
+    got = [tuple(r) for r in merged.collect()]
+    assert sorted(got, key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
+    assert sum(r[-1] for r in got) == accepted.num_rows > len(got)
+
+
+def test_exports_may_be_merged_in_any_order(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from salescope.plans import ingest
+    from salescope.streaming.merged_lines import merge_lines
+
+    accepted = ingest.csv_ingest(spark, sf_small)
+    parts = [accepted.where(F.crc32("file_name") % 3 == k) for k in range(3)]
+    for name, order in (("up", (0, 1, 2)), ("down", (2, 1, 0))):
+        for k in order:
+            merged = merge_lines(spark, parts[k], str(tmp_path / name))
+        assert sorted(map(str, merged.collect())) == sorted(map(str, ingest.merged_csv_exports(spark, sf_small).collect()))
