@@ -24,8 +24,8 @@ from salescope.session import bounded_broadcast, materialize
 #: Least Jaccard similarity of two lines that count as the same, and the characters of a shingle.
 SIMILARITY = 0.8
 SHINGLE = 5
-#: Two lines become candidates if all rows of one band agree.
-BANDS, ROWS = 10, 4
+#: Two lines become candidates if one band agrees, which has a value for each of 2^PART_BITS parts of the line.
+BANDS, PART_BITS = 10, 2
 #: A line of this many bytes is signed by a quarter of its shingles, one four times as long by a quarter of those, and so on.
 SAMPLED_FROM = 100
 #: Values of the signature that are kept with two bits each, and how many of them may differ: similar lines differ in more once in about 2,000 pairs.
@@ -56,17 +56,24 @@ def _masks(line: Column) -> Column:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """(band, key, sketch) for every band of every distinct line that is not blank. Lines that share a band are candidates."""
-    filled = lines.filter(_filled(F.col("line")) & (F.length("line") >= SHINGLE))
+    """(band, key, sketch) for every band of every distinct line that is not blank. Lines that share a band are candidates.
+
+    The hash of a shingle deals it to one of the parts of its line, and each band compares one smallest value of every part.
+    """
+    # dealt out by key first: all later steps find a line's shingles in one task, so no signature is shuffled
+    filled = lines.filter(_filled(F.col("line")) & (F.length("line") >= SHINGLE)).select("key", "line").dropDuplicates(["key"])
     # four bytes a character, so that a shingle is cut out without walking through the line
     wide = filled.select("key", "line", F.explode(_masks(F.col("line"))).alias("mask")).select("key", "mask", F.encode("line", "UTF-32").alias("wide"))
     starts = F.sequence(F.lit(1), F.length("wide") - 4 * SHINGLE + 1, F.lit(4))
     shingles = wide.select("key", "mask", "wide", F.explode(starts).alias("at")).select("key", "mask", F.hash(F.substring("wide", F.col("at"), F.lit(4 * SHINGLE))).alias("h"))
-    mins = shingles.filter(F.col("h").bitwiseAND(F.col("mask")) == 0).groupBy("key", "mask").agg(*[F.min(F.hash("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)])
-    bands = [F.xxhash64(F.lit(b), "mask", *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
-    sketch = reduce(Column.bitwiseOR, [F.shiftleft(F.col(f"m{i}").bitwiseAND(F.lit(3)).cast("long"), 2 * i) for i in range(SKETCH)])
+    part = F.shiftrightunsigned("h", 32 - PART_BITS).alias("part")
+    mins = shingles.filter(F.col("h").bitwiseAND(F.col("mask")) == 0).groupBy("key", "mask", part).agg(*[F.min(F.hash("h", F.lit(b))).alias(f"m{b}") for b in range(BANDS)])
+    bands = [F.bit_xor(F.xxhash64(F.lit(b), "mask", "part", f"m{b}")) for b in range(BANDS)]
+    each = SKETCH >> PART_BITS
+    bits = reduce(Column.bitwiseOR, [F.shiftleft(F.col(f"m{b}").bitwiseAND(F.lit(3)).cast("long"), 2 * b) for b in range(each)])
+    sketch = F.bit_or(F.call_function("shiftleft", bits, F.col("part") * F.lit(2 * each)))
     # stored with one row for each line, which takes a third of the room
-    stored = materialize(mins.select("key", sketch.alias("sketch"), F.array(*bands).alias("bands")))
+    stored = materialize(mins.groupBy("key", "mask").agg(sketch.alias("sketch"), F.array(*bands).alias("bands")).drop("mask"))
     return stored.select("key", "sketch", F.explode("bands").alias("band"))
 
 
