@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salescope.llm.components import connected_components
 from salescope.llm.rows import row_address
-from salescope.session import bounded_broadcast, materialize
+from salescope.session import bounded_broadcast, materialize, run_folder
 
 #: Least Jaccard similarity of two lines that count as the same, and the characters of a shingle.
 SIMILARITY = 0.8
@@ -39,6 +39,13 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select("file", "at", "line_no", F.monotonically_increasing_id().alias("place"), "line", F.xxhash64("line").alias("key"))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a compressed table of the shared work folder and read again."""
+    path = run_folder(df.sparkSession, "lines")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _filled(line: Column) -> Column:
     return F.trim(line) != ""
 
@@ -73,7 +80,7 @@ def _signatures(lines: DataFrame) -> DataFrame:
     bits = reduce(Column.bitwiseOR, [F.shiftleft(F.col(f"m{b}").bitwiseAND(F.lit(3)).cast("long"), 2 * b) for b in range(each)])
     sketch = F.bit_or(F.call_function("shiftleft", bits, F.col("part") * F.lit(2 * each)))
     # stored with one row for each line, which takes a third of the room
-    stored = materialize(mins.groupBy("key", "mask").agg(sketch.alias("sketch"), F.array(*bands).alias("bands")).drop("mask"))
+    stored = _stored(mins.groupBy("key", "mask").agg(sketch.alias("sketch"), F.array(*bands).alias("bands")).drop("mask"))
     return stored.select("key", "sketch", F.explode("bands").alias("band"))
 
 
@@ -110,10 +117,10 @@ def _left_over(signatures: DataFrame, bands: DataFrame, links: DataFrame) -> Dat
     """
     roots = bounded_broadcast(connected_components(links))
     crowded = signatures.join(bounded_broadcast(bands.filter("n > 3").select("band", "low", "high")), "band")
-    members = materialize(crowded.join(roots, F.col("key") == F.col("node"), "left").select("band", "key", "sketch", "low", "high", F.coalesce("root", "key").alias("root")))
+    members = _stored(crowded.join(roots, F.col("key") == F.col("node"), "left").select("band", "key", "sketch", "low", "high", F.coalesce("root", "key").alias("root")))
     families = members.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("root", "n").alias("main"), F.count("*").alias("families"))
     rest = members.filter("key != low and key != high").join(bounded_broadcast(families.filter("families > 1").select("band", "main")), "band")
-    rest = materialize(rest.select("band", "key", "sketch", "root", (F.col("root") != F.col("main")).alias("outside")))
+    rest = _stored(rest.select("band", "key", "sketch", "root", (F.col("root") != F.col("main")).alias("outside")))
     one = rest.filter("outside").toDF("band", "one", "one_sketch", "one_root", "one_outside")
     other = rest.toDF("other_band", "other", "other_sketch", "other_root", "other_outside")
     apart = (F.col("one_root") != F.col("other_root")) & (~F.col("other_outside") | (F.col("one") < F.col("other")))
@@ -148,6 +155,9 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Verified pairs (a, b) of keys of different lines whose shingle sets are similar enough."""
     signatures = _signatures(lines)
+    # most bands hold one line, and counting them takes a third of the room that their lines would
+    shared = signatures.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
+    signatures = _stored(signatures.join(bounded_broadcast(shared), "band"))
     bands = materialize(_bands(signatures))
     links = _verified(_candidates(signatures, bands), lines, similarity)
     return links.unionByName(_verified(_left_over(signatures, bands, links), lines, similarity))
@@ -161,7 +171,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     and ``at`` are the row's address; rows that keep all lines are left out.
     """
     lines = _lines(docs)
-    places = materialize(lines.filter(_filled(F.col("line"))).select("file", "at", "line_no", "place", "key"))
+    places = _stored(lines.filter(_filled(F.col("line"))).select("file", "at", "line_no", "place", "key"))
     roots = connected_components(similar_lines(lines, similarity))
     grouped = places.join(bounded_broadcast(roots), F.col("key") == F.col("node"), "left").select("file", "at", "line_no", "place", F.coalesce("root", "key").alias("component"))
     kept = grouped.groupBy("component").agg(F.min("place").alias("kept"), F.count("*").alias("n")).filter("n > 1")
