@@ -67,19 +67,20 @@ def start_monthly_sales_stream(
     source: str,
     table: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the stream over Parquet order-line files landing in ``source``.
 
-    With ``available_now`` it processes what has landed (``files_per_batch`` files per micro-batch)
+    With ``available_now`` it processes what has landed (``files_per_batch`` files per micro-batch, by default one for each core of the cluster)
     and stops; otherwise it keeps running with the default trigger. The aggregation state is small
     (one row per state, month and sub-category), so it is kept in ``state_partitions`` partitions
     (default: the cluster's parallelism) rather than the session's shuffle setting; Spark records the
     number in the checkpoint on the first start and keeps it on restarts.
     """
-    lines = spark.readStream.schema(ORDER_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    cores = max(1, spark.sparkContext.defaultParallelism)
+    lines = spark.readStream.schema(ORDER_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch or cores).parquet(source)
     writer = (
         monthly_totals(lines)
         .writeStream.outputMode("update")
@@ -88,7 +89,7 @@ def start_monthly_sales_stream(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    parts = state_partitions or max(1, spark.sparkContext.defaultParallelism)
+    parts = state_partitions or cores
     # the query runs in a copy of the session taken at start, so the setting applies to it alone
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(parts))

@@ -87,3 +87,12 @@ def test_stream_stopped_before_its_record_is_repeated(spark, monkeypatch):
     assert monthly_stream.read_monthly_sales_table(spark, f"{root}/table").count() == 0
     run()
     assert monthly_stream.read_monthly_sales_table(spark, f"{root}/table").agg(F.sum("n_lines")).first()[0] == 5
+
+
+def test_stream_reads_a_file_for_each_core_at_once(spark, tmp_path):
+    lines = spark.createDataFrame([], ORDER_LINES_SCHEMA)
+    for i in range(spark.sparkContext.defaultParallelism):
+        lines.coalesce(1).write.parquet(f"{tmp_path}/landing/drop_{i}")
+    query = monthly_stream.start_monthly_sales_stream(spark, f"{tmp_path}/landing/*", f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert [p.name for p in (tmp_path / "checkpoint" / "commits").glob("[0-9]*")] == ["0"]
