@@ -7,7 +7,8 @@ decides about the others, and a distributed union-find joins what is similar. Of
 in the table stays.
 
 In a band of many lines each is first compared with two of them, which joins most families of near copies.
-The lines that this leaves outside the band's largest family are then compared with all others of the band.
+The lines that this leaves outside the band's largest family are then compared with all others of the band,
+by bitmaps of their shingles. These never rule out a similar pair, and leave few others to compare exactly.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ BANDS, PART_BITS = 10, 2
 SAMPLED_FROM = 100
 #: Values of the signature that are kept with two bits each, and how many of them may differ: similar lines differ in more once in about 2,000 pairs.
 SKETCH, MAY_DIFFER = 32, 12
+#: 64-bit words of a line's bitmap.
+WORDS = 32
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -62,6 +65,14 @@ def _masks(line: Column) -> Column:
     return found.otherwise(F.array(F.lit(masks[-1])))
 
 
+def _shingle_hashes(lines: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and h, the hash of a shingle, for every shingle of every line."""
+    # four bytes a character, so that a shingle is cut out without walking through the line
+    wide = lines.select(*keep, F.encode("line", "UTF-32").alias("wide"))
+    starts = F.sequence(F.lit(1), F.length("wide") - 4 * SHINGLE + 1, F.lit(4))
+    return wide.select(*keep, "wide", F.explode(starts).alias("at")).select(*keep, F.hash(F.substring("wide", F.col("at"), F.lit(4 * SHINGLE))).alias("h"))
+
+
 def _signatures(lines: DataFrame) -> DataFrame:
     """(band, key, sketch) for every band of every distinct line that is not blank. Lines that share a band are candidates.
 
@@ -69,10 +80,7 @@ def _signatures(lines: DataFrame) -> DataFrame:
     """
     # dealt out by key first: all later steps find a line's shingles in one task, so no signature is shuffled
     filled = lines.filter(_filled(F.col("line")) & (F.length("line") >= SHINGLE)).select("key", "line").dropDuplicates(["key"])
-    # four bytes a character, so that a shingle is cut out without walking through the line
-    wide = filled.select("key", "line", F.explode(_masks(F.col("line"))).alias("mask")).select("key", "mask", F.encode("line", "UTF-32").alias("wide"))
-    starts = F.sequence(F.lit(1), F.length("wide") - 4 * SHINGLE + 1, F.lit(4))
-    shingles = wide.select("key", "mask", "wide", F.explode(starts).alias("at")).select("key", "mask", F.hash(F.substring("wide", F.col("at"), F.lit(4 * SHINGLE))).alias("h"))
+    shingles = _shingle_hashes(filled.select("key", "line", F.explode(_masks(F.col("line"))).alias("mask")), "key", "mask")
     part = F.shiftrightunsigned("h", 32 - PART_BITS).alias("part")
     mins = shingles.filter(F.col("h").bitwiseAND(F.col("mask")) == 0).groupBy("key", "mask", part).agg(*[F.min(F.hash("h", F.lit(b))).alias(f"m{b}") for b in range(BANDS)])
     bands = [F.bit_xor(F.xxhash64(F.lit(b), "mask", "part", f"m{b}")) for b in range(BANDS)]
@@ -109,11 +117,29 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _left_over(signatures: DataFrame, bands: DataFrame, links: DataFrame) -> DataFrame:
+def _texts(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """(key, line) of each of the lines that ``keys`` names."""
+    return lines.join(bounded_broadcast(keys.distinct()), "key", "left_semi").select("key", "line").dropDuplicates(["key"])
+
+
+def _bitmaps(texts: DataFrame) -> DataFrame:
+    """(key, n, w0, w1, ...): the number of shingles of a line and a bitmap in which each of them sets one bit."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("h").bitwiseAND(F.lit(63)))
+    words = _shingle_hashes(texts, "key").groupBy("key", F.pmod(F.shiftright("h", 6), F.lit(WORDS)).alias("word")).agg(F.bit_or(bit).alias("bits"), F.count("*").alias("n"))
+    return words.groupBy("key").agg(F.sum("n").alias("n"), *[F.coalesce(F.max(F.when(F.col("word") == w, F.col("bits"))), F.lit(0).cast("long")).alias(f"w{w}") for w in range(WORDS)])
+
+
+def _may_overlap(a: str, b: str, similarity: float) -> Column:
+    """False only if two lines are not similar: each bit that differs takes a shingle that one of them lacks."""
+    differ = reduce(Column.__add__, [F.bit_count(F.col(f"{a}w{w}").bitwiseXOR(F.col(f"{b}w{w}"))) for w in range(WORDS)])
+    return differ * (1 + similarity) <= (F.col(f"{a}n") + F.col(f"{b}n")) * (1 - similarity) + 1e-6
+
+
+def _left_over(signatures: DataFrame, bands: DataFrame, links: DataFrame, lines: DataFrame | None = None, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs (a, b) that share a band, are not connected by ``links`` and may be similar.
 
     Lines of a band's largest family need no comparison with each other, so a family of any size costs
-    only its comparisons with the lines outside it.
+    only its comparisons with the lines outside it. With ``lines``, bitmaps rule out most pairs that are not similar.
     """
     roots = bounded_broadcast(connected_components(links))
     crowded = signatures.join(bounded_broadcast(bands.filter("n > 3").select("band", "low", "high")), "band")
@@ -121,11 +147,14 @@ def _left_over(signatures: DataFrame, bands: DataFrame, links: DataFrame) -> Dat
     families = members.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("root", "n").alias("main"), F.count("*").alias("families"))
     rest = members.filter("key != low and key != high").join(bounded_broadcast(families.filter("families > 1").select("band", "main")), "band")
     rest = _stored(rest.select("band", "key", "sketch", "root", (F.col("root") != F.col("main")).alias("outside")))
-    one = rest.filter("outside").toDF("band", "one", "one_sketch", "one_root", "one_outside")
-    other = rest.toDF("other_band", "other", "other_sketch", "other_root", "other_outside")
-    apart = (F.col("one_root") != F.col("other_root")) & (~F.col("other_outside") | (F.col("one") < F.col("other")))
-    found = one.join(other, (F.col("band") == F.col("other_band")) & apart & _may_match("one_sketch", "other_sketch"))
-    return _ordered(found.select(F.col("one").alias("a"), F.col("other").alias("b")))
+    may_match = _may_match("one_sketch", "other_sketch")
+    if lines is not None:
+        rest = _stored(rest.join(_bitmaps(_texts(lines, rest.select("key"))), "key"))
+        may_match &= _may_overlap("one_", "other_", similarity)
+    one, other = (rest.select([F.col(c).alias(f"{side}_{c}") for c in rest.columns]) for side in ("one", "other"))
+    apart = (F.col("one_root") != F.col("other_root")) & (~F.col("other_outside") | (F.col("one_key") < F.col("other_key")))
+    found = one.filter("one_outside").join(other, (F.col("one_band") == F.col("other_band")) & apart & may_match)
+    return _ordered(found.select(F.col("one_key").alias("a"), F.col("other_key").alias("b")))
 
 
 def _shingles(line: Column) -> Column:
@@ -145,9 +174,8 @@ def _alike(a: Column, b: Column, similarity: float) -> Column:
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of keys whose lines are similar enough."""
     pairs = materialize(pairs)
-    wanted = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
     # the joins carry the lines themselves: their shingle sets take many times the room
-    texts = lines.join(wanted, "key", "left_semi").select("key", "line").dropDuplicates(["key"])
+    texts = _texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("key")))
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     return materialize(both.filter(_alike(F.col("line_a"), F.col("line_b"), similarity)).select("a", "b"))
 
@@ -160,7 +188,7 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     signatures = _stored(signatures.join(bounded_broadcast(shared), "band"))
     bands = materialize(_bands(signatures))
     links = _verified(_candidates(signatures, bands), lines, similarity)
-    return links.unionByName(_verified(_left_over(signatures, bands, links), lines, similarity))
+    return links.unionByName(_verified(_left_over(signatures, bands, links, lines, similarity), lines, similarity))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

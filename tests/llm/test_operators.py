@@ -186,6 +186,26 @@ def test_near_copies_in_a_crowded_band_are_all_compared(spark):
     assert left([(1, i) for i in range(2, 98)]) == {(97, 98)}
 
 
+def test_bitmaps_leave_few_lines_of_a_crowded_band_to_compare(spark):
+    # versions of one line that differ in several words each, most of them too much to count as the same
+    base = sentence(40).split(" ")
+    texts = set()
+    for n in range(120):
+        words = list(base)
+        for at in RNG.choice(len(words), 1 + n % 6, replace=False):
+            words[at] = "".join(RNG.choice(list("abcdefgh"), 7))
+        texts.add(" ".join(words))
+    table = spark.createDataFrame(list(enumerate(sorted(texts))), "key long, line string")
+    signatures = lines._signatures(table).groupBy("key").agg(F.min("sketch").alias("sketch"), F.lit(7).cast("long").alias("band"))
+    bands, no_links = lines._bands(signatures), spark.createDataFrame([], "a long, b long")
+    every = {tuple(r) for r in lines._left_over(signatures, bands, no_links).collect()}
+    left = {tuple(r) for r in lines._left_over(signatures, bands, no_links, table).collect()}
+    line = dict(enumerate(sorted(texts)))
+    alike = {(a, b) for a, b in every if jaccard(line[a], line[b]) >= 0.8}
+    assert alike and alike <= left <= every
+    assert len(left - alike) < 0.5 * len(every - alike)
+
+
 def test_mix_meets_its_targets(docs, none):
     counts = mixing.mix_counts(docs).collect()
     assert sum(r.n_rows for r in counts) == docs.count()
