@@ -188,12 +188,13 @@ def test_near_copies_in_a_crowded_band_are_all_compared(spark):
 
 def test_bitmaps_leave_few_lines_of_a_crowded_band_to_compare(spark):
     # versions of one line that differ in several words each, most of them too much to count as the same
-    base = sentence(40).split(" ")
+    rng = np.random.default_rng(5)
+    base = list(rng.choice(VOCABULARY, 40))
     texts = set()
     for n in range(120):
         words = list(base)
-        for at in RNG.choice(len(words), 1 + n % 6, replace=False):
-            words[at] = "".join(RNG.choice(list("abcdefgh"), 7))
+        for at in rng.choice(len(words), 1 + n % 6, replace=False):
+            words[at] = "".join(rng.choice(list("abcdefgh"), 7))
         texts.add(" ".join(words))
     table = spark.createDataFrame(list(enumerate(sorted(texts))), "key long, line string")
     signatures = lines._signatures(table).groupBy("key").agg(F.min("sketch").alias("sketch"), F.lit(7).cast("long").alias("band"))
