@@ -33,6 +33,10 @@ SAMPLED_FROM = 100
 SKETCH, MAY_DIFFER = 32, 12
 #: 64-bit words of a line's bitmap.
 WORDS = 32
+#: Most bits of a filter that is sent to all tasks (16 MB).
+FILTER_BITS = 1 << 27
+#: Larger tables than this are joined by a shuffle.
+BROADCAST_BYTES = 8 << 20
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -49,6 +53,32 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _among(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose hash in ``column`` is in the only column of ``wanted``, and a few others.
+
+    The values of ``wanted`` set bits of a filter that all tasks get, so that most rows are dropped before any shuffle.
+    """
+    spark = df.sparkSession
+    words = min(FILTER_BITS, 1 << (16 * wanted.count()).bit_length()) // 64 or 1
+    per_part = min(words, 512)
+
+    def word(value: Column) -> Column:
+        return F.shiftright(value, 6).bitwiseAND(F.lit(words - 1))
+
+    value = F.col(wanted.columns[0])
+    bits = wanted.select(word(value).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(F.lit(63)).cast("int")).alias("bits"))
+    bits = bits.unionByName(spark.range(words).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    parts = bits.groupBy(F.shiftright("word", per_part.bit_length() - 1).alias("_part")).agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("_bits"))
+    own = word(F.col(column))
+    held = F.get("_bits", F.pmod(own, F.lit(per_part)).cast("int"))
+    is_set = F.call_function("shiftright", held, F.col(column).bitwiseAND(F.lit(63)).cast("int")).bitwiseAND(F.lit(1)) == 1
+    return df.join(F.broadcast(parts), (F.shiftright(own, per_part.bit_length() - 1) == F.col("_part")) & is_set).select(*df.columns)
+
+
+def _small(df: DataFrame) -> DataFrame:
+    return bounded_broadcast(df, BROADCAST_BYTES)
+
+
 def _filled(line: Column) -> Column:
     return F.trim(line) != ""
 
@@ -80,7 +110,9 @@ def _signatures(lines: DataFrame) -> DataFrame:
     """
     # dealt out by key first: all later steps find a line's shingles in one task, so no signature is shuffled
     filled = lines.filter(_filled(F.col("line")) & (F.length("line") >= SHINGLE)).select("key", "line").dropDuplicates(["key"])
-    shingles = _shingle_hashes(filled.select("key", "line", F.explode(_masks(F.col("line"))).alias("mask")), "key", "mask")
+    # the first mask passes all that the others do, so each shingle is cut out once
+    sampled = _shingle_hashes(filled.select("key", "line", _masks(F.col("line")).alias("masks")), "key", "masks").filter(F.col("h").bitwiseAND(F.col("masks")[0]) == 0)
+    shingles = sampled.select("key", "h", F.explode("masks").alias("mask"))
     part = F.shiftrightunsigned("h", 32 - PART_BITS).alias("part")
     mins = shingles.filter(F.col("h").bitwiseAND(F.col("mask")) == 0).groupBy("key", "mask", part).agg(*[F.min(F.hash("h", F.lit(b))).alias(f"m{b}") for b in range(BANDS)])
     bands = [F.bit_xor(F.xxhash64(F.lit(b), "mask", "part", f"m{b}")) for b in range(BANDS)]
@@ -107,7 +139,7 @@ def _bands(signatures: DataFrame) -> DataFrame:
 def _candidates(signatures: DataFrame, bands: DataFrame) -> DataFrame:
     """Pairs (a, b) of line keys: in each band, every line with the smallest and the largest key."""
     pairs = bands.filter(_may_match("low_sketch", "high_sketch")).select(F.col("low").alias("a"), F.col("high").alias("b"))
-    crowded = signatures.join(bounded_broadcast(bands.filter("n > 2")), "band")
+    crowded = signatures.join(_small(bands.filter("n > 2")), "band")
     for end in ("low", "high"):
         pairs = pairs.unionByName(crowded.filter(_may_match("sketch", f"{end}_sketch")).select(F.col(end).alias("a"), F.col("key").alias("b")))
     return _ordered(pairs)
@@ -119,7 +151,8 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 def _texts(lines: DataFrame, keys: DataFrame) -> DataFrame:
     """(key, line) of each of the lines that ``keys`` names."""
-    return lines.join(bounded_broadcast(keys.distinct()), "key", "left_semi").select("key", "line").dropDuplicates(["key"])
+    keys = materialize(keys.distinct())
+    return _among(lines.select("key", "line"), "key", keys).dropDuplicates(["key"]).join(keys, "key", "left_semi")
 
 
 def _bitmaps(texts: DataFrame) -> DataFrame:
@@ -141,20 +174,26 @@ def _left_over(signatures: DataFrame, bands: DataFrame, links: DataFrame, lines:
     Lines of a band's largest family need no comparison with each other, so a family of any size costs
     only its comparisons with the lines outside it. With ``lines``, bitmaps rule out most pairs that are not similar.
     """
-    roots = bounded_broadcast(connected_components(links))
-    crowded = signatures.join(bounded_broadcast(bands.filter("n > 3").select("band", "low", "high")), "band")
+    roots = _small(connected_components(links))
+    crowded = signatures.join(_small(bands.filter("n > 3").select("band", "low", "high")), "band")
     members = _stored(crowded.join(roots, F.col("key") == F.col("node"), "left").select("band", "key", "sketch", "low", "high", F.coalesce("root", "key").alias("root")))
     families = members.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("root", "n").alias("main"), F.count("*").alias("families"))
-    rest = members.filter("key != low and key != high").join(bounded_broadcast(families.filter("families > 1").select("band", "main")), "band")
+    rest = members.filter("key != low and key != high").join(_small(families.filter("families > 1").select("band", "main")), "band")
     rest = _stored(rest.select("band", "key", "sketch", "root", (F.col("root") != F.col("main")).alias("outside")))
-    may_match = _may_match("one_sketch", "other_sketch")
-    if lines is not None:
-        rest = _stored(rest.join(_bitmaps(_texts(lines, rest.select("key"))), "key"))
-        may_match &= _may_overlap("one_", "other_", similarity)
+    if lines is None:
+        return _ordered(_within_bands(rest, F.lit(True)))
+    # most lines are ruled out by their sketches against all others, and need no bitmap
+    near = _within_bands(rest, F.lit(True)).select(F.explode(F.array("a", "b")).alias("key"))
+    rest = _stored(rest.join(_bitmaps(_texts(lines, near)), "key"))
+    return _ordered(_within_bands(rest, _may_overlap("one_", "other_", similarity)))
+
+
+def _within_bands(rest: DataFrame, may_match: Column) -> DataFrame:
+    """The pairs (a, b) of a band, one of them outside its largest family, that sketches and ``may_match`` let pass."""
     one, other = (rest.select([F.col(c).alias(f"{side}_{c}") for c in rest.columns]) for side in ("one", "other"))
     apart = (F.col("one_root") != F.col("other_root")) & (~F.col("other_outside") | (F.col("one_key") < F.col("other_key")))
-    found = one.filter("one_outside").join(other, (F.col("one_band") == F.col("other_band")) & apart & may_match)
-    return _ordered(found.select(F.col("one_key").alias("a"), F.col("other_key").alias("b")))
+    found = one.filter("one_outside").join(other, (F.col("one_band") == F.col("other_band")) & apart & _may_match("one_sketch", "other_sketch") & may_match)
+    return found.select(F.col("one_key").alias("a"), F.col("other_key").alias("b"))
 
 
 def _shingles(line: Column) -> Column:
@@ -184,8 +223,8 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """Verified pairs (a, b) of keys of different lines whose shingle sets are similar enough."""
     signatures = _signatures(lines)
     # most bands hold one line, and counting them takes a third of the room that their lines would
-    shared = signatures.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    signatures = _stored(signatures.join(bounded_broadcast(shared), "band"))
+    shared = materialize(signatures.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band"))
+    signatures = _stored(_among(signatures, "band", shared))
     bands = materialize(_bands(signatures))
     links = _verified(_candidates(signatures, bands), lines, similarity)
     return links.unionByName(_verified(_left_over(signatures, bands, links, lines, similarity), lines, similarity))
@@ -201,9 +240,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     lines = _lines(docs)
     places = _stored(lines.filter(_filled(F.col("line"))).select("file", "at", "line_no", "place", "key"))
     roots = connected_components(similar_lines(lines, similarity))
-    grouped = places.join(bounded_broadcast(roots), F.col("key") == F.col("node"), "left").select("file", "at", "line_no", "place", F.coalesce("root", "key").alias("component"))
+    grouped = places.join(_small(roots), F.col("key") == F.col("node"), "left").select("file", "at", "line_no", "place", F.coalesce("root", "key").alias("component"))
     kept = grouped.groupBy("component").agg(F.min("place").alias("kept"), F.count("*").alias("n")).filter("n > 1")
-    repeats = grouped.join(bounded_broadcast(kept), "component").filter("place != kept")
+    repeats = grouped.join(_small(kept), "component").filter("place != kept")
     return repeats.groupBy("file", "at").agg(F.sort_array(F.collect_list("line_no")).alias("dropped"))
 
 

@@ -207,6 +207,14 @@ def test_bitmaps_leave_few_lines_of_a_crowded_band_to_compare(spark):
     assert len(left - alike) < 0.5 * len(every - alike)
 
 
+def test_a_filter_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("key"))
+    for wanted in (rows.filter("id % 10 = 0"), rows.filter("id = 7"), rows.limit(0)):
+        want = {r.id for r in wanted.collect()}
+        found = {r.id for r in lines._among(rows, "key", wanted.select("key")).collect()}
+        assert want <= found and len(found - want) <= 2_000
+
+
 def test_mix_meets_its_targets(docs, none):
     counts = mixing.mix_counts(docs).collect()
     assert sum(r.n_rows for r in counts) == docs.count()
