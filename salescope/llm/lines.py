@@ -246,11 +246,12 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     return repeats.groupBy("file", "at").agg(F.sort_array(F.collect_list("line_no")).alias("dropped"))
 
 
-def _with_dropped(docs: DataFrame, similarity: float) -> DataFrame:
-    """``docs`` with ``_dropped``, the numbers of the lines to drop; null if all stay."""
+def _with_dropped(docs: DataFrame, similarity: float, *columns: str | Column) -> DataFrame:
+    """The ``columns`` of ``docs`` with ``_dropped``, the numbers of the lines to drop; null if all stay."""
     found = repeated_lines(docs, similarity).toDF("_file", "_at", "_dropped")
     file, at = row_address(docs)
-    return docs.join(found, (file == F.col("_file")) & (at == F.col("_at")), "left")
+    rows = docs.select(*columns, file.alias("_own_file"), at.alias("_own_at"))
+    return rows.join(found, (F.col("_own_file") == F.col("_file")) & (F.col("_own_at") == F.col("_at")), "left")
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -261,7 +262,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     lines = F.split("text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_dropped")
     text = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
-    out = _with_dropped(docs, similarity).withColumn("text", F.when(F.col("_dropped").isNotNull(), text).otherwise(F.col("text")))
+    out = _with_dropped(docs, similarity, "*").withColumn("text", F.when(F.col("_dropped").isNotNull(), text).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_dropped").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return out.select(*docs.columns)
@@ -269,7 +270,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Data
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Find repeated lines in all documents: doc_id, n_lines, n_dropped and the dropped lines' numbers."""
-    found = _with_dropped(spark.read.parquet(f"{folder}/documents.parquet"), SIMILARITY)
-    n_lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n"))
+    n_lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long").alias("n_lines")
+    # lines are counted before the join, which then moves no text
+    found = _with_dropped(spark.read.parquet(f"{folder}/documents.parquet"), SIMILARITY, "doc_id", n_lines)
     dropped = F.coalesce("_dropped", F.array().cast("array<int>"))
-    return found.select("doc_id", n_lines.cast("long").alias("n_lines"), F.size(dropped).cast("long").alias("n_dropped"), dropped.alias("dropped"))
+    return found.select("doc_id", "n_lines", F.size(dropped).cast("long").alias("n_dropped"), dropped.alias("dropped"))

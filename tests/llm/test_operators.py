@@ -215,6 +215,17 @@ def test_a_filter_keeps_all_wanted_rows_and_few_others(spark):
         assert want <= found and len(found - want) <= 2_000
 
 
+def test_counting_repeated_lines_moves_no_text(spark, docs, tmp_path, capsys):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines.deduplicated_lines(spark, str(tmp_path)).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = [x for x in capsys.readouterr().out.split("\n\n") if ") Exchange" in x]
+    assert moved and not [x for x in moved if "text#" in x]
+
+
 def test_mix_meets_its_targets(docs, none):
     counts = mixing.mix_counts(docs).collect()
     assert sum(r.n_rows for r in counts) == docs.count()
