@@ -27,7 +27,9 @@ END_ID = 1
 #: Windows open at once in a task, which bounds its memory; beyond it they are closed as at the end.
 MAX_OPEN = 4096
 #: Words whose ids a Python worker remembers, over all its tasks.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 400_000
+#: Texts of a batch that are held as Python objects at once, and new words that are encoded at once.
+AT_ONCE = 256
 _OUT_BYTES = 8_000_000
 _ID = 4
 
@@ -55,13 +57,21 @@ class WordTokens:
         new = [w for w in set(words) if w not in known]
         if not new:
             return b"".join(map(known.__getitem__, words))
-        encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        found = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, encoded, strict=True)}
+        found = {w: ids for at in range(0, len(new), AT_ONCE) for w, ids in self._encoded(new[at : at + AT_ONCE])}
         if len(known) + len(found) <= MAX_WORDS:
             known.update(found)
             return b"".join(map(known.__getitem__, words))
         return b"".join([found[w] if w in found else known[w] for w in words])
 
+    def _encoded(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Every word with its ids. One call for all words takes less time than one for each."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        encoded = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        starts = np.array([begin for begin, _ in encoded.offsets], np.int64)
+        ends = (np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts])) * _ID).tolist()
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        return zip(words, (ids[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True)
+
 
 @lru_cache(1)
 def _worker_tokens(path: str) -> WordTokens:
@@ -152,7 +162,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: i
         held = 0
 
         def full() -> Iterator[list[Piece]]:
-            for b in batches:
+            for b in _parts(batches):
                 for doc_id, text in zip(b["doc_id"].to_pylist(), text_bytes(b["text"]), strict=True):
                     ids = tokens.ids(text) + end
                     yield from packer.add((doc_id, 0, ids, len(ids) // _ID))
@@ -176,6 +186,13 @@ def pack(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id: i
     )
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, a few at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, AT_ONCE):
+            yield batch.slice(at, AT_ONCE)
+
+
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), _OUT.types, strict=True)], schema=_OUT)
 

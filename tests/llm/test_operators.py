@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -267,6 +268,20 @@ def test_packed_pieces_hold_every_token_once(docs, none):
     assert packing.pack(none, path).count() == 0
 
 
+def test_packing_holds_few_texts_and_words_at_once(monkeypatch):
+    from tokenizers import Tokenizer
+
+    parts = list(packing._parts([pa.record_batch({"text": [str(i) for i in range(n)]}) for n in (1000, 0, 3)]))
+    assert [x for p in parts for x in p["text"].to_pylist()] == [str(i) for n in (1000, 3) for i in range(n)]
+    assert max(p.num_rows for p in parts) <= 256
+    monkeypatch.setattr(packing, "MAX_WORDS", 50)
+    tokens, tokenizer = packing.WordTokens(packing.tokenizer_path()), Tokenizer.from_file(packing.tokenizer_path())
+    # odd characters made up for the test
+    for text in [*(" ".join(VOCABULARY[i::9]) for i in range(9)), "", "x" * 5000, "漢字 é ñ ß\tΣΑΣ", "e\u0301 \u0301x A\u0308\u00a0b \x00 \u200b 12,5% \U0001f600\U0001f44d\U0001f3fd don't"]:
+        assert np.frombuffer(tokens.ids(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(tokens._known) <= 50
+
+
 def test_archives_round_trip(spark, tmp_path):
     same = "<p>" + "same " * 300
     noise = "".join(map(chr, RNG.integers(32, 3000, 40_000)))
