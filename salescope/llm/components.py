@@ -9,6 +9,8 @@ from salescope.session import materialize
 
 #: A node with more than this part of all links is a hub.
 HUB_SHARE = 1_000
+#: Links that are stored in one file.
+FILE_LINKS = 50_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,9 +28,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     while state[0]:
         both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
         larger = _with_least(both, 2 * state[0]).filter("root > node").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        larger = materialize(larger.distinct())
+        # no pass makes more links than there are, and a few links need no more than a few files
+        files = 2 + state[0] // FILE_LINKS
+        larger = materialize(larger.distinct().coalesce(files))
         smaller = _with_least(larger, larger.count())
-        links = materialize(smaller.select(F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root")).alias("node"), F.col("least").alias("root")).distinct())
+        links = smaller.select(F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root")).alias("node"), F.col("least").alias("root"))
+        links = materialize(links.distinct().coalesce(files))
         before, state = state, _state(links)
         if state == before:
             break

@@ -156,16 +156,19 @@ def _texts(lines: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _bitmaps(texts: DataFrame) -> DataFrame:
-    """(key, n, w0, w1, ...): the number of shingles of a line and a bitmap in which each of them sets one bit."""
+    """(key, n, w0, w1, ...): the number of different shingles of a line and a bitmap in which each of them sets one bit."""
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("h").bitwiseAND(F.lit(63)))
-    words = _shingle_hashes(texts, "key").groupBy("key", F.pmod(F.shiftright("h", 6), F.lit(WORDS)).alias("word")).agg(F.bit_or(bit).alias("bits"), F.count("*").alias("n"))
+    words = _shingle_hashes(texts, "key").distinct().groupBy("key", F.pmod(F.shiftright("h", 6), F.lit(WORDS)).alias("word")).agg(F.bit_or(bit).alias("bits"), F.count("*").alias("n"))
     return words.groupBy("key").agg(F.sum("n").alias("n"), *[F.coalesce(F.max(F.when(F.col("word") == w, F.col("bits"))), F.lit(0).cast("long")).alias(f"w{w}") for w in range(WORDS)])
 
 
 def _may_overlap(a: str, b: str, similarity: float) -> Column:
-    """False only if two lines are not similar: each bit that differs takes a shingle that one of them lacks."""
+    """False only if two lines are not similar: each bit that differs takes a shingle that one of them lacks.
+
+    Shingles with equal hashes count once, which the added 1 makes up for.
+    """
     differ = reduce(Column.__add__, [F.bit_count(F.col(f"{a}w{w}").bitwiseXOR(F.col(f"{b}w{w}"))) for w in range(WORDS)])
-    return differ * (1 + similarity) <= (F.col(f"{a}n") + F.col(f"{b}n")) * (1 - similarity) + 1e-6
+    return differ * (1 + similarity) <= (F.col(f"{a}n") + F.col(f"{b}n")) * (1 - similarity) + 1
 
 
 def _left_over(signatures: DataFrame, bands: DataFrame, links: DataFrame, lines: DataFrame | None = None, similarity: float = SIMILARITY) -> DataFrame:
@@ -183,9 +186,16 @@ def _left_over(signatures: DataFrame, bands: DataFrame, links: DataFrame, lines:
     if lines is None:
         return _ordered(_within_bands(rest, F.lit(True)))
     # most lines are ruled out by their sketches against all others, and need no bitmap
-    near = _within_bands(rest, F.lit(True)).select(F.explode(F.array("a", "b")).alias("key"))
-    rest = _stored(rest.join(_bitmaps(_texts(lines, near)), "key"))
-    return _ordered(_within_bands(rest, _may_overlap("one_", "other_", similarity)))
+    near = _stored(_with_match(rest))
+    near = _stored(near.join(_bitmaps(_texts(lines, near.select("key"))), "key"))
+    return _ordered(_within_bands(near, _may_overlap("one_", "other_", similarity)))
+
+
+def _with_match(rest: DataFrame) -> DataFrame:
+    """The rows of ``rest`` whose sketch may match that of another family's line in the band, each row once."""
+    other = rest.select([F.col(c).alias(f"other_{c}") for c in rest.columns])
+    apart = (F.col("root") != F.col("other_root")) & (F.col("outside") | F.col("other_outside"))
+    return rest.join(other, (F.col("band") == F.col("other_band")) & apart & _may_match("sketch", "other_sketch"), "left_semi")
 
 
 def _within_bands(rest: DataFrame, may_match: Column) -> DataFrame:

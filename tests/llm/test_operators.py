@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from salescope.llm import dedup, hashing, licenses, lines, mixing, packing, quality, rows, simhash, toxicity, vectors, warc
+from salescope.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_chars long, row long, fp string"
 RNG = np.random.default_rng(3)
@@ -208,6 +209,26 @@ def test_bitmaps_leave_few_lines_of_a_crowded_band_to_compare(spark):
     assert len(left - alike) < 0.5 * len(every - alike)
 
 
+def test_lines_with_a_match_are_listed_once(spark):
+    # one band of 300 lines in families of two, whose sketches all match
+    rows = [(7, key, 0, key // 2, key > 1) for key in range(300)] + [(8, 1000, 0, 1000, True), (8, 1001, -1, 1001, True)]
+    rest = spark.createDataFrame(rows, "band long, key long, sketch long, root long, outside boolean")
+    pairs = lines._within_bands(rest, F.lit(True)).select(F.explode(F.array("a", "b")).alias("key"))
+    found = [r.key for r in lines._with_match(rest).collect()]
+    assert sorted(found) == sorted({r.key for r in pairs.collect()}) == list(range(300))
+
+
+def test_components_of_few_links_take_few_files(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(40) if i % 10], "a long, b long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = connected_components(links)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {(r.node, r.root) for r in found.collect()} == {(i + 1, i // 10 * 10 + 1) for i in range(40) if i % 10}
+    assert found.rdd.getNumPartitions() <= 2
+
+
 def test_a_filter_keeps_all_wanted_rows_and_few_others(spark):
     rows = spark.range(20_000).select("id", F.xxhash64("id").alias("key"))
     for wanted in (rows.filter("id % 10 = 0"), rows.filter("id = 7"), rows.limit(0)):
